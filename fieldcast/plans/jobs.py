@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcast.operators import staging, warehouse
+from fieldcast.operators import approx, chill, forecast, quality, spray, staging, warehouse
 from fieldcast.sources import tables
 
 # Local time the nightly refresh runs at when the caller gives none.
@@ -100,3 +100,136 @@ def fact_chill_units_one_per_hour(spark: SparkSession, tables_dir: str, as_of: s
     """Daily chill units counting each location-hour once (latest load)."""
     lay = build_layers(spark, tables_dir, as_of)
     return warehouse.fact_chill_units(staging.one_per_hour(lay.stg_hourly_weather), lay.dim_location, lay.dim_date)
+
+
+# ------------------------------------------------------------ chill reports
+
+
+def monthly_chill_units(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Chill units per location and calendar month."""
+    lay = build_layers(spark, tables_dir, as_of)
+    fact = warehouse.fact_chill_units(lay.stg_hourly_weather, lay.dim_location, lay.dim_date)
+    return chill.monthly_chill_units(fact, lay.dim_location, lay.dim_date)
+
+
+def cumulative_chill_season(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Running chill units per location through each season starting 1 November."""
+    lay = build_layers(spark, tables_dir, as_of)
+    fact = warehouse.fact_chill_units(lay.stg_hourly_weather, lay.dim_location, lay.dim_date)
+    return chill.cumulative_chill_season(fact, lay.dim_date)
+
+
+def chill_requirement_date(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF,
+                           threshold: float = chill.CHILL_REQUIREMENT) -> DataFrame:
+    """Date each location first reached the chill requirement in each season."""
+    return chill.chill_requirement_date(cumulative_chill_season(spark, tables_dir, as_of), threshold)
+
+
+# ------------------------------------------------------------ spray reports
+
+
+def spray_hours_by_day(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Forecast hours per location, day and spraying class."""
+    lay = build_layers(spark, tables_dir, as_of)
+    fact = warehouse.fact_spray_recommendation(lay.stg_forecast, lay.dim_location, lay.dim_date)
+    return spray.spray_hours_by_day(fact, lay.dim_location, lay.dim_date)
+
+
+def first_ideal_spray_hour(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """First ideal spraying hour of each location in the horizon."""
+    return spray.first_ideal_spray_hour(stg_forecast(spark, tables_dir, as_of))
+
+
+def spray_windows(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Maximal runs of consecutive good spraying hours."""
+    return spray.spray_windows(stg_forecast(spark, tables_dir, as_of))
+
+
+def spray_class_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Location-hours whose advice changed between first and latest revision."""
+    return spray.spray_class_changes(tables.forecast_5days(spark, tables_dir))
+
+
+def spray_advice_all_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advice on the best-known forecast of every location-hour."""
+    return spray.spray_advice_all_hours(latest_forecast_all_hours(spark, tables_dir))
+
+
+def spray_advice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Advice on every observed location-hour."""
+    return spray.spray_advice_history(stg_hourly_weather_one_per_hour(spark, tables_dir))
+
+
+# --------------------------------------------------------- forecast reports
+
+
+def forecast_revision_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature spread of each forecast location-hour across revisions."""
+    return forecast.forecast_revision_spread(tables.forecast_5days(spark, tables_dir))
+
+
+def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast temperature error against observed history by lead day."""
+    return forecast.forecast_vs_observed(tables.forecast_5days(spark, tables_dir),
+                                         stg_hourly_weather_one_per_hour(spark, tables_dir))
+
+
+def forecast_horizon_coverage(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Covered and missing horizon hours per forecast location."""
+    raw = tables.forecast_5days(spark, tables_dir)
+    return forecast.forecast_horizon_coverage(raw, staging.stg_forecast(raw, as_of), as_of)
+
+
+# ---------------------------------------------------------- quality reports
+
+
+def daily_weather_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperature, rain, wind and humidity summary per location."""
+    return quality.daily_weather_summary(stg_hourly_weather_one_per_hour(spark, tables_dir))
+
+
+def location_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, hours and reloads per location and day of staged history."""
+    return quality.location_day_coverage(stg_hourly_weather(spark, tables_dir))
+
+
+def late_history_rows(spark: SparkSession, tables_dir: str,
+                      lateness_hours: int = quality.LATENESS_HOURS) -> DataFrame:
+    """Raw history rows loaded late, per load and location."""
+    return quality.late_history_rows(tables.hourly_weather(spark, tables_dir), lateness_hours)
+
+
+def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per raw table and load: rows, incomplete, repeated, locations, hours."""
+    return quality.raw_quality_report({
+        "hourly_weather": tables.hourly_weather(spark, tables_dir),
+        "forecast_5days": tables.forecast_5days(spark, tables_dir),
+    })
+
+
+def quarantine_incomplete_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw history rows that staging drops, naming what is missing."""
+    return quality.quarantine_incomplete_history(tables.hourly_weather(spark, tables_dir))
+
+
+def site_list_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates listed under differing names across the location lists."""
+    return quality.site_list_conflicts(tables.weather_sites(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- sketches
+
+
+def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate temperature percentiles per location of staged history."""
+    return approx.approx_temperature_quantiles(stg_hourly_weather(spark, tables_dir))
+
+
+def approx_hours_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and estimated distinct location-hours per city name."""
+    return approx.approx_hours_per_city(tables.hourly_weather(spark, tables_dir))
+
+
+def heavy_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City names holding a large share of raw history."""
+    return approx.heavy_cities(tables.hourly_weather(spark, tables_dir))
