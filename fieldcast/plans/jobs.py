@@ -12,11 +12,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fieldcast.operators import approx, chill, forecast, quality, spray, staging, warehouse
-from fieldcast.sources import tables
+from fieldcast.operators import approx, chill, forecast, quality, responses, spray, staging, warehouse
+from fieldcast.plans import loads
+from fieldcast.session import scratch_path
+from fieldcast.sources import requests, schemas, tables
 
 # Local time the nightly refresh runs at when the caller gives none.
 RUN_AS_OF = "2026-12-20 02:00:00"
+# Load time stamped on readings by the loads when the caller gives none.
+LOAD_AT = "2027-01-01 01:00:00"
+# Local date the daily request plan is made for when the caller gives none.
+DAILY_AS_OF = "2026-12-20"
+# Local date a restarted daily loader catches up to when the caller gives none.
+CATCHUP_AS_OF = "2027-01-05"
+# Calendar years a backfill covers when the caller gives none.
+BACKFILL_YEARS = (2026,)
 
 
 @dataclass
@@ -233,3 +243,89 @@ def approx_hours_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def heavy_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City names holding a large share of raw history."""
     return approx.heavy_cities(tables.hourly_weather(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- requests
+
+
+def backfill_requests(spark: SparkSession, tables_dir: str, years=BACKFILL_YEARS) -> DataFrame:
+    """Archive requests per listed backfill location and month."""
+    return requests.backfill_requests(tables.weather_sites(spark, tables_dir), list(years))
+
+
+def daily_requests(spark: SparkSession, tables_dir: str, as_of: str = DAILY_AS_OF) -> DataFrame:
+    """Requests for yesterday's hours per listed daily location."""
+    return requests.daily_requests(tables.weather_sites(spark, tables_dir), as_of)
+
+
+def forecast_requests(spark: SparkSession, tables_dir: str, days: int = requests.FORECAST_DAYS) -> DataFrame:
+    """Five-day forecast requests per listed forecast location."""
+    return requests.forecast_requests(tables.weather_sites(spark, tables_dir), days)
+
+
+def catchup_daily_requests(spark: SparkSession, tables_dir: str, as_of: str = CATCHUP_AS_OF) -> DataFrame:
+    """Daily requests for every day missed since each location's last loaded day."""
+    return requests.catchup_daily_requests(tables.weather_sites(spark, tables_dir),
+                                           tables.hourly_weather(spark, tables_dir), as_of)
+
+
+# --------------------------------------------------------------- responses
+
+
+def screen_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load outcome and hour count of every landed response."""
+    return responses.screen_responses(tables.api_responses(spark, tables_dir))
+
+
+def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed requests per city and load outcome."""
+    return responses.load_audit(screen_responses(spark, tables_dir))
+
+
+def run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load run: outcomes, readings and whether it may be written."""
+    return responses.run_status(screen_responses(spark, tables_dir))
+
+
+def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests whose latest landed response was not usable."""
+    return responses.retry_requests(tables.api_responses(spark, tables_dir))
+
+
+def _load(spark: SparkSession, tables_dir: str, run_kind: str, load_at: str, target: str | None) -> DataFrame:
+    report = loads.load_responses(tables.api_responses(spark, tables_dir), run_kind, load_at,
+                                  target or scratch_path(spark, f"raw-{run_kind}"))
+    return report.readings
+
+
+def load_daily_history(spark: SparkSession, tables_dir: str, load_at: str = LOAD_AT,
+                       target: str | None = None) -> DataFrame:
+    """Append the readings of landed daily runs to raw history, one unit per run."""
+    return _load(spark, tables_dir, "daily", load_at, target)
+
+
+def load_history_backfill(spark: SparkSession, tables_dir: str, load_at: str = LOAD_AT,
+                          target: str | None = None) -> DataFrame:
+    """Append the readings of landed backfill runs to raw history, one unit per run."""
+    return _load(spark, tables_dir, "backfill", load_at, target)
+
+
+def load_forecast_revision(spark: SparkSession, tables_dir: str, load_at: str = LOAD_AT,
+                           target: str | None = None) -> DataFrame:
+    """Append landed forecast runs to the raw forecast log as one revision."""
+    return _load(spark, tables_dir, "forecast", load_at, target)
+
+
+def current_weather_load(spark: SparkSession, tables_dir: str, load_at: str = LOAD_AT,
+                         target: str | None = None) -> DataFrame:
+    """Append decoded current-weather snapshots to the weather_data table and read them back."""
+    decoded = responses.current_weather(tables.weather_snapshots(spark, tables_dir), load_at)
+    path = target or scratch_path(spark, "weather_data")
+    decoded.drop("latitude", "longitude").write.mode("append").parquet(path)
+    return spark.read.schema(schemas.WEATHER_DATA).parquet(path)
+
+
+def latest_current_weather(spark: SparkSession, tables_dir: str, load_at: str = LOAD_AT) -> DataFrame:
+    """Newest current-weather snapshot per requested location."""
+    return responses.latest_current_weather(
+        responses.current_weather(tables.weather_snapshots(spark, tables_dir), load_at))
