@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.operators import approx, chill, forecast, quality, responses, spray, staging, warehouse
-from fieldcast.plans import loads
+from fieldcast.plans import incremental, loads, refresh
 from fieldcast.session import scratch_path
 from fieldcast.sources import requests, schemas, tables
 
@@ -329,3 +329,52 @@ def latest_current_weather(spark: SparkSession, tables_dir: str, load_at: str =
     """Newest current-weather snapshot per requested location."""
     return responses.latest_current_weather(
         responses.current_weather(tables.weather_snapshots(spark, tables_dir), load_at))
+
+
+# --------------------------------------------------------------- refreshes
+
+
+def refresh_staging(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Rebuild the three staging tables; report each table's row count."""
+    return refresh.refresh_staging(tables.hourly_weather(spark, tables_dir),
+                                   tables.forecast_5days(spark, tables_dir), as_of)
+
+
+def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Rebuild staging, then report the rebuild of the four warehouse tables."""
+    refresh_staging(spark, tables_dir, as_of)
+    return refresh.refresh_warehouse(spark)
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Rebuild staging then the warehouse in one ordered run; report all seven tables."""
+    return refresh.nightly_refresh(tables.hourly_weather(spark, tables_dir),
+                                   tables.forecast_5days(spark, tables_dir), as_of)
+
+
+# ------------------------------------------------------------- incremental
+
+
+def incremental_stg_hourly_weather(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Stage only loads newer than those staged; a second run adds nothing."""
+    path = target or scratch_path(spark, "stg_hourly_weather")
+    raw = tables.hourly_weather(spark, tables_dir)
+    incremental.stage_new_loads(raw, path)
+    incremental.stage_new_loads(raw, path)
+    return incremental.read_staged(spark, path)
+
+
+def merge_history_upsert(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge raw history loads into a table keyed by location and hour."""
+    path = target or scratch_path(spark, "history_by_hour")
+    incremental.merge_loads(tables.hourly_weather(spark, tables_dir), path)
+    return incremental.read_keyed(spark, path)
+
+
+def incremental_daily_chill(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Recompute daily chill totals of the location-days touched by new loads."""
+    path = target or scratch_path(spark, "daily_chill")
+    raw = tables.hourly_weather(spark, tables_dir)
+    incremental.refresh_daily_chill(raw, path)
+    incremental.refresh_daily_chill(raw, path)
+    return incremental.read_daily_chill(spark, path)
