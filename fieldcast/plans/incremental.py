@@ -8,8 +8,6 @@ simply be run again: it redoes the unfinished step and adds nothing twice.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +17,14 @@ from fieldcast.sources.schemas import LOCATION_KEY, READING, READING_COLUMNS, st
 
 BATCH_COLUMN = "staged_upto"
 DATE_COLUMN = "date"
+# Keyed tables are stored by calendar month: a daily load rewrites one month,
+# and a folder per month keeps the file count low.
+MONTH_COLUMN = "month"
+CHILL_DAY = "city string, latitude double, longitude double, date date, total_chill_units double, hours bigint"
+
+
+def _month(c: F.Column) -> F.Column:
+    return F.date_format(c, "yyyy-MM")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -102,19 +108,23 @@ def merge_loads(rows: DataFrame, table_path: str) -> None:
     """
     spark = rows.sparkSession
     incoming = staging.complete_readings(rows).select(*READING_COLUMNS).withColumn(
-        DATE_COLUMN, F.to_date("weather_time"))
-    touched = incoming.select(DATE_COLUMN).distinct()
+        MONTH_COLUMN, _month(F.col("weather_time")))
+    touched = incoming.select(MONTH_COLUMN).distinct()
     if _exists(spark, table_path):
-        stored = spark.read.parquet(table_path).join(F.broadcast(touched), DATE_COLUMN, "left_semi")
-        candidates = stored.select(*READING_COLUMNS, DATE_COLUMN).unionByName(incoming)
+        stored = _read_monthly(spark, table_path, READING).join(F.broadcast(touched), MONTH_COLUMN, "left_semi")
+        candidates = stored.unionByName(incoming)
     else:
         candidates = incoming
-    merged = staging.one_per_hour(candidates).withColumn(DATE_COLUMN, F.to_date("weather_time"))
-    _overwrite_partitions(merged.repartition(DATE_COLUMN).checkpoint(eager=True), table_path, DATE_COLUMN)
+    merged = staging.one_per_hour(candidates).withColumn(MONTH_COLUMN, _month(F.col("weather_time")))
+    _overwrite_partitions(merged.repartition(MONTH_COLUMN).checkpoint(eager=True), table_path, MONTH_COLUMN)
+
+
+def _read_monthly(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    return spark.read.schema(f"{ddl}, {MONTH_COLUMN} string").parquet(path)
 
 
 def read_keyed(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*READING_COLUMNS)
+    return _read_monthly(spark, table_path, READING).select(*READING_COLUMNS)
 
 
 # ------------------------------------------------------------- daily chill
@@ -151,13 +161,14 @@ def refresh_daily_chill(raw_history: DataFrame, table_path: str) -> int:
     staged_rows = staging.stg_hourly_weather(window).withColumn(DATE_COLUMN, F.to_date("weather_time"))
     staged_rows = staged_rows.join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_semi")
     fresh = daily_chill(staged_rows).select(*LOCATION_KEY, DATE_COLUMN, "total_chill_units", "hours")
+    fresh = fresh.withColumn(MONTH_COLUMN, _month(F.col(DATE_COLUMN)))
     if _exists(spark, table_path):
-        kept = (spark.read.parquet(table_path)
-                .join(touched.select(DATE_COLUMN).distinct(), DATE_COLUMN, "left_semi")
-                .join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_anti")
-                .select(*LOCATION_KEY, DATE_COLUMN, "total_chill_units", "hours"))
+        months = touched.select(_month(F.col(DATE_COLUMN)).alias(MONTH_COLUMN)).distinct()
+        kept = (_read_monthly(spark, table_path, CHILL_DAY)
+                .join(F.broadcast(months), MONTH_COLUMN, "left_semi")
+                .join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_anti"))
         fresh = fresh.unionByName(kept)
-    _overwrite_partitions(fresh.repartition(DATE_COLUMN).checkpoint(eager=True), table_path, DATE_COLUMN)
+    _overwrite_partitions(fresh.repartition(MONTH_COLUMN).checkpoint(eager=True), table_path, MONTH_COLUMN)
     spark.createDataFrame([(newest,)], "done string").write.mode("overwrite").parquet(state)
     n = bounds[2]
     touched.unpersist()
@@ -165,8 +176,5 @@ def refresh_daily_chill(raw_history: DataFrame, table_path: str) -> int:
 
 
 def read_daily_chill(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*LOCATION_KEY, DATE_COLUMN, "total_chill_units", "hours")
-
+    return _read_monthly(spark, table_path, CHILL_DAY).drop(MONTH_COLUMN)
 
-def table_folder(base: str, name: str) -> str:
-    return os.path.join(base, name)
