@@ -92,7 +92,8 @@ def explode_readings(screened: DataFrame) -> DataFrame:
     ok = screened.filter(F.col("outcome") == "ok")
     exploded = ok.select("*", F.posexplode("time").alias("__pos", "__t"))
     pos = F.col("__pos")
-    return exploded.select("run_id", "response_id", "city", "latitude", "longitude", *rx.reading_at(pos))
+    return exploded.select("run_id", "response_id", "run_kind", "city", "latitude", "longitude",
+                           *rx.reading_at(pos))
 
 
 def loadable_readings(responses: DataFrame, load_at: str) -> tuple[DataFrame, DataFrame]:

@@ -96,10 +96,10 @@ def read_staged(spark: SparkSession, staged_path: str) -> DataFrame:
 # ---------------------------------------------------------- keyed history
 
 
-def merge_loads(rows: DataFrame, table_path: str) -> None:
+def merge_loads(rows: DataFrame, table_path: str, usable=staging.complete_readings) -> None:
     """Merge raw history rows into the table keyed by location and hour.
 
-    Only complete rows take part.  A stored row is replaced by one with a
+    Only rows kept by ``usable`` take part (complete rows by default).  A stored row is replaced by one with a
     greater load time, or an equal one that sorts first on the measures;
     since the pick is a maximum, merging loads in any order or split, or a
     load again, ends in the same table.  Only the dates the rows touch are
@@ -107,7 +107,7 @@ def merge_loads(rows: DataFrame, table_path: str) -> None:
     shared folder before it replaces their partitions.
     """
     spark = rows.sparkSession
-    incoming = staging.complete_readings(rows).select(*READING_COLUMNS).withColumn(
+    incoming = usable(rows).select(*READING_COLUMNS).withColumn(
         MONTH_COLUMN, _month(F.col("weather_time")))
     touched = incoming.select(MONTH_COLUMN).distinct()
     if _exists(spark, table_path):

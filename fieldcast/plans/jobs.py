@@ -16,6 +16,9 @@ from fieldcast.operators import approx, chill, forecast, quality, responses, spr
 from fieldcast.plans import incremental, loads, refresh
 from fieldcast.session import scratch_path
 from fieldcast.sources import requests, schemas, tables
+from fieldcast.streaming import chill as chill_stream
+from fieldcast.streaming import ingest, monitors
+from fieldcast.streaming.common import file_stream
 
 # Local time the nightly refresh runs at when the caller gives none.
 RUN_AS_OF = "2026-12-20 02:00:00"
@@ -378,3 +381,44 @@ def incremental_daily_chill(spark: SparkSession, tables_dir: str, target: str |
     incremental.refresh_daily_chill(raw, path)
     incremental.refresh_daily_chill(raw, path)
     return incremental.read_daily_chill(spark, path)
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The files of raw table ``name`` in ``tables_dir`` as a stream, one file per trigger."""
+    return file_stream(spark, tables_dir, schemas.RAW_TABLES[name], f"{name}.parquet", max_files_per_trigger=1)
+
+
+def stream_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outcome counts kept current by a stream over the landed responses."""
+    sink = scratch_path(spark, "load_audit")
+    monitors.stream_load_audit(_landed(spark, tables_dir, "api_responses"), sink,
+                               scratch_path(spark, "load_audit-progress"))
+    return monitors.read_load_audit(spark, sink)
+
+
+def stream_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest forecast table kept current by a stream over the forecast log."""
+    table = scratch_path(spark, "latest_forecast")
+    monitors.stream_latest_forecast(_landed(spark, tables_dir, "forecast_5days"), table,
+                                    scratch_path(spark, "latest_forecast-progress"))
+    return incremental.read_keyed(spark, table)
+
+
+def stream_daily_chill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily chill totals kept current by a stream over raw history."""
+    staged = scratch_path(spark, "chill-staged")
+    table = scratch_path(spark, "chill")
+    chill_stream.stream_daily_chill(_landed(spark, tables_dir, "hourly_weather"), staged, table,
+                                    scratch_path(spark, "chill-progress"))
+    return chill_stream.read_daily_chill(spark, table)
+
+
+def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings appended by the ingest stream over landed responses, with their target table."""
+    base = scratch_path(spark, "ingest")
+    paths = {name: f"{base}/{name}" for name in ("history", "forecast", "quarantine")}
+    ingest.incremental_ingest(_landed(spark, tables_dir, "api_responses"), paths, f"{base}/progress")
+    return ingest.read_ingested(spark, paths)
