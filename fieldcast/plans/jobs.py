@@ -13,9 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.operators import approx, chill, forecast, quality, responses, spray, staging, warehouse
-from fieldcast.plans import incremental, loads, refresh
+from fieldcast.plans import backfill, incremental, loads, refresh
 from fieldcast.session import scratch_path
-from fieldcast.sources import requests, schemas, tables
+from fieldcast.sources import fetch, jdbc, requests, schemas, tables
 from fieldcast.streaming import chill as chill_stream
 from fieldcast.streaming import ingest, monitors
 from fieldcast.streaming.common import file_stream
@@ -422,3 +422,47 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     paths = {name: f"{base}/{name}" for name in ("history", "forecast", "quarantine")}
     ingest.incremental_ingest(_landed(spark, tables_dir, "api_responses"), paths, f"{base}/progress")
     return ingest.read_ingested(spark, paths)
+
+
+# ------------------------------------------------------------------ fetch
+
+
+def fetch_responses(spark: SparkSession, tables_dir: str, as_of: str = DAILY_AS_OF, years=BACKFILL_YEARS,
+                    target: str | None = None) -> DataFrame:
+    """Plan the daily, forecast and backfill runs and land one response per request.
+
+    Offline, requests are answered from the responses already landed in
+    ``tables_dir``; ``fetch.fetch_http`` is the drop-in transport for the
+    live service.
+    """
+    sites = tables.weather_sites(spark, tables_dir)
+    landed = tables.api_responses(spark, tables_dir)
+    runs = [
+        fetch.with_response_ids(requests.daily_requests(sites, as_of), "daily", 1),
+        fetch.with_response_ids(requests.forecast_requests(sites), "forecast", 2),
+        fetch.with_response_ids(requests.backfill_requests(sites, list(years)), "backfill", 3),
+    ]
+    planned = runs[0].unionByName(runs[1]).unionByName(runs[2])
+    return fetch.land(fetch.replay_landed(planned, landed), target or scratch_path(spark, "landed"))
+
+
+def backfill_retry_rounds(spark: SparkSession, tables_dir: str, years=BACKFILL_YEARS, load_at: str = LOAD_AT,
+                          max_rounds: int = backfill.MAX_ROUNDS) -> DataFrame:
+    """Backfill month by month in rounds, retrying failed months, answered from landed responses."""
+    sites = tables.weather_sites(spark, tables_dir)
+    base = scratch_path(spark, "backfill")
+    return backfill.backfill_in_rounds(
+        requests.backfill_requests(sites, list(years)),
+        backfill.replay_transport(tables.api_responses(spark, tables_dir)),
+        f"{base}/landed", f"{base}/history", load_at, max_rounds=max_rounds,
+    )
+
+
+def history_database_roundtrip(spark: SparkSession, tables_dir: str, url: str, table: str = "stg_hourly_weather",
+                               num_partitions: int = 8, properties: dict | None = None) -> DataFrame:
+    """Write staged history to a database table at ``url`` and read it back in parallel ranges.
+
+    The database must be reachable by every executor.
+    """
+    return jdbc.round_trip(stg_hourly_weather(spark, tables_dir), url, table, "weather_time", num_partitions,
+                           properties)
