@@ -44,15 +44,24 @@ class Layers:
 
 
 def build_layers(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> Layers:
-    history = staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir))
+    """Staging and dimensions computed in one plan from the raw tables.
+
+    The dimensions only need the distinct locations and dates of staged
+    history, which are those of its complete raw rows; reading them from
+    the complete rows lets each task reduce its rows to a handful of keys
+    instead of shuffling every full reading through the row de-duplication.
+    """
+    raw_history = tables.hourly_weather(spark, tables_dir)
+    history = staging.stg_hourly_weather(raw_history)
+    complete = staging.complete_readings(raw_history)
     forecast = staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
-    locations = staging.stg_locations(history, forecast)
+    locations = staging.stg_locations(complete, forecast)
     return Layers(
         stg_hourly_weather=history,
         stg_forecast=forecast,
         stg_locations=locations,
         dim_location=warehouse.dim_location(locations),
-        dim_date=warehouse.dim_date(history, forecast),
+        dim_date=warehouse.dim_date(complete, forecast),
     )
 
 

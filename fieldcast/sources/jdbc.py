@@ -35,19 +35,55 @@ def read_table(spark: SparkSession, url: str, table: str, split_column: str, low
             .load())
 
 
+def read_time_ranges(spark: SparkSession, url: str, table: str, column: str, lower, upper, num_partitions: int,
+                     properties: dict | None = None) -> DataFrame:
+    """Read ``table`` in ``num_partitions`` equal ranges of the wall-clock time ``column``.
+
+    Each range is one task's ``WHERE`` clause, written with JDBC timestamp
+    escapes so any driver understands it; rows without a time go to the
+    first range.
+    """
+    span = (upper - lower) / num_partitions if upper > lower else None
+    edges = [lower + span * i for i in range(1, num_partitions)] if span else []
+
+    def ts(value) -> str:
+        return "{ts '" + value.isoformat(sep=" ") + "'}"
+
+    # Spark creates the table with quoted column names, so the clauses quote them too.
+    column = f'"{column}"'
+    preds = []
+    bounds = [None, *edges, None]
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        parts = []
+        if lo is not None:
+            parts.append(f"{column} >= {ts(lo)}")
+        if hi is not None:
+            parts.append(f"{column} < {ts(hi)}")
+        clause = " AND ".join(parts) if parts else "1 = 1"
+        preds.append(clause if lo is not None else f"({clause}) OR {column} IS NULL")
+    props = {"preferTimestampNTZ": "true", **(properties or {})}
+    return spark.read.jdbc(url, table, predicates=preds, properties=props)
+
+
 def round_trip(df: DataFrame, url: str, table: str, split_column: str, num_partitions: int,
                properties: dict | None = None) -> DataFrame:
     """Write ``df`` to ``table`` and read it back split on ``split_column``.
 
     Column names and types are restored to those of ``df``; the split bounds
-    are the column's least and greatest values.
+    are the column's least and greatest values.  Wall-clock time columns are
+    split with explicit range clauses, numeric and date columns by Spark's
+    own range partitioning.
     """
     bounds = df.agg(F.min(split_column), F.max(split_column)).first()
     write_table(df, url, table, properties)
     lower, upper = bounds[0], bounds[1]
-    if lower is None:
-        lower = upper = 0
-    back = read_table(df.sparkSession, url, table, split_column, lower, upper, num_partitions, properties)
+    kind = df.schema[split_column].dataType.typeName()
+    if kind == "timestamp_ntz" and lower is not None:
+        back = read_time_ranges(df.sparkSession, url, table, split_column, lower, upper, num_partitions, properties)
+    else:
+        if lower is None:
+            lower = upper = 0
+        back = read_table(df.sparkSession, url, table, split_column, lower, upper, num_partitions, properties)
     by_upper = {c.upper(): c for c in back.columns}
     return back.select(*[F.col(by_upper.get(f.name.upper(), f.name)).cast(f.dataType).alias(f.name)
                          for f in df.schema.fields])
