@@ -102,7 +102,11 @@ def fact_chill_units(staged_history: DataFrame, locations: DataFrame, dates: Dat
     joins: the joins then see one row per location-day instead of one per
     reading.  ``chill_id`` numbers the rows by location and date.
     """
-    days = daily_chill(staged_history)
+    return fact_chill_from_days(daily_chill(staged_history), locations, dates)
+
+
+def fact_chill_from_days(days: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
+    """The chill fact from per-location-day totals (the output of ``daily_chill``)."""
     days = _with_date_id(_with_location_id(days, locations), dates, F.col("date"))
     numbered = dense_ids(days.select("location_id", "date_id", "total_chill_units"),
                          ["location_id", "date_id"], "chill_id")

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcast.operators import approx, chill, forecast, quality, responses, spray, staging, warehouse
 from fieldcast.plans import backfill, incremental, loads, refresh
 from fieldcast.session import scratch_path
 from fieldcast.sources import fetch, jdbc, requests, schemas, tables
+from fieldcast.sources.schemas import LOCATION_KEY
 from fieldcast.streaming import chill as chill_stream
 from fieldcast.streaming import ingest, monitors
 from fieldcast.streaming.common import file_stream
@@ -37,6 +40,7 @@ class Layers:
     """Staging and warehouse DataFrames built from the raw tables."""
 
     stg_hourly_weather: DataFrame
+    history_days: DataFrame
     stg_forecast: DataFrame
     stg_locations: DataFrame
     dim_location: DataFrame
@@ -44,24 +48,25 @@ class Layers:
 
 
 def build_layers(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> Layers:
-    """Staging and dimensions computed in one plan from the raw tables.
+    """Staging and dimensions computed from the raw tables.
 
-    The dimensions only need the distinct locations and dates of staged
-    history, which are those of its complete raw rows; reading them from
-    the complete rows lets each task reduce its rows to a handful of keys
-    instead of shuffling every full reading through the row de-duplication.
+    Staged history is reduced once to per-location-day chill totals, which
+    are persisted: the location and date dimensions take their keys from
+    that small table, and the chill fact is built from it, so the hourly
+    rows are scanned and de-duplicated a single time.
     """
-    raw_history = tables.hourly_weather(spark, tables_dir)
-    history = staging.stg_hourly_weather(raw_history)
-    complete = staging.complete_readings(raw_history)
+    history = staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir))
+    days = warehouse.daily_chill(history).persist(StorageLevel.MEMORY_AND_DISK)
     forecast = staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
-    locations = staging.stg_locations(complete, forecast)
+    day_keys = days.select(*LOCATION_KEY, F.col("date").cast("timestamp_ntz").alias("weather_time"))
+    locations = staging.stg_locations(day_keys, forecast)
     return Layers(
         stg_hourly_weather=history,
+        history_days=days,
         stg_forecast=forecast,
         stg_locations=locations,
         dim_location=warehouse.dim_location(locations),
-        dim_date=warehouse.dim_date(complete, forecast),
+        dim_date=warehouse.dim_date(day_keys, forecast),
     )
 
 
@@ -115,7 +120,7 @@ def fact_spray_recommendation(spark: SparkSession, tables_dir: str, as_of: str =
 def fact_chill_units(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Daily chill units per location, every staged row counted."""
     lay = build_layers(spark, tables_dir, as_of)
-    return warehouse.fact_chill_units(lay.stg_hourly_weather, lay.dim_location, lay.dim_date)
+    return warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
 
 
 def fact_chill_units_one_per_hour(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
@@ -130,14 +135,14 @@ def fact_chill_units_one_per_hour(spark: SparkSession, tables_dir: str, as_of: s
 def monthly_chill_units(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Chill units per location and calendar month."""
     lay = build_layers(spark, tables_dir, as_of)
-    fact = warehouse.fact_chill_units(lay.stg_hourly_weather, lay.dim_location, lay.dim_date)
+    fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
     return chill.monthly_chill_units(fact, lay.dim_location, lay.dim_date)
 
 
 def cumulative_chill_season(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Running chill units per location through each season starting 1 November."""
     lay = build_layers(spark, tables_dir, as_of)
-    fact = warehouse.fact_chill_units(lay.stg_hourly_weather, lay.dim_location, lay.dim_date)
+    fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
     return chill.cumulative_chill_season(fact, lay.dim_date)
 
 

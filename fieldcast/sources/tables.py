@@ -14,13 +14,40 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
+# Columns a raw table is spread on when its scan is too coarse for the cluster:
+# the location-hour for readings (the key of every later distinct and window).
+SPREAD_KEYS = {
+    "hourly_weather": [*schemas.LOCATION_KEY, "weather_time"],
+    "forecast_5days": [*schemas.LOCATION_KEY, "weather_time"],
+    "api_responses": ["response_id"],
+    "weather_snapshots": ["snapshot_id"],
+}
+
+
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-spread ``df`` over the cluster when its scan yields fewer tasks than cores.
+
+    A table stored as one large row group is read by a single task, which
+    would then do all the filtering and map-side aggregation alone.  Large
+    tables split into many scan tasks are returned unchanged.  Filters and
+    column pruning still reach the scan below the exchange.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema.
 
     Only the columns a query selects are read, and filters reach the Parquet
     scan, because the read is a plain declarative scan.
     """
-    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(tables_dir, name))
+    keys = SPREAD_KEYS.get(name)
+    return spread(df, keys) if keys else df
 
 
 def hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
