@@ -59,3 +59,19 @@ def chill_requirement_date(cumulative: DataFrame, threshold: float = CHILL_REQUI
         .agg(F.min("date").alias("reached_on"))
         .withColumn("days_to_reach", F.datediff("reached_on", "season_start").cast("int"))
     )
+
+
+def seasonal_chill_totals(fact: DataFrame, dates: DataFrame, threshold: float = CHILL_REQUIREMENT,
+                          start_month: int = 11, start_day: int = 1) -> DataFrame:
+    """Per location and dormancy season: days with a fact row, total chill units, first and last
+    date, and whether the total reached ``threshold``.
+
+    A plain grouping by location and season, summed map-side.
+    """
+    rows = _fact_dates(fact, dates).withColumn("season_start", season_start(F.col("date"), start_month, start_day))
+    return (
+        rows.groupBy("location_id", "season_start")
+        .agg(F.count(F.lit(1)).alias("days"), F.sum("total_chill_units").alias("chill_units"),
+             F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        .withColumn("requirement_met", F.col("chill_units") >= threshold)
+    )

@@ -152,6 +152,14 @@ def chill_requirement_date(spark: SparkSession, tables_dir: str, as_of: str = RU
     return chill.chill_requirement_date(cumulative_chill_season(spark, tables_dir, as_of), threshold)
 
 
+def seasonal_chill_totals(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF,
+                          threshold: float = chill.CHILL_REQUIREMENT) -> DataFrame:
+    """Chill units per location and season, and whether the requirement was met."""
+    lay = build_layers(spark, tables_dir, as_of)
+    fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
+    return chill.seasonal_chill_totals(fact, lay.dim_date, threshold)
+
+
 # ------------------------------------------------------------ spray reports
 
 
