@@ -96,17 +96,25 @@ def explode_readings(screened: DataFrame) -> DataFrame:
                            *rx.reading_at(pos))
 
 
-def loadable_readings(responses: DataFrame, load_at: str) -> tuple[DataFrame, DataFrame]:
+def loadable_readings(responses: DataFrame, load_at: str, on_malformed: str = "block") -> tuple[DataFrame, DataFrame]:
     """Readings of the runs without a malformed response, and the blocked run ids.
 
-    A run holding any malformed response yields nothing, so a later rerun
-    loads it whole.  The screened responses are persisted so bodies are
-    parsed once for both the run verdict and the readings; the blocked runs
-    are joined as a size-checked broadcast, or shuffled when too many.
+    With ``on_malformed="block"`` (the default) a run holding any malformed
+    response yields nothing, so a later rerun loads it whole; with
+    ``"skip"`` only the malformed responses themselves are left out.  The
+    screened responses are persisted so bodies are parsed once for both the
+    run verdict and the readings; the blocked runs are joined as a
+    size-checked broadcast, or shuffled when too many.
     """
+    if on_malformed not in ("block", "skip"):
+        raise ValueError("on_malformed must be 'block' or 'skip'")
     screened = screen(responses).persist(StorageLevel.MEMORY_AND_DISK)
     blocked = screened.filter(F.col("outcome") == "malformed").select("run_id").distinct()
-    readings = explode_readings(screened).join(broadcast_if_small(blocked), "run_id", "left_anti")
+    readings = explode_readings(screened)
+    if on_malformed == "block":
+        readings = readings.join(broadcast_if_small(blocked), "run_id", "left_anti")
+    else:
+        blocked = blocked.limit(0)
     stamped = readings.withColumn("inserted_at", F.lit(load_at).cast("timestamp_ntz"))
     return stamped.select("run_id", *READING_COLUMNS), blocked
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.operators import responses as ops
-from fieldcast.sources.schemas import READING_COLUMNS
+from fieldcast.sources.schemas import READING, READING_COLUMNS
 
 
 @dataclass
@@ -38,19 +38,20 @@ def append_runs(readings: DataFrame, table_path: str) -> None:
     )
 
 
-def load_responses(responses: DataFrame, run_kind: str, load_at: str, table_path: str | None = None) -> LoadReport:
+def load_responses(responses: DataFrame, run_kind: str, load_at: str, table_path: str | None = None,
+                   on_malformed: str = "block") -> LoadReport:
     """Load the responses of ``run_kind`` runs, stamped with one load time.
 
     With ``table_path`` the readings are appended there and read back;
     without it the readings are returned unwritten.
     """
     chosen = responses.filter(F.col("run_kind") == run_kind)
-    readings, blocked = ops.loadable_readings(chosen, load_at)
+    readings, blocked = ops.loadable_readings(chosen, load_at, on_malformed)
     outcomes = ops.load_audit(ops.screen_responses(chosen))
     if table_path is not None:
         append_runs(readings, table_path)
         spark = responses.sparkSession
-        written = spark.read.parquet(table_path)
+        written = spark.read.schema(f"{READING}, run_id bigint").parquet(table_path)
         run_ids = readings.select("run_id").distinct()
         readings = written.join(run_ids, "run_id", "left_semi")
     return LoadReport(readings=readings.select(*READING_COLUMNS), blocked_runs=blocked, outcomes=outcomes)
