@@ -47,26 +47,34 @@ class Layers:
     dim_date: DataFrame
 
 
-def build_layers(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> Layers:
+def build_layers(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, for_chill: bool = False) -> Layers:
     """Staging and dimensions computed from the raw tables.
 
-    Staged history is reduced once to per-location-day chill totals, which
-    are persisted: the location and date dimensions take their keys from
-    that small table, and the chill fact is built from it, so the hourly
-    rows are scanned and de-duplicated a single time.
+    The dimensions only need the distinct locations and dates of staged
+    history.  For chill reports, staged history is reduced once to
+    per-location-day totals, which are persisted and supply both the
+    dimension keys and the chill fact, so the hourly rows are de-duplicated
+    a single time.  Other reports take the keys straight from the complete
+    raw rows, where every task reduces its rows to a handful of keys before
+    any shuffle.  Both give the same keys.
     """
-    history = staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir))
-    days = warehouse.daily_chill(history).persist(StorageLevel.MEMORY_AND_DISK)
+    raw_history = tables.hourly_weather(spark, tables_dir)
+    history = staging.stg_hourly_weather(raw_history)
     forecast = staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
-    day_keys = days.select(*LOCATION_KEY, F.col("date").cast("timestamp_ntz").alias("weather_time"))
-    locations = staging.stg_locations(day_keys, forecast)
+    if for_chill:
+        days = warehouse.daily_chill(history).persist(StorageLevel.MEMORY_AND_DISK)
+        keys = days.select(*LOCATION_KEY, F.col("date").cast("timestamp_ntz").alias("weather_time"))
+    else:
+        days = warehouse.daily_chill(history)
+        keys = staging.complete_readings(raw_history).select(*LOCATION_KEY, "weather_time")
+    locations = staging.stg_locations(keys, forecast)
     return Layers(
         stg_hourly_weather=history,
         history_days=days,
         stg_forecast=forecast,
         stg_locations=locations,
         dim_location=warehouse.dim_location(locations),
-        dim_date=warehouse.dim_date(day_keys, forecast),
+        dim_date=warehouse.dim_date(keys, forecast),
     )
 
 
@@ -119,7 +127,7 @@ def fact_spray_recommendation(spark: SparkSession, tables_dir: str, as_of: str =
 
 def fact_chill_units(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Daily chill units per location, every staged row counted."""
-    lay = build_layers(spark, tables_dir, as_of)
+    lay = build_layers(spark, tables_dir, as_of, for_chill=True)
     return warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
 
 
@@ -134,14 +142,14 @@ def fact_chill_units_one_per_hour(spark: SparkSession, tables_dir: str, as_of: s
 
 def monthly_chill_units(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Chill units per location and calendar month."""
-    lay = build_layers(spark, tables_dir, as_of)
+    lay = build_layers(spark, tables_dir, as_of, for_chill=True)
     fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
     return chill.monthly_chill_units(fact, lay.dim_location, lay.dim_date)
 
 
 def cumulative_chill_season(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Running chill units per location through each season starting 1 November."""
-    lay = build_layers(spark, tables_dir, as_of)
+    lay = build_layers(spark, tables_dir, as_of, for_chill=True)
     fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
     return chill.cumulative_chill_season(fact, lay.dim_date)
 
@@ -155,7 +163,7 @@ def chill_requirement_date(spark: SparkSession, tables_dir: str, as_of: str = RU
 def seasonal_chill_totals(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF,
                           threshold: float = chill.CHILL_REQUIREMENT) -> DataFrame:
     """Chill units per location and season, and whether the requirement was met."""
-    lay = build_layers(spark, tables_dir, as_of)
+    lay = build_layers(spark, tables_dir, as_of, for_chill=True)
     fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
     return chill.seasonal_chill_totals(fact, lay.dim_date, threshold)
 
