@@ -3,20 +3,19 @@
 ``row_number()`` over an unpartitioned window moves every row into a single
 task.  Instead the rows are range-partitioned on the order, sorted within
 each partition, and numbered by position inside their partition plus the
-number of rows in all earlier partitions.  The per-partition counts form a
-table with one row per partition, so broadcasting it is bounded by the
-partition count, not by the data.
+number of rows in all earlier partitions.  The per-partition counts have
+one entry per partition, so their size is bounded by the partition count,
+not by the data.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _PID = "__fc_pid"
 _MID = "__fc_mid"
-_OFF = "__fc_off"
 
 
 def _as_order(c: str | Column) -> Column:
@@ -30,7 +29,9 @@ def dense_ids(df: DataFrame, order: list[str | Column], name: str, num_partition
     numbering is deterministic.  Plain column names sort ascending with nulls
     last.  The partitioned, sorted rows are persisted once so that the
     counts and the numbering read the same partitions; a lost block is
-    rebuilt from the same range bounds.
+    rebuilt from the same range bounds.  The counts have one entry per
+    partition, so they are brought to the driver and applied as a literal
+    offset table.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -42,14 +43,11 @@ def dense_ids(df: DataFrame, order: list[str | Column], name: str, num_partition
         .withColumn(_MID, F.monotonically_increasing_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("__fc_n"))
-        .select(_PID, F.coalesce(F.sum("__fc_n").over(before), F.lit(0)).alias(_OFF))
-    )
+    counts = dict(tagged.groupBy(_PID).agg(F.count(F.lit(1))).collect())
+    offsets, running = [], 0
+    for pid in range(max(counts, default=-1) + 1):
+        offsets.append(running)
+        running += counts.get(pid, 0)
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets or [0]]), F.col(_PID) + 1)
     position = F.col(_MID) - F.shiftleft(F.col(_PID).cast("long"), 33)
-    return (
-        tagged.join(F.broadcast(offsets), _PID)
-        .withColumn(name, (F.col(_OFF) + position + 1).cast("long"))
-        .drop(_PID, _MID, _OFF)
-    )
+    return tagged.withColumn(name, (offset + position + 1).cast("long")).drop(_PID, _MID)
