@@ -33,22 +33,24 @@ def forecast_vs_observed(raw_forecast: DataFrame, observed: DataFrame) -> DataFr
     """Temperature error of forecast revisions against observed hours, by lead day.
 
     ``observed`` holds one row per location-hour, so each forecast row
-    pairs at most once.  The join shuffles both sides on the full hour key,
-    which spreads a busy location over many tasks.
+    pairs at most once.  Repeated forecast rows are first folded into one
+    row with a count, map-side, so an hour with a great many copies reaches
+    the join as a single row; the means are then weighted by the counts.
     """
     fc = raw_forecast.filter(
         F.col("temperature").isNotNull() & F.col("weather_time").isNotNull() & F.col("inserted_at").isNotNull()
-    ).select(*HOUR_KEY, F.col("temperature").alias("__fc"), "inserted_at")
+    ).groupBy(*HOUR_KEY, "inserted_at", F.col("temperature").alias("__fc")).agg(F.count(F.lit(1)).alias("__n"))
     obs = observed.select(*HOUR_KEY, F.col("temperature").alias("__obs"))
     pairs = fc.join(obs, HOUR_KEY, "inner").select(
         *LOCATION_KEY,
         F.datediff(F.to_date("weather_time"), F.to_date("inserted_at")).alias("lead_day"),
         (F.col("__fc") - F.col("__obs")).alias("__err"),
+        "__n",
     )
     return pairs.groupBy(*LOCATION_KEY, "lead_day").agg(
-        F.count(F.lit(1)).alias("pairs"),
-        F.avg("__err").alias("mean_error"),
-        F.avg(F.abs("__err")).alias("mean_abs_error"),
+        F.sum("__n").alias("pairs"),
+        (F.sum(F.col("__err") * F.col("__n")) / F.sum("__n")).alias("mean_error"),
+        (F.sum(F.abs("__err") * F.col("__n")) / F.sum("__n")).alias("mean_abs_error"),
     )
 
 

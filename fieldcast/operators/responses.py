@@ -124,8 +124,10 @@ def current_weather(snapshots: DataFrame, created_at: str) -> DataFrame:
 
     Snapshots with another status, unparseable bodies or no
     ``current_weather`` object are skipped; absent or null fields stay null.
+    A snapshot landed twice is an exact copy, so copies are dropped after
+    decoding, when the shuffle carries a few small columns instead of bodies.
     """
-    good = snapshots.filter(F.col("status") == 200).dropDuplicates(["snapshot_id"])
+    good = snapshots.filter(F.col("status") == 200)
     v = F.try_variant_get(F.try_parse_json(F.col("body")), "$.current_weather", "variant")
     cw = good.select("snapshot_id", "latitude", "longitude", v.alias("__cw"))
     cw = cw.filter(F.col("__cw").isNotNull() & F.schema_of_variant(F.col("__cw")).startswith("OBJECT"))
@@ -141,7 +143,7 @@ def current_weather(snapshots: DataFrame, created_at: str) -> DataFrame:
         field("weathercode", "int").alias("weather_code"),
         field("time", "string").try_cast("timestamp_ntz").alias("weather_time"),
         F.lit(created_at).cast("timestamp_ntz").alias("created_at"),
-    )
+    ).dropDuplicates(["id"])
 
 
 def latest_current_weather(decoded: DataFrame) -> DataFrame:

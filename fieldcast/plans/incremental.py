@@ -107,7 +107,8 @@ def merge_loads(rows: DataFrame, table_path: str, usable=staging.complete_readin
     shared folder before it replaces their partitions.
     """
     spark = rows.sparkSession
-    incoming = usable(rows).select(*READING_COLUMNS).withColumn(
+    # Exact copies cannot change the pick; folding them first keeps a hot hour small.
+    incoming = usable(rows).select(*READING_COLUMNS).distinct().withColumn(
         MONTH_COLUMN, _month(F.col("weather_time")))
     touched = incoming.select(MONTH_COLUMN).distinct()
     if _exists(spark, table_path):
