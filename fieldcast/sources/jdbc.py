@@ -35,13 +35,13 @@ def read_table(spark: SparkSession, url: str, table: str, split_column: str, low
             .load())
 
 
-def read_time_ranges(spark: SparkSession, url: str, table: str, column: str, lower, upper, num_partitions: int,
-                     properties: dict | None = None) -> DataFrame:
-    """Read ``table`` in ``num_partitions`` equal ranges of the wall-clock time ``column``.
+def time_range_clauses(column: str, lower, upper, num_partitions: int) -> list[str]:
+    """``WHERE`` clauses splitting wall-clock ``column`` into ``num_partitions`` equal ranges.
 
-    Each range is one task's ``WHERE`` clause, written with JDBC timestamp
-    escapes so any driver understands it; rows without a time go to the
-    first range.
+    The ranges are open at both ends, so together they cover every row;
+    rows without a time go to the first range.  Times are written as JDBC
+    timestamp escapes, which every driver understands, and the column name is
+    quoted as Spark quotes it when it creates the table.
     """
     span = (upper - lower) / num_partitions if upper > lower else None
     edges = [lower + span * i for i in range(1, num_partitions)] if span else []
@@ -49,20 +49,26 @@ def read_time_ranges(spark: SparkSession, url: str, table: str, column: str, low
     def ts(value) -> str:
         return "{ts '" + value.isoformat(sep=" ") + "'}"
 
-    # Spark creates the table with quoted column names, so the clauses quote them too.
-    column = f'"{column}"'
-    preds = []
+    quoted = f'"{column}"'
+    clauses = []
     bounds = [None, *edges, None]
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         parts = []
         if lo is not None:
-            parts.append(f"{column} >= {ts(lo)}")
+            parts.append(f"{quoted} >= {ts(lo)}")
         if hi is not None:
-            parts.append(f"{column} < {ts(hi)}")
+            parts.append(f"{quoted} < {ts(hi)}")
         clause = " AND ".join(parts) if parts else "1 = 1"
-        preds.append(clause if lo is not None else f"({clause}) OR {column} IS NULL")
+        clauses.append(clause if lo is not None else f"({clause}) OR {quoted} IS NULL")
+    return clauses
+
+
+def read_time_ranges(spark: SparkSession, url: str, table: str, column: str, lower, upper, num_partitions: int,
+                     properties: dict | None = None) -> DataFrame:
+    """Read ``table`` in parallel ranges of the wall-clock time ``column``, one task per range."""
     props = {"preferTimestampNTZ": "true", **(properties or {})}
-    return spark.read.jdbc(url, table, predicates=preds, properties=props)
+    return spark.read.jdbc(url, table, predicates=time_range_clauses(column, lower, upper, num_partitions),
+                           properties=props)
 
 
 def round_trip(df: DataFrame, url: str, table: str, split_column: str, num_partitions: int,

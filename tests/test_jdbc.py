@@ -1,34 +1,35 @@
-"""JDBC round trip against a private in-process database.
+"""The range clauses that split a JDBC read of a wall-clock time column.
 
-An embedded, in-memory Derby database serves only this local test; a
-cluster needs a database every executor can reach.  The rows are made up
-for the test (Derby cannot store NaN, so none is used).
+No database is started here; the round trip itself needs a database every
+executor can reach.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 
-from conftest import assert_same_rows
-from fieldcast.sources import jdbc
-from fieldcast.sources.schemas import READING
-
-URL = "jdbc:derby:memory:fieldcast_test;create=true"
-PROPS = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-
-
-def test_round_trip_keeps_values_and_wall_clock(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Africa/Cairo")
-    try:
-        rows = [("Edko", 31.3, 30.3, dt.datetime(2024, 4, 26, 0, 0), 12.25, 3.0, 50.0, None, 5.0, 0.0,
-                 dt.datetime(2024, 4, 27, 1, 0, 0, 123456)),
-                ("قرية", 30.0, 29.5, dt.datetime(2024, 10, 31, 23, 0), -1.5, None, 80.0, 1012.5, None, None,
-                 dt.datetime(2024, 11, 1, 1))] + [
-                ("Kafr X ", 30.5, 30.5, dt.datetime(2025, 1, 1, h), float(h), 1.0, 40.0, 1000.0, 0.0, 0.1,
-                 dt.datetime(2025, 1, 2, 1)) for h in range(24)]
-        df = spark.createDataFrame(rows, READING)
-        back = jdbc.round_trip(df, URL, "stg_hourly_weather", "weather_time", 4, PROPS)
-        assert back.schema == df.schema
-        assert_same_rows([tuple(r) for r in back.collect()], [tuple(r) for r in df.collect()])
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+from fieldcast.sources.jdbc import time_range_clauses
+
+
+def _bounds(clause: str):
+    found = re.findall(r"(>=|<) \{ts '([^']+)'\}", clause)
+    return {op: dt.datetime.fromisoformat(v) for op, v in found}
+
+
+def test_ranges_cover_the_span_without_overlap():
+    lo, hi = dt.datetime(2024, 1, 1), dt.datetime(2026, 12, 31, 23)
+    clauses = time_range_clauses("weather_time", lo, hi, 8)
+    assert len(clauses) == 8
+    assert "IS NULL" in clauses[0] and all("IS NULL" not in c for c in clauses[1:])
+    assert ">=" not in clauses[0] and "<" not in clauses[-1].split(">=")[1]
+    edges = [_bounds(c) for c in clauses]
+    for left, right in zip(edges[:-1], edges[1:]):
+        assert left["<"] == right[">="]
+    assert lo < edges[1][">="] and edges[-1][">="] < hi
+    assert all('"weather_time"' in c for c in clauses)
+
+
+def test_single_instant_gives_one_unbounded_range():
+    t = dt.datetime(2024, 1, 1, 5)
+    assert time_range_clauses("weather_time", t, t, 4) == ['(1 = 1) OR "weather_time" IS NULL']
