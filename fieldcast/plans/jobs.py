@@ -23,6 +23,9 @@ from fieldcast.streaming import chill as chill_stream
 from fieldcast.streaming import ingest, monitors
 from fieldcast.streaming.common import file_stream
 
+# Catalog namespaces of the staging layer and the warehouse.
+STAGING = refresh.STAGING
+WAREHOUSE = refresh.WAREHOUSE
 # Local time the nightly refresh runs at when the caller gives none.
 RUN_AS_OF = "2026-12-20 02:00:00"
 # Load time stamped on readings by the loads when the caller gives none.
@@ -78,22 +81,37 @@ def build_layers(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, f
     )
 
 
+def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir))
+
+
+def _observed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return staging.one_per_hour(_history(spark, tables_dir))
+
+
+def _forecast(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
+    return staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
+
+
 # ---------------------------------------------------------------- staging
 
 
 def stg_hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complete raw history with identical rows merged (reloads kept)."""
-    return staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir))
+    """Complete raw history with identical rows merged (reloads kept), stored as the staged history table."""
+    return tables.stored(staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir)),
+                         f"{STAGING}.stg_hourly_weather")
 
 
 def stg_hourly_weather_one_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged history with one reading per location-hour, latest load winning."""
-    return staging.one_per_hour(stg_hourly_weather(spark, tables_dir))
+    """Staged history with one reading per location-hour, latest load winning, stored as its own table."""
+    history = staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir))
+    return tables.stored(staging.one_per_hour(history), f"{STAGING}.stg_hourly_weather_one_per_hour")
 
 
 def stg_forecast(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Latest usable forecast revision per location-hour in the five-day horizon."""
-    return staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
+    """Latest usable forecast revision per location-hour in the five-day horizon, stored as the staged forecast."""
+    return tables.stored(staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of),
+                         f"{STAGING}.stg_forecast")
 
 
 def latest_forecast_all_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,33 +120,50 @@ def latest_forecast_all_hours(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stg_locations(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Numbered locations surviving staging of history or forecast."""
-    return build_layers(spark, tables_dir, as_of).stg_locations
+    """Numbered locations surviving staging of history or forecast, stored as the staged location table."""
+    return tables.stored(build_layers(spark, tables_dir, as_of).stg_locations, f"{STAGING}.stg_locations")
 
 
 # -------------------------------------------------------------- warehouse
 
 
 def dim_location(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Location dimension."""
-    return build_layers(spark, tables_dir, as_of).dim_location
+    """Location dimension, stored in the warehouse namespace."""
+    return tables.stored(build_layers(spark, tables_dir, as_of).dim_location, f"{WAREHOUSE}.dim_location")
 
 
 def dim_date(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Date dimension with calendar parts and padded weekday names."""
-    return build_layers(spark, tables_dir, as_of).dim_date
+    """Date dimension with calendar parts and padded weekday names, stored in the warehouse namespace."""
+    return tables.stored(build_layers(spark, tables_dir, as_of).dim_date, f"{WAREHOUSE}.dim_date")
+
+
+def _stored_dimensions(lay: Layers) -> tuple[DataFrame, DataFrame]:
+    return (tables.stored(lay.dim_location, f"{WAREHOUSE}.dim_location"),
+            tables.stored(lay.dim_date, f"{WAREHOUSE}.dim_date"))
 
 
 def fact_spray_recommendation(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Hourly spraying advice for the staged five-day forecast."""
+    """Hourly spraying advice for the staged five-day forecast.
+
+    Both dimensions are stored first and the fact is built from the stored
+    tables, so every fact id resolves in them; the fact is stored last.
+    """
     lay = build_layers(spark, tables_dir, as_of)
-    return warehouse.fact_spray_recommendation(lay.stg_forecast, lay.dim_location, lay.dim_date)
+    locations, dates = _stored_dimensions(lay)
+    fact = warehouse.fact_spray_recommendation(lay.stg_forecast, locations, dates)
+    return tables.stored(fact, f"{WAREHOUSE}.fact_spray_recommendation")
 
 
 def fact_chill_units(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Daily chill units per location, every staged row counted."""
+    """Daily chill units per location, every staged row counted.
+
+    Both dimensions are stored first and the fact is built from the stored
+    tables; the fact is stored last.
+    """
     lay = build_layers(spark, tables_dir, as_of, for_chill=True)
-    return warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
+    locations, dates = _stored_dimensions(lay)
+    fact = warehouse.fact_chill_from_days(lay.history_days, locations, dates)
+    return tables.stored(fact, f"{WAREHOUSE}.fact_chill_units")
 
 
 def fact_chill_units_one_per_hour(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
@@ -180,12 +215,12 @@ def spray_hours_by_day(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS
 
 def first_ideal_spray_hour(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """First ideal spraying hour of each location in the horizon."""
-    return spray.first_ideal_spray_hour(stg_forecast(spark, tables_dir, as_of))
+    return spray.first_ideal_spray_hour(_forecast(spark, tables_dir, as_of))
 
 
 def spray_windows(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Maximal runs of consecutive good spraying hours."""
-    return spray.spray_windows(stg_forecast(spark, tables_dir, as_of))
+    return spray.spray_windows(_forecast(spark, tables_dir, as_of))
 
 
 def spray_class_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -200,7 +235,7 @@ def spray_advice_all_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def spray_advice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Advice on every observed location-hour."""
-    return spray.spray_advice_history(stg_hourly_weather_one_per_hour(spark, tables_dir))
+    return spray.spray_advice_history(_observed(spark, tables_dir))
 
 
 # --------------------------------------------------------- forecast reports
@@ -214,7 +249,7 @@ def forecast_revision_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast temperature error against observed history by lead day."""
     return forecast.forecast_vs_observed(tables.forecast_5days(spark, tables_dir),
-                                         stg_hourly_weather_one_per_hour(spark, tables_dir))
+                                         _observed(spark, tables_dir))
 
 
 def forecast_horizon_coverage(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
@@ -228,12 +263,12 @@ def forecast_horizon_coverage(spark: SparkSession, tables_dir: str, as_of: str =
 
 def daily_weather_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily temperature, rain, wind and humidity summary per location."""
-    return quality.daily_weather_summary(stg_hourly_weather_one_per_hour(spark, tables_dir))
+    return quality.daily_weather_summary(_observed(spark, tables_dir))
 
 
 def location_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings, hours and reloads per location and day of staged history."""
-    return quality.location_day_coverage(stg_hourly_weather(spark, tables_dir))
+    return quality.location_day_coverage(_history(spark, tables_dir))
 
 
 def late_history_rows(spark: SparkSession, tables_dir: str,
@@ -251,8 +286,9 @@ def raw_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_incomplete_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw history rows that staging drops, naming what is missing."""
-    return quality.quarantine_incomplete_history(tables.hourly_weather(spark, tables_dir))
+    """Raw history rows that staging drops, naming what is missing, stored in their own table."""
+    return tables.stored(quality.quarantine_incomplete_history(tables.hourly_weather(spark, tables_dir)),
+                         f"{STAGING}.quarantined_history")
 
 
 def site_list_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -265,7 +301,7 @@ def site_list_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_temperature_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate temperature percentiles per location of staged history."""
-    return approx.approx_temperature_quantiles(stg_hourly_weather(spark, tables_dir))
+    return approx.approx_temperature_quantiles(_history(spark, tables_dir))
 
 
 def approx_hours_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -494,5 +530,5 @@ def history_database_roundtrip(spark: SparkSession, tables_dir: str, url: str, t
 
     The database must be reachable by every executor.
     """
-    return jdbc.round_trip(stg_hourly_weather(spark, tables_dir), url, table, "weather_time", num_partitions,
+    return jdbc.round_trip(_history(spark, tables_dir), url, table, "weather_time", num_partitions,
                            properties)

@@ -75,17 +75,37 @@ def create_namespace(spark: SparkSession, namespace: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
 
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> int:
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Replace catalog table ``name`` with ``df`` and return the stored table."""
+    replace_table(df, name, count=False)
+    return df.sparkSession.table(name)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder of table ``layer.table``: below its namespace's location."""
+    namespace, table = name.split(".", 1)
+    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE {namespace}").collect()}
+    return info["Location"].rstrip("/") + "/" + table
+
+
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None, count: bool = True) -> int | None:
     """Replace catalog table ``name`` (``layer.table``) with ``df``; return its row count.
 
-    The namespace is created when missing.  The count is read back from the
-    written table, so it is the number of rows actually stored.
+    The namespace is created when missing.  The rows are written over the
+    table's folder and the table is registered on that folder, so a
+    catalog that does not outlive the session (or a folder left by an
+    earlier run) never blocks the replacement.  The count is read back from
+    the written table, so it is the number of rows actually stored.
     """
     spark = df.sparkSession
-    if "." in name:
-        create_namespace(spark, name.split(".", 1)[0])
+    create_namespace(spark, name.split(".", 1)[0])
+    path = table_location(spark, name)
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return spark.table(name).count()
+    writer.save(path)
+    if spark.catalog.tableExists(name):
+        spark.sql(f"REFRESH TABLE {name}")
+    else:
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    return spark.table(name).count() if count else None

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from conftest import data_dir
+from fieldcast.operators import warehouse
 from fieldcast.plans import jobs
 
 
@@ -13,7 +14,7 @@ def _plan(df) -> str:
 
 
 def test_forecast_horizon_filter_reaches_scan(spark):
-    plan = _plan(jobs.stg_forecast(spark, data_dir("sf0.001")))
+    plan = _plan(jobs.staging.stg_forecast(jobs.tables.forecast_5days(spark, data_dir("sf0.001")), jobs.RUN_AS_OF))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scan and "weather_time" in scan[0].split("PushedFilters")[1]
 
@@ -30,12 +31,14 @@ def test_fact_ids_come_from_range_partitions(spark):
     The only one-partition exchanges left feed the bounded inputs: the date
     dimension and the per-partition row counts of the two numberings.
     """
-    plan = _plan(jobs.fact_chill_units(spark, data_dir("sf0.001")))
+    lay = jobs.build_layers(spark, data_dir("sf0.001"), for_chill=True)
+    plan = _plan(warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date))
     assert re.search(r"rangepartitioning\(location_id#\d+L ASC NULLS LAST, date_id", plan)
     single = set(re.findall(r"Exchange SinglePartition, ENSURE_REQUIREMENTS, \[plan_id=(\d+)\]", plan))
     assert len(single) <= 3
 
 
 def test_no_python_in_staging_and_warehouse(spark):
-    plan = _plan(jobs.fact_spray_recommendation(spark, data_dir("sf0.001")))
+    lay = jobs.build_layers(spark, data_dir("sf0.001"))
+    plan = _plan(warehouse.fact_spray_recommendation(lay.stg_forecast, lay.dim_location, lay.dim_date))
     assert "Python" not in plan and "ArrowEval" not in plan
