@@ -59,21 +59,26 @@ def _with_date_id(df: DataFrame, dates: DataFrame, date_col) -> DataFrame:
     return df.join(d, date_col == d["__date"], "inner").drop("__date")
 
 
-def fact_spray_recommendation(staged_forecast: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
-    """Hourly spraying advice and its reason for every staged forecast hour.
-
-    ``spray_id`` numbers the rows by location and hour.
-    """
+def keyed_spray_hours(staged_forecast: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
+    """Staged forecast hours with their dimension ids, stored advice label and reason label."""
     rows = staged_forecast.select(
         "city", "latitude", "longitude", "weather_time", "temperature", "humidity", "windspeed", "precipitation"
     )
     rows = _with_date_id(_with_location_id(rows, locations), dates, F.to_date(F.col("weather_time")))
-    advised = rows.select(
+    return rows.select(
         "location_id", "date_id", "weather_time", "temperature", "humidity", "windspeed", "precipitation",
         rules.spray_class_text(rules.spray_class()).alias("spray_application"),
         rules.spray_reason_text(rules.spray_reason()).alias("reason_spray_application"),
     )
-    numbered = dense_ids(advised, ["location_id", "weather_time"], "spray_id")
+
+
+def fact_spray_recommendation(staged_forecast: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
+    """Hourly spraying advice and its reason for every staged forecast hour.
+
+    ``spray_id`` numbers the rows by location and hour.
+    """
+    numbered = dense_ids(keyed_spray_hours(staged_forecast, locations, dates), ["location_id", "weather_time"],
+                         "spray_id")
     return numbered.select(
         "spray_id", "location_id", "date_id", "weather_time", "temperature", "humidity", "windspeed",
         "precipitation", "spray_application", "reason_spray_application",
@@ -105,9 +110,13 @@ def fact_chill_units(staged_history: DataFrame, locations: DataFrame, dates: Dat
     return fact_chill_from_days(daily_chill(staged_history), locations, dates)
 
 
+def keyed_chill_days(days: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per-location-day chill totals (from ``daily_chill``) keyed by the dimension ids."""
+    days = _with_date_id(_with_location_id(days, locations), dates, F.col("date"))
+    return days.select("location_id", "date_id", "total_chill_units")
+
+
 def fact_chill_from_days(days: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
     """The chill fact from per-location-day totals (the output of ``daily_chill``)."""
-    days = _with_date_id(_with_location_id(days, locations), dates, F.col("date"))
-    numbered = dense_ids(days.select("location_id", "date_id", "total_chill_units"),
-                         ["location_id", "date_id"], "chill_id")
+    numbered = dense_ids(keyed_chill_days(days, locations, dates), ["location_id", "date_id"], "chill_id")
     return numbered.select("chill_id", "location_id", "date_id", "total_chill_units")

@@ -178,14 +178,14 @@ def fact_chill_units_one_per_hour(spark: SparkSession, tables_dir: str, as_of: s
 def monthly_chill_units(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Chill units per location and calendar month."""
     lay = build_layers(spark, tables_dir, as_of, for_chill=True)
-    fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
+    fact = warehouse.keyed_chill_days(lay.history_days, lay.dim_location, lay.dim_date)
     return chill.monthly_chill_units(fact, lay.dim_location, lay.dim_date)
 
 
 def cumulative_chill_season(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Running chill units per location through each season starting 1 November."""
     lay = build_layers(spark, tables_dir, as_of, for_chill=True)
-    fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
+    fact = warehouse.keyed_chill_days(lay.history_days, lay.dim_location, lay.dim_date)
     return chill.cumulative_chill_season(fact, lay.dim_date)
 
 
@@ -199,7 +199,7 @@ def seasonal_chill_totals(spark: SparkSession, tables_dir: str, as_of: str = RUN
                           threshold: float = chill.CHILL_REQUIREMENT) -> DataFrame:
     """Chill units per location and season, and whether the requirement was met."""
     lay = build_layers(spark, tables_dir, as_of, for_chill=True)
-    fact = warehouse.fact_chill_from_days(lay.history_days, lay.dim_location, lay.dim_date)
+    fact = warehouse.keyed_chill_days(lay.history_days, lay.dim_location, lay.dim_date)
     return chill.seasonal_chill_totals(fact, lay.dim_date, threshold)
 
 
@@ -209,7 +209,7 @@ def seasonal_chill_totals(spark: SparkSession, tables_dir: str, as_of: str = RUN
 def spray_hours_by_day(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Forecast hours per location, day and spraying class."""
     lay = build_layers(spark, tables_dir, as_of)
-    fact = warehouse.fact_spray_recommendation(lay.stg_forecast, lay.dim_location, lay.dim_date)
+    fact = warehouse.keyed_spray_hours(lay.stg_forecast, lay.dim_location, lay.dim_date)
     return spray.spray_hours_by_day(fact, lay.dim_location, lay.dim_date)
 
 
