@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.operators import responses as ops
 from fieldcast.plans import loads
+from fieldcast.session import shared_dir
 from fieldcast.sources import fetch
 
 MAX_ROUNDS = 5
@@ -33,6 +34,7 @@ def backfill_in_rounds(requests: DataFrame, transport: Transport, landing_path:
     Columns: the month's location and dates, ``rounds`` (attempts made),
     ``last_outcome`` and ``loaded``.
     """
+    shared_dir(requests.sparkSession)
     pending = requests.select(*MONTH_KEY, "endpoint", "forecast_days", "variables", "timezone")
     results = None
     for round_no in range(1, max_rounds + 1):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators import staging
+from fieldcast.session import shared_dir
 from fieldcast.operators.warehouse import daily_chill
 from fieldcast.sources.schemas import LOCATION_KEY, READING, READING_COLUMNS, struct
 
@@ -107,6 +108,7 @@ def merge_loads(rows: DataFrame, table_path: str, usable=staging.complete_readin
     shared folder before it replaces their partitions.
     """
     spark = rows.sparkSession
+    shared_dir(spark)
     # Exact copies cannot change the pick; folding them first keeps a hot hour small.
     incoming = usable(rows).select(*READING_COLUMNS).distinct().withColumn(
         MONTH_COLUMN, _month(F.col("weather_time")))
@@ -143,6 +145,7 @@ def refresh_daily_chill(raw_history: DataFrame, table_path: str) -> int:
     recomputes the same days to the same totals.
     """
     spark = raw_history.sparkSession
+    shared_dir(spark)
     state = _state_path(table_path)
     done = spark.read.parquet(state).first()[0] if _exists(spark, state) else None
     new = raw_history if done is None else raw_history.filter(F.col("inserted_at") > _ntz(done))

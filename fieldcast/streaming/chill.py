@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fieldcast.operators import staging
 from fieldcast.operators.warehouse import daily_chill
 from fieldcast.plans.incremental import CHILL_DAY, MONTH_COLUMN, _exists, _month
+from fieldcast.session import shared_dir
 from fieldcast.sources.schemas import LOCATION_KEY, READING, READING_COLUMNS
 from fieldcast.streaming.common import run_available
 
@@ -31,6 +32,7 @@ def _chill(spark: SparkSession, path: str) -> DataFrame:
 
 def _apply_batch(batch: DataFrame, batch_id: int, staged_path: str, chill_path: str) -> None:
     spark = batch.sparkSession
+    shared_dir(spark)
     rows = staging.stg_hourly_weather(batch).withColumn(MONTH_COLUMN, _month(F.col("weather_time")))
     rows = rows.persist()
     months = rows.select(MONTH_COLUMN).distinct()
