@@ -112,3 +112,15 @@ def test_reloaded_day_counts_twice_unless_one_per_hour(spark):
     once = warehouse.fact_chill_units(staging.one_per_hour(staging.stg_hourly_weather(history)), locations,
                                       dates).first()
     assert (both.total_chill_units, once.total_chill_units) == (48.0, 24.0)
+
+
+def test_wall_clock_hours_survive_any_session_zone(spark):
+    """Midnight of 2024-04-26 does not exist on Cairo clocks; as wall-clock time it stays."""
+    spark.conf.set("spark.sql.session.timeZone", "Africa/Cairo")
+    try:
+        times = [dt.datetime(2024, 4, 26, 0), dt.datetime(2024, 4, 26, 0, 30), dt.datetime(2024, 4, 25, 23)]
+        rows = [reading(t=t, ins=dt.datetime(2024, 4, 25, 1)) for t in times]
+        got = sorted(r.weather_time for r in staging.stg_forecast(frame(spark, rows), "2024-04-26 02:00:00").collect())
+        assert got == times[:2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
