@@ -8,7 +8,7 @@ defaults; a scheduled run passes its own.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -38,47 +38,47 @@ CATCHUP_AS_OF = "2027-01-05"
 BACKFILL_YEARS = (2026,)
 
 
-@dataclass
 class Layers:
-    """Staging and warehouse DataFrames built from the raw tables."""
-
-    stg_hourly_weather: DataFrame
-    history_days: DataFrame
-    stg_forecast: DataFrame
-    stg_locations: DataFrame
-    dim_location: DataFrame
-    dim_date: DataFrame
-
-
-def build_layers(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, for_chill: bool = False) -> Layers:
-    """Staging and dimensions computed from the raw tables.
+    """Staging and dimension DataFrames over the raw tables, each built when first used.
 
     The dimensions only need the distinct locations and dates of staged
-    history.  For chill reports, staged history is reduced once to
-    per-location-day totals, which are persisted and supply both the
+    history.  For chill reports (``for_chill``), staged history is reduced
+    once to per-location-day totals, which are persisted and supply both the
     dimension keys and the chill fact, so the hourly rows are de-duplicated
     a single time.  Other reports take the keys straight from the complete
     raw rows, where every task reduces its rows to a handful of keys before
-    any shuffle.  Both give the same keys.
+    any shuffle.  Both give the same keys.  Numbering locations runs small
+    jobs, so it happens only for a job that reads the locations.
     """
-    raw_history = tables.hourly_weather(spark, tables_dir)
-    history = staging.stg_hourly_weather(raw_history)
-    forecast = staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
-    if for_chill:
-        days = warehouse.daily_chill(history).persist(StorageLevel.MEMORY_AND_DISK)
-        keys = days.select(*LOCATION_KEY, F.col("date").cast("timestamp_ntz").alias("weather_time"))
-    else:
-        days = warehouse.daily_chill(history)
-        keys = staging.complete_readings(raw_history).select(*LOCATION_KEY, "weather_time")
-    locations = staging.stg_locations(keys, forecast)
-    return Layers(
-        stg_hourly_weather=history,
-        history_days=days,
-        stg_forecast=forecast,
-        stg_locations=locations,
-        dim_location=warehouse.dim_location(locations),
-        dim_date=warehouse.dim_date(keys, forecast),
-    )
+
+    def __init__(self, spark: SparkSession, tables_dir: str, as_of: str, for_chill: bool):
+        raw_history = tables.hourly_weather(spark, tables_dir)
+        self.stg_hourly_weather = staging.stg_hourly_weather(raw_history)
+        self.stg_forecast = staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
+        if for_chill:
+            self.history_days = warehouse.daily_chill(self.stg_hourly_weather).persist(StorageLevel.MEMORY_AND_DISK)
+            self._keys = self.history_days.select(
+                *LOCATION_KEY, F.col("date").cast("timestamp_ntz").alias("weather_time"))
+        else:
+            self.history_days = warehouse.daily_chill(self.stg_hourly_weather)
+            self._keys = staging.complete_readings(raw_history).select(*LOCATION_KEY, "weather_time")
+
+    @cached_property
+    def stg_locations(self) -> DataFrame:
+        return staging.stg_locations(self._keys, self.stg_forecast)
+
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return warehouse.dim_location(self.stg_locations)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return warehouse.dim_date(self._keys, self.stg_forecast)
+
+
+def build_layers(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF, for_chill: bool = False) -> Layers:
+    """Staging and dimensions over the raw tables in ``tables_dir``."""
+    return Layers(spark, tables_dir, as_of, for_chill)
 
 
 def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
