@@ -2,8 +2,11 @@
 
 Every function here reads the raw tables it needs from ``tables_dir`` with
 declared schemas and returns the result DataFrame without collecting it.
-Run parameters (the reporting time, load time, years) have keyword
-defaults; a scheduled run passes its own.
+Jobs whose result is a table of the pipeline (staged history and forecast,
+locations, dimensions, facts, quarantined rows, loads, incremental and
+streamed tables) store it first and return what was stored.  Run
+parameters (the reporting time, load time, years) have keyword defaults; a
+scheduled run passes its own.
 """
 
 from __future__ import annotations
@@ -98,20 +101,17 @@ def _forecast(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
 
 def stg_hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete raw history with identical rows merged (reloads kept), stored as the staged history table."""
-    return tables.stored(staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir)),
-                         f"{STAGING}.stg_hourly_weather")
+    return tables.stored(_history(spark, tables_dir), f"{STAGING}.stg_hourly_weather")
 
 
 def stg_hourly_weather_one_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staged history with one reading per location-hour, latest load winning, stored as its own table."""
-    history = staging.stg_hourly_weather(tables.hourly_weather(spark, tables_dir))
-    return tables.stored(staging.one_per_hour(history), f"{STAGING}.stg_hourly_weather_one_per_hour")
+    return tables.stored(_observed(spark, tables_dir), f"{STAGING}.stg_hourly_weather_one_per_hour")
 
 
 def stg_forecast(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Latest usable forecast revision per location-hour in the five-day horizon, stored as the staged forecast."""
-    return tables.stored(staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of),
-                         f"{STAGING}.stg_forecast")
+    return tables.stored(_forecast(spark, tables_dir, as_of), f"{STAGING}.stg_forecast")
 
 
 def latest_forecast_all_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
