@@ -63,3 +63,17 @@ def test_retry_rounds(spark, tmp_path):
     assert all(v == (3, "transport_error", False) for k, v in got.items() if k not in (jan, feb))
     history = spark.read.parquet(str(tmp_path / "history"))
     assert history.count() == 6
+
+
+def test_http_failures_stay_with_their_request(spark):
+    """Calls to a closed local port fail alone; every request still gets a landed row."""
+    from fieldcast.sources import fetch
+    from fieldcast.sources.schemas import API_RESPONSES
+
+    plan = fetch.with_response_ids(requests.backfill_requests(_sites(spark), [2024]), "backfill", 1)
+    got = fetch.fetch_http(plan, {"archive": "http://127.0.0.1:9/archive"}, partitions=4, pause_s=0.0,
+                           timeout_s=2.0)
+    rows = got.collect()
+    assert len(rows) == 24 and len({r.response_id for r in rows}) == 24
+    assert all(r.status is None and r.body is None and r.error for r in rows)
+    assert got.columns == [f.split(" ")[0] for f in API_RESPONSES.split(", ")]
