@@ -101,3 +101,35 @@ def spray_hours_by_day(fact: DataFrame, locations: DataFrame, dates: DataFrame)
         .join(loc, "location_id")
         .select("location_name", "latitude", "longitude", "date", "spray_application", "hours")
     )
+
+
+def spray_outlook_by_day(staged_forecast: DataFrame) -> DataFrame:
+    """Per location and day of the horizon: hours, ideal and good hours, the first good
+    hour and the longest run of consecutive good hours within the day.
+
+    Windows are partitioned by location and day, so each holds at most a
+    day's hours.  A run counts only hours exactly one hour apart.
+    """
+    rows = with_advice(staged_forecast).select(
+        *LOCATION_KEY, "weather_time", F.to_date("weather_time").alias("date"),
+        F.col("spray_class").isin(GOOD_CLASSES).alias("__good"),
+        (F.col("spray_class") == "ideal").alias("__ideal"),
+    )
+    day = Window.partitionBy(*LOCATION_KEY, "date").orderBy("weather_time")
+    prev_time = F.lag("weather_time").over(day)
+    prev_good = F.lag("__good").over(day)
+    starts = rows.withColumn(
+        "__start",
+        (F.col("__good") & (prev_time.isNull() | ~prev_good
+                            | (prev_time != F.col("weather_time") - F.expr("INTERVAL 1 HOUR")))).cast("int"),
+    )
+    runs = starts.withColumn("__run", F.sum("__start").over(day.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.withColumn(
+        "__len", F.sum(F.col("__good").cast("int")).over(Window.partitionBy(*LOCATION_KEY, "date", "__run")))
+    return runs.groupBy(*LOCATION_KEY, "date").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.sum(F.col("__ideal").cast("long")).alias("ideal_hours"),
+        F.sum(F.col("__good").cast("long")).alias("good_hours"),
+        F.min(F.when(F.col("__good"), F.col("weather_time"))).alias("first_good_hour"),
+        F.coalesce(F.max(F.when(F.col("__good"), F.col("__len"))), F.lit(0)).cast("long").alias("longest_good_run"),
+    )

@@ -223,6 +223,11 @@ def spray_windows(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF)
     return spray.spray_windows(_forecast(spark, tables_dir, as_of))
 
 
+def spray_outlook_by_day(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Per location and horizon day: ideal and good hours, first good hour, longest good run."""
+    return spray.spray_outlook_by_day(_forecast(spark, tables_dir, as_of))
+
+
 def spray_class_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Location-hours whose advice changed between first and latest revision."""
     return spray.spray_class_changes(tables.forecast_5days(spark, tables_dir))
