@@ -15,8 +15,9 @@ from fieldcast.sources.schemas import LOCATION_KEY
 
 # Relative standard deviation of the distinct-hour estimate.
 HOURS_RSD = 0.01
-# Percentile accuracy: the rank error is at most rows / accuracy.
-PERCENTILE_ACCURACY = 10_000
+# Percentile accuracy: the rank error is at most rows / accuracy.  A 1% rank
+# error is asked for; 1,000 keeps a tenfold margin with a small sketch per location.
+PERCENTILE_ACCURACY = 1_000
 # City names holding at least this share of raw history rows are heavy.
 HEAVY_SHARE = 0.01
 
