@@ -29,25 +29,29 @@ def forecast_revision_spread(raw_forecast: DataFrame) -> DataFrame:
     )
 
 
-def forecast_vs_observed(raw_forecast: DataFrame, observed: DataFrame) -> DataFrame:
+def forecast_vs_observed(raw_forecast: DataFrame, observed: DataFrame, by_hour_of_day: bool = False) -> DataFrame:
     """Temperature error of forecast revisions against observed hours, by lead day.
 
     ``observed`` holds one row per location-hour, so each forecast row
     pairs at most once.  Repeated forecast rows are first folded into one
     row with a count, map-side, so an hour with a great many copies reaches
     the join as a single row; the means are then weighted by the counts.
+    With ``by_hour_of_day`` the errors are also split by the local hour of
+    the forecast hour, which shows a bias that follows the daily cycle.
     """
     fc = raw_forecast.filter(
         F.col("temperature").isNotNull() & F.col("weather_time").isNotNull() & F.col("inserted_at").isNotNull()
     ).groupBy(*HOUR_KEY, "inserted_at", F.col("temperature").alias("__fc")).agg(F.count(F.lit(1)).alias("__n"))
     obs = observed.select(*HOUR_KEY, F.col("temperature").alias("__obs"))
+    keys = ["lead_day", "hour_of_day"] if by_hour_of_day else ["lead_day"]
     pairs = fc.join(obs, HOUR_KEY, "inner").select(
         *LOCATION_KEY,
         F.datediff(F.to_date("weather_time"), F.to_date("inserted_at")).alias("lead_day"),
+        F.hour("weather_time").alias("hour_of_day"),
         (F.col("__fc") - F.col("__obs")).alias("__err"),
         "__n",
     )
-    return pairs.groupBy(*LOCATION_KEY, "lead_day").agg(
+    return pairs.groupBy(*LOCATION_KEY, *keys).agg(
         F.sum("__n").alias("pairs"),
         (F.sum(F.col("__err") * F.col("__n")) / F.sum("__n")).alias("mean_error"),
         (F.sum(F.abs("__err") * F.col("__n")) / F.sum("__n")).alias("mean_abs_error"),

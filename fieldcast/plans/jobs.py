@@ -257,6 +257,12 @@ def forecast_vs_observed(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          _observed(spark, tables_dir))
 
 
+def forecast_bias_by_hour_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast temperature error by location, lead day and local hour of day."""
+    return forecast.forecast_vs_observed(tables.forecast_5days(spark, tables_dir), _observed(spark, tables_dir),
+                                         by_hour_of_day=True)
+
+
 def forecast_horizon_coverage(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Covered and missing horizon hours per forecast location."""
     raw = tables.forecast_5days(spark, tables_dir)
