@@ -42,14 +42,23 @@ def load_responses(responses: DataFrame, run_kind: str, load_at: str, table_path
                    on_malformed: str = "block") -> LoadReport:
     """Load the responses of ``run_kind`` runs, stamped with one load time.
 
-    With ``table_path`` the readings are appended there and read back;
-    without it the readings are returned unwritten.
+    With ``table_path`` the readings are appended there and read back, and
+    the load's report is stored beside the table: requests per city and
+    outcome (``<table>._outcomes``) and the runs held back by a malformed
+    response (``<table>._blocked_runs``), each replacing its run kind's
+    partition.  Without
+    it the readings are returned unwritten.
     """
     chosen = responses.filter(F.col("run_kind") == run_kind)
     readings, blocked = ops.loadable_readings(chosen, load_at, on_malformed)
     outcomes = ops.load_audit(ops.screen_responses(chosen))
     if table_path is not None:
         append_runs(readings, table_path)
+        report_path = table_path.rstrip("/")
+        (outcomes.withColumn("run_kind", F.lit(run_kind)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_kind").parquet(report_path + "._outcomes"))
+        (blocked.withColumn("run_kind", F.lit(run_kind)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_kind").parquet(report_path + "._blocked_runs"))
         spark = responses.sparkSession
         written = spark.read.schema(f"{READING}, run_id bigint").parquet(table_path)
         run_ids = readings.select("run_id").distinct()

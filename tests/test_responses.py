@@ -85,6 +85,10 @@ def test_malformed_run_writes_nothing(spark, landed, tmp_path):
                                 "case surplus"} for c in cities)
     assert [r.run_id for r in report.blocked_runs.collect()] == [2]
     first = report.readings.count()
+    stored = spark.read.parquet(str(tmp_path / "raw._blocked_runs"))
+    assert [r.run_id for r in stored.collect()] == [2]
+    counts = {(r.city, r.outcome): r.requests for r in spark.read.parquet(str(tmp_path / "raw._outcomes")).collect()}
+    assert counts[("case short required", "malformed")] == 1 and sum(counts.values()) == 17
     again = loads.load_responses(landed, "daily", "2024-01-02 01:00:00", str(tmp_path / "raw"))
     assert again.readings.count() == first
 
