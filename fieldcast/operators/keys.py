@@ -27,21 +27,18 @@ def dense_ids(df: DataFrame, order: list[str | Column], name: str, num_partition
 
     ``order`` must be a total order over the rows (unique keys) so that the
     numbering is deterministic.  Plain column names sort ascending with nulls
-    last.  ``num_partitions`` fixes the number of ranges; by default the
-    session's shuffle partitions, merged by adaptive execution when small.
-    The partitioned, sorted rows are persisted once so that the
+    last.  ``num_partitions`` is the number of ranges (by default the
+    session's shuffle partitions).  The partitioned, sorted rows are persisted once so that the
     counts and the numbering read the same partitions; a lost block is
     rebuilt from the same range bounds.  The counts have one entry per
     partition, so they are brought to the driver and applied as a literal
     offset table.
     """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_order = [_as_order(c) for c in order]
-    # Without a fixed count, adaptive execution merges small neighbouring
-    # ranges; merged ranges stay in order, so positions stay exact.
-    ranged = (df.repartitionByRange(num_partitions, *sort_order) if num_partitions
-              else df.repartitionByRange(*sort_order))
     tagged = (
-        ranged
+        df.repartitionByRange(n, *sort_order)
         .sortWithinPartitions(*sort_order)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_MID, F.monotonically_increasing_id())

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fieldcast.sources import schemas
 
@@ -94,12 +95,15 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     The namespace is created when missing.  The rows are written over the
     table's folder and the table is registered on that folder, so a
     catalog that does not outlive the session (or a folder left by an
-    earlier run) never blocks the replacement.  The count is read back from
-    the written table, so it is the number of rows actually stored.
+    earlier run) never blocks the replacement.  The count is observed on the
+    rows as the write job stores them, so no second scan is needed.
     """
     spark = df.sparkSession
     create_namespace(spark, name.split(".", 1)[0])
     path = table_location(spark, name)
+    observed = Observation(f"rows written to {name}")
+    if count:
+        df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     writer = df.write.mode("overwrite").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -108,4 +112,4 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
         spark.sql(f"REFRESH TABLE {name}")
     else:
         spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    return spark.table(name).count() if count else None
+    return observed.get["rows"] if count else None
