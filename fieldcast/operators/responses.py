@@ -102,19 +102,22 @@ def loadable_readings(responses: DataFrame, load_at: str, on_malformed: str = "b
     With ``on_malformed="block"`` (the default) a run holding any malformed
     response yields nothing, so a later rerun loads it whole; with
     ``"skip"`` only the malformed responses themselves are left out.  The
-    screened responses are persisted so bodies are parsed once for both the
-    run verdict and the readings; the blocked runs are joined as a
-    size-checked broadcast, or shuffled when too many.
+    blocked runs come from a narrow first pass that keeps only run ids (the
+    one small result that is cached).  They are removed with a size-checked
+    broadcast anti-join, or a shuffled one when there are too many, before
+    the second pass decodes and explodes the remaining bodies.  No decoded
+    arrays are ever cached, however large the landed bodies are.
     """
     if on_malformed not in ("block", "skip"):
         raise ValueError("on_malformed must be 'block' or 'skip'")
-    screened = screen(responses).persist(StorageLevel.MEMORY_AND_DISK)
-    blocked = screened.filter(F.col("outcome") == "malformed").select("run_id").distinct()
-    readings = explode_readings(screened)
+    verdicts = screen_responses(responses).filter(F.col("outcome") == "malformed").select("run_id").distinct()
     if on_malformed == "block":
-        readings = readings.join(broadcast_if_small(blocked), "run_id", "left_anti")
+        blocked = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
+        eligible = responses.join(broadcast_if_small(blocked), "run_id", "left_anti")
     else:
-        blocked = blocked.limit(0)
+        blocked = verdicts.limit(0)
+        eligible = responses
+    readings = explode_readings(screen(eligible))
     stamped = readings.withColumn("inserted_at", F.lit(load_at).cast("timestamp_ntz"))
     return stamped.select("run_id", *READING_COLUMNS), blocked
 
