@@ -89,20 +89,40 @@ def hourly_arrays(v: Column) -> list[Column]:
     return [_array(v, name).alias(name) for name in [*REQUIRED_ARRAYS, *OPTIONAL_ARRAYS]]
 
 
-def reading_at(pos: Column) -> list[Column]:
-    """Reading columns at position ``pos`` of the decoded arrays.
-
-    Past the end of a short or absent optional array, cloud cover is null
-    and rain is 0; a null inside any array stays null; surplus values are
-    ignored because positions come from ``time``.
+def readings_array() -> Column:
+    """All readings of one decoded response, as an array of structs in hour order.
+
+    The decoded arrays are zipped once per response.  Each is cut to the
+    length of ``time``, so surplus values are ignored.  An absent optional
+    array counts as empty, so past the end of a short or absent one cloud
+    cover is null and rain is 0 (a marker array tells a missing rain value
+    from a null one).  A null inside any array stays null.  Zipping whole
+    arrays keeps the work linear in the hours; reading each hour out of
+    the arrays after an explode can re-extract them for every hour.
     """
-    rain = F.col("precipitation")
-    return [
-        F.get(F.col("time"), pos).try_cast("timestamp_ntz").alias("weather_time"),
-        F.get(F.col("temperature_2m"), pos).alias("temperature"),
-        F.get(F.col("windspeed_10m"), pos).alias("windspeed"),
-        F.get(F.col("relative_humidity_2m"), pos).alias("humidity"),
-        F.get(F.col("pressure_msl"), pos).alias("pressure"),
-        F.get(F.col("cloudcover"), pos).alias("cloudcover"),
-        F.when(pos < F.coalesce(F.size(rain), F.lit(0)), F.get(rain, pos)).otherwise(F.lit(0.0)).alias("precipitation"),
-    ]
+    n = F.size(F.col("time"))
+    empty = F.array().cast("array<double>")
+    rain = F.coalesce(F.col("precipitation"), empty)
+
+    def cut(c: Column) -> Column:
+        return F.slice(c, 1, n)
+
+    zipped = F.arrays_zip(
+        F.col("time").alias("t"),
+        cut(F.col("temperature_2m")).alias("temperature"),
+        cut(F.col("windspeed_10m")).alias("windspeed"),
+        cut(F.col("relative_humidity_2m")).alias("humidity"),
+        cut(F.col("pressure_msl")).alias("pressure"),
+        cut(F.coalesce(F.col("cloudcover"), empty)).alias("cloudcover"),
+        cut(rain).alias("rain"),
+        cut(F.transform(rain, lambda x: F.lit(True))).alias("has_rain"),
+    )
+    return F.transform(zipped, lambda h: F.struct(
+        h["t"].try_cast("timestamp_ntz").alias("weather_time"),
+        h["temperature"].alias("temperature"),
+        h["windspeed"].alias("windspeed"),
+        h["humidity"].alias("humidity"),
+        h["pressure"].alias("pressure"),
+        h["cloudcover"].alias("cloudcover"),
+        F.when(h["has_rain"].isNull(), F.lit(0.0)).otherwise(h["rain"]).alias("precipitation"),
+    ))

@@ -89,11 +89,11 @@ def explode_readings(screened: DataFrame) -> DataFrame:
 
     City and coordinates come from the request, never from the body.
     """
-    ok = screened.filter(F.col("outcome") == "ok")
-    exploded = ok.select("*", F.posexplode("time").alias("__pos", "__t"))
-    pos = F.col("__pos")
-    return exploded.select("run_id", "response_id", "run_kind", "city", "latitude", "longitude",
-                           *rx.reading_at(pos))
+    # Only ok responses contribute hours.  Choosing inside the generator
+    # instead of filtering first keeps the outcome test from being pushed
+    # down into the scan, where it would parse each body once per reference.
+    hours = F.when(F.col("outcome") == "ok", rx.readings_array())
+    return screened.select("run_id", "response_id", "run_kind", "city", "latitude", "longitude", F.inline(hours))
 
 
 def loadable_readings(responses: DataFrame, load_at: str, on_malformed: str = "block") -> tuple[DataFrame, DataFrame]:
@@ -110,7 +110,12 @@ def loadable_readings(responses: DataFrame, load_at: str, on_malformed: str = "b
     """
     if on_malformed not in ("block", "skip"):
         raise ValueError("on_malformed must be 'block' or 'skip'")
-    verdicts = screen_responses(responses).filter(F.col("outcome") == "malformed").select("run_id").distinct()
+    # A per-run flag, aggregated map-side, then filtered above the aggregate.
+    verdicts = (
+        screen_responses(responses).groupBy("run_id")
+        .agg(F.max((F.col("outcome") == "malformed").cast("int")).alias("__malformed"))
+        .filter(F.col("__malformed") == 1).select("run_id")
+    )
     if on_malformed == "block":
         blocked = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
         eligible = responses.join(broadcast_if_small(blocked), "run_id", "left_anti")
@@ -129,11 +134,14 @@ def current_weather(snapshots: DataFrame, created_at: str) -> DataFrame:
     ``current_weather`` object are skipped; absent or null fields stay null.
     A snapshot landed twice is an exact copy, so copies are dropped after
     decoding, when the shuffle carries a few small columns instead of bodies.
+    The usability test is applied after that de-duplication, so it cannot
+    be pushed into the scan, where the body would be parsed per reference.
     """
     good = snapshots.filter(F.col("status") == 200)
     v = F.try_variant_get(F.try_parse_json(F.col("body")), "$.current_weather", "variant")
     cw = good.select("snapshot_id", "latitude", "longitude", v.alias("__cw"))
-    cw = cw.filter(F.col("__cw").isNotNull() & F.schema_of_variant(F.col("__cw")).startswith("OBJECT"))
+    usable = F.coalesce(F.col("__cw").isNotNull() & F.schema_of_variant(F.col("__cw")).startswith("OBJECT"),
+                        F.lit(False))
     def field(name, kind):
         return F.try_variant_get(F.col("__cw"), f"$.{name}", kind)
 
@@ -146,7 +154,8 @@ def current_weather(snapshots: DataFrame, created_at: str) -> DataFrame:
         field("weathercode", "int").alias("weather_code"),
         field("time", "string").try_cast("timestamp_ntz").alias("weather_time"),
         F.lit(created_at).cast("timestamp_ntz").alias("created_at"),
-    ).dropDuplicates(["id"])
+        usable.alias("__usable"),
+    ).dropDuplicates(["id"]).filter(F.col("__usable")).drop("__usable")
 
 
 def latest_current_weather(decoded: DataFrame) -> DataFrame:
