@@ -60,3 +60,25 @@ def test_spread_only_for_coarse_scans(spark, tmp_path):
         assert spread(wide, keys) is wide
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _parse_sites(plan: str) -> list[str]:
+    return [line for line in plan.splitlines() if "parseJson(" in line]
+
+
+def test_each_body_is_parsed_once_per_pass(spark):
+    """No filter on the outcome is pushed below the parse, where it would parse once per reference.
+
+    Every operator that parses does so once, and no filter parses at all.
+    """
+    from fieldcast.operators import responses
+    from fieldcast.sources import tables
+
+    landed = tables.api_responses(spark, data_dir("sf0.001"))
+    readings, _ = responses.loadable_readings(landed, "2027-01-01 01:00:00")
+    snapshots = responses.current_weather(tables.weather_snapshots(spark, data_dir("sf0.001")), "2027-01-01 01:00:00")
+    for df in (responses.explode_readings(responses.screen(landed)), readings, snapshots):
+        sites = _parse_sites(_plan(df))
+        assert sites
+        for line in sites:
+            assert line.count("parseJson(") == 1 and "Filter" not in line
