@@ -91,7 +91,7 @@ def explode_readings(screened: DataFrame) -> DataFrame:
     """
     # Only ok responses contribute hours.  Choosing inside the generator
     # instead of filtering first keeps the outcome test from being pushed
-    # down into the scan, where it would parse each body once per reference.
+    # down into the scan, where it would parse each body once per use.
     hours = F.when(F.col("outcome") == "ok", rx.readings_array())
     return screened.select("run_id", "response_id", "run_kind", "city", "latitude", "longitude", F.inline(hours))
 
@@ -135,7 +135,7 @@ def current_weather(snapshots: DataFrame, created_at: str) -> DataFrame:
     A snapshot landed twice is an exact copy, so copies are dropped after
     decoding, when the shuffle carries a few small columns instead of bodies.
     The usability test is applied after that de-duplication, so it cannot
-    be pushed into the scan, where the body would be parsed per reference.
+    be pushed into the scan, where the body would be parsed once per use.
     """
     good = snapshots.filter(F.col("status") == 200)
     v = F.try_variant_get(F.try_parse_json(F.col("body")), "$.current_weather", "variant")

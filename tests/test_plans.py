@@ -67,7 +67,7 @@ def _parse_sites(plan: str) -> list[str]:
 
 
 def test_each_body_is_parsed_once_per_pass(spark):
-    """No filter on the outcome is pushed below the parse, where it would parse once per reference.
+    """No filter on the outcome is pushed below the parse, where it would parse once per use.
 
     Every operator that parses does so once, and no filter parses at all.
     """
