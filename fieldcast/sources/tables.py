@@ -29,15 +29,15 @@ def spread(df: DataFrame, keys: list[str]) -> DataFrame:
     """Hash-spread ``df`` over the cluster when its scan yields fewer tasks than cores.
 
     A table stored as one large row group is read by a single task, which
-    would then do all the filtering and map-side aggregation alone.  Large
-    tables split into many scan tasks are returned unchanged.  Filters and
+    would then do all the filtering and map-side aggregation alone; it is
+    spread into one partition per core.  Large tables split into many scan
+    tasks are returned unchanged.  Filters and
     column pruning still reach the scan below the exchange.
     """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(cores, *keys)
 
 
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:

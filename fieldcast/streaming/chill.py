@@ -43,7 +43,9 @@ def _apply_batch(batch: DataFrame, batch_id: int, staged_path: str, chill_path:
         new = rows.join(earlier, cond, "left_anti")
     else:
         new = rows
-    new = new.withColumn(BATCH, F.lit(batch_id).cast("long")).checkpoint(eager=True)
+    # Clustered by month so each task writes one month folder, then checkpointed
+    # so the write below does not re-read the staged table it adds to.
+    new = new.withColumn(BATCH, F.lit(batch_id).cast("long")).repartition(MONTH_COLUMN).checkpoint(eager=True)
     if new.isEmpty():
         rows.unpersist()
         return
