@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.llm import decontaminate, near_duplicates
+from fieldcast.llm import bpe, decontaminate, language, near_duplicates, quality
 from fieldcast.sources.tables import table_path
 
 
@@ -13,6 +15,11 @@ def _table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> Da
     return spark.read.parquet(table_path(tables_dir, name)).select(*columns)
 
 
+def _fold(key: str, folds: int) -> F.Column:
+    """Number of the fold that a row falls in, by a checksum of its key."""
+    return F.crc32(F.col(key).cast("string")) % folds
+
+
 def benchmark_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which benchmark items each document repeats, and how many of its words they cover."""
     docs = _table(spark, tables_dir, "documents", "doc_id", "text")
@@ -27,3 +34,36 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of each document."""
     found = near_duplicates.group_near_duplicates(_table(spark, tables_dir, "documents", "doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of each document; a quarter of them is held out of training."""
+    held = _fold("doc_id", 4) == 2
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text", "lang")
+    model = language.fit_languages(docs.where(~held))
+    return language.add_language(docs.select("doc_id", "text"), model).select(
+        "doc_id", held.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of each document; a third of them is held out of training."""
+    held = _fold("doc_id", 3) == 1
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    good = _table(spark, tables_dir, "labels", "doc_id", "quality").where("quality = 1")
+    model = quality.fit_quality(docs.where(~held), good.where(~held))
+    return quality.add_quality(docs, model).select(
+        "doc_id", held.alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.5).cast("int").alias("predicted"))
+
+
+def token_ids(spark: SparkSession, tables_dir: str, ranks: str | None = None) -> DataFrame:
+    """Byte-level BPE encoding of each document and the bytes its ids decode to, as digests.
+
+    ``ranks`` is the rank file, by default the multilingual one in the folder ``TOKENIZER_DIR``.
+    """
+    vocabulary = bpe.read_vocabulary(ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    coded = bpe.encode(_table(spark, tables_dir, "documents", "doc_id", "text"), vocabulary).select("doc_id", "token_ids")
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    coded = coded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "ids_sha256": F.sha2(ids, 256)})
+    return bpe.decode(coded, vocabulary).select("doc_id", "n_tokens", "ids_sha256",
+                                                F.sha2("decoded", 256).alias("decoded_sha256"))
