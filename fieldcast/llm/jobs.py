@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.llm import bpe, decontaminate, language, near_duplicates, quality
+from fieldcast.llm import bpe, decontaminate, language, near_duplicates, privacy, quality
 from fieldcast.sources.tables import table_path
 
 
@@ -67,3 +67,12 @@ def token_ids(spark: SparkSession, tables_dir: str, ranks: str | None = None) ->
     coded = coded.withColumns({"n_tokens": F.size("token_ids").cast("bigint"), "ids_sha256": F.sha2(ids, 256)})
     return bpe.decode(coded, vocabulary).select("doc_id", "n_tokens", "ids_sha256",
                                                 F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Protected entities of each document, and with them the terms that reveal one."""
+    found = privacy.add_spans(_table(spark, tables_dir, "documents", "doc_id", "text"))
+    kinds = privacy.KINDS[:4]
+    of = lambda *some: F.filter("spans", lambda s: F.split(s, ":")[0].isin(*some))
+    return found.select("doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in kinds),
+                        F.sha2(F.array_join(of(*kinds), ","), 256).alias("base_sha256"), F.array_join("spans", ",").alias("spans"))
