@@ -38,7 +38,7 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 
 
 def map_texts(df: DataFrame, column: str, make: Callable[[], Callable[[pa.RecordBatch], dict]],
-              ddl: str) -> DataFrame:
+              ddl: str, limit: int = SLICE_BYTES) -> DataFrame:
     """Map runs of rows to new rows of schema ``ddl``.
 
     ``make`` is called once per task and returns the function that turns a
@@ -50,7 +50,7 @@ def map_texts(df: DataFrame, column: str, make: Callable[[], Callable[[pa.Record
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in parts:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 out = work(part)
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.llm import bpe, decontaminate, language, near_duplicates, privacy, quality
+from fieldcast.llm import bpe, decontaminate, language, near_duplicates, ngram_model, privacy, quality, topk
 from fieldcast.sources.tables import table_path
 
 
@@ -76,3 +76,16 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     of = lambda *some: F.filter("spans", lambda s: F.split(s, ":")[0].isin(*some))
     return found.select("doc_id", *(F.size(of(k)).cast("bigint").alias(f"n_{k}") for k in kinds),
                         F.sha2(F.array_join(of(*kinds), ","), 256).alias("base_sha256"), F.array_join("spans", ",").alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products over all vectors for every fiftieth vector."""
+    vectors = _table(spark, tables_dir, "embeddings", "vec_id", "embedding")
+    return topk.top_k(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model of four fifths of them."""
+    held = _fold("doc_id", 5) == 1
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text").withColumn("train", ~held)
+    return ngram_model.score_texts(docs, "train").withColumn("held_out", held)
