@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.llm import bpe, decontaminate, language, near_duplicates, ngram_model, privacy, quality, topk
+from fieldcast.llm import bpe, decontaminate, language, near_duplicates, ngram_model, page_text, privacy, quality, topk, warc
+from fieldcast.llm.storage import stored
 from fieldcast.sources.tables import table_path
 
 
@@ -89,3 +90,23 @@ def text_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     held = _fold("doc_id", 5) == 1
     docs = _table(spark, tables_dir, "documents", "doc_id", "text").withColumn("train", ~held)
     return ngram_model.score_texts(docs, "train").withColumn("held_out", held)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = page_text.add_main_text(_table(spark, tables_dir, "pages", "page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every web page to WARC archives, read them back and list the records."""
+    path = warc.write_archives(_table(spark, tables_dir, "pages", "page_id", "url", "html"))
+    number = lambda name: F.regexp_extract(name, "^urn:page:(-?[0-9]+)$", 1)
+    found = stored(warc.read_archives(spark, path).select(
+        number("id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.expr("try_cast(nullif(regexp_extract(refers_to, '^urn:page:(-?[0-9]+)$', 1), '') as bigint)").alias("refers_to")), "warc")
+    told = found.where("record_type = 'response'").select(
+        F.col("page_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"), F.col("payload_digest").alias("full_digest"))
+    revisits = found.where("record_type = 'revisit'").join(told, "refers_to").select(
+        "page_id", F.col("full_bytes").alias("payload_bytes"), F.col("full_digest").alias("payload_digest"), "record_type", "refers_to")
+    return found.where("record_type = 'response'").union(revisits)

@@ -36,6 +36,15 @@ END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 
 
+def _planes(x: np.ndarray) -> bytes:
+    """All lowest bytes, then all second bytes, and so on: small numbers compress well this way."""
+    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+
+
+def _numbers(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+
+
 class Mixture(NamedTuple):
     weights: np.ndarray  # [bucket, (after the context, overall, uniform)]
     total: int  # training tokens
@@ -123,20 +132,20 @@ def _asked(packs: DataFrame, ranges: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict(
                         {"part": pa.array([order * ranges + i for i in range(ranges)], pa.int32()),
                          "pack": pa.array([row["pack"]] * ranges),
-                         "grams": pa.array([grams[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]),
-                         "counts": pa.array([count[a:b].tobytes() for a, b in zip(cuts, cuts[1:])])})
+                         "grams": pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]),
+                         "counts": pa.array([_planes(count[a:b]) for a, b in zip(cuts, cuts[1:])])})
 
     return packs.mapInArrow(ask, "part int, pack bigint, grams binary, counts binary")
 
 
 def _answer(rows: pa.Table) -> pa.Table:
     """Total training counts for every pack that asked; sums over the range stand in the first row."""
-    asked = [np.frombuffer(b, np.uint64) for b in rows["grams"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(b, np.uint32) for b in rows["counts"].to_pylist()])
+    asked = [np.cumsum(_numbers(b, np.uint64), dtype=np.uint64) for b in rows["grams"].to_pylist()]
+    counts = np.concatenate([_numbers(b, np.uint32) for b in rows["counts"].to_pylist()])
     _, place = np.unique(np.concatenate(asked), return_inverse=True)
     total = np.bincount(place, weights=counts)
     cuts = np.cumsum([0, *map(len, asked)])
-    answers = [total[place[a:b]].astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])]
+    answers = [_planes(total[place[a:b]].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])]
     rest = [0] * (len(asked) - 1)
     return pa.table({"pack": rows["pack"], "part": rows["part"], "counts": answers,
                      "distinct": [int((total > 0).sum()), *rest], "tokens": [int(total.sum()), *rest]})
@@ -148,11 +157,11 @@ def _counted(packs: DataFrame, answers: DataFrame) -> DataFrame:
     def join(own: pa.Table, got: pa.Table) -> pa.Table:
         pack, ids, train = _unpack(own.to_pylist()[0])
         got = got.sort_by("part")
-        counts = np.frombuffer(b"".join(got["counts"].to_pylist()), np.uint32)
+        counts = np.concatenate([_numbers(b, np.uint32) for b in got["counts"].to_pylist()])
         word = counts[: len(pack.grams[0])][pack.place[0]]
         pair = counts[len(pack.grams[0]) :][pack.place[1]]
         ends = (pack.first + pack.size).tolist()
-        split = lambda x: [x[a:b].tobytes() for a, b in zip(pack.first.tolist(), ends)]
+        split = lambda x: [_planes(x[a:b]) for a, b in zip(pack.first.tolist(), ends)]
         return pa.table({"id": ids, "train": train, "of_word": split(word), "of_pair": split(pair)})
 
     return packs.groupBy("pack").cogroup(answers.select("pack", "part", "counts").groupBy("pack")).applyInArrow(
@@ -163,7 +172,8 @@ def _token_counts(part: pa.RecordBatch, ends: int) -> tuple[np.ndarray, np.ndarr
     """Tokens per text, and each token's counts: of the word, of the pair and of its context."""
     own = part.column("of_word").to_pylist()
     size = np.array([len(b) // 4 for b in own])
-    word, pair = (np.frombuffer(b"".join(x), np.uint32) for x in (own, part.column("of_pair").to_pylist()))
+    word, pair = (np.concatenate([np.zeros(0, np.uint32), *(_numbers(b, np.uint32) for b in x)])
+                  for x in (own, part.column("of_pair").to_pylist()))
     context = np.roll(word, 1)
     context[np.cumsum(size) - size] = ends  # a start stands before each text, as often as an end after it
     return size, word, pair, context

@@ -10,5 +10,5 @@ from fieldcast.session import scratch_path
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to a new folder below the shared folder and return the written table."""
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
