@@ -29,8 +29,15 @@ TIME_FORMAT = "yyyy-MM-dd'T'HH:mm"
 
 
 def parsed(body: Column) -> Column:
-    """The body as a variant, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a variant, or null when it is not valid JSON.
+
+    The parser stops after one complete value, so the body is wrapped in an
+    object with a member behind it: text after the value then breaks the object.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"complete":true}')))
+    # The lambda keeps the body parsed once for both members.
+    return F.transform(F.array(whole), lambda v: F.when(
+        F.try_variant_get(v, "$.complete", "boolean"), F.try_variant_get(v, "$.body", "variant")))[0]
 
 
 def _member(v: Column, path: str) -> Column:

@@ -1,8 +1,8 @@
 """Iterative backfill: fetch, land and load months in rounds until all succeed.
 
-Each round is one load run.  Its responses are landed, screened and loaded
-as a unit; months whose response was not usable, or whose round was blocked
-by a malformed response, are requested again next round.  The pending set
+Each round is one load run, and each month a unit of its own: good months are
+loaded at once, and only those whose response was not usable are requested again
+next round.  The pending set
 between rounds is checkpointed to the shared folder, so lineage does not
 grow with the number of rounds.
 """
@@ -43,10 +43,9 @@ def backfill_in_rounds(requests: DataFrame, transport: Transport, landing_path:
         run_id = first_run_id + round_no - 1
         tagged = fetch.with_response_ids(pending, "backfill", run_id)
         landed = fetch.land(transport(tagged, round_no), f"{landing_path}/round={round_no}")
-        report = loads.load_responses(landed, "backfill", load_at, history_path)
-        blocked = report.blocked_runs.count() > 0
+        loads.load_responses(landed, "backfill", load_at, history_path, on_malformed="skip")
         outcome = ops.screen_responses_with_key(landed).select(*MONTH_KEY, "outcome")
-        done = outcome.withColumn("loaded", (F.col("outcome") == "ok") & F.lit(not blocked))
+        done = outcome.withColumn("loaded", F.col("outcome") == "ok")
         done = done.withColumn("rounds", F.lit(round_no)).checkpoint(eager=True)
         results = done if results is None else results.unionByName(done)
         retry = done.filter(~F.col("loaded")).select(*MONTH_KEY)

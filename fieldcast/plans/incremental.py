@@ -119,7 +119,7 @@ def merge_loads(rows: DataFrame, table_path: str, usable=staging.complete_readin
     else:
         candidates = incoming
     merged = staging.one_per_hour(candidates).withColumn(MONTH_COLUMN, _month(F.col("weather_time")))
-    _overwrite_partitions(merged.repartition(MONTH_COLUMN).checkpoint(eager=True), table_path, MONTH_COLUMN)
+    _overwrite_partitions(merged.hint("rebalance", MONTH_COLUMN).checkpoint(eager=True), table_path, MONTH_COLUMN)
 
 
 def _read_monthly(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -172,7 +172,7 @@ def refresh_daily_chill(raw_history: DataFrame, table_path: str) -> int:
                 .join(F.broadcast(months), MONTH_COLUMN, "left_semi")
                 .join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_anti"))
         fresh = fresh.unionByName(kept)
-    _overwrite_partitions(fresh.repartition(MONTH_COLUMN).checkpoint(eager=True), table_path, MONTH_COLUMN)
+    _overwrite_partitions(fresh.hint("rebalance", MONTH_COLUMN).checkpoint(eager=True), table_path, MONTH_COLUMN)
     spark.createDataFrame([(newest,)], "done string").write.mode("overwrite").parquet(state)
     n = bounds[2]
     touched.unpersist()

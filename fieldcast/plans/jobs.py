@@ -463,9 +463,15 @@ def incremental_daily_chill(spark: SparkSession, tables_dir: str, target: str |
 # --------------------------------------------------------------- streaming
 
 
-def _landed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The files of raw table ``name`` in ``tables_dir`` as a stream, one file per trigger."""
-    return file_stream(spark, tables_dir, schemas.RAW_TABLES[name], f"{name}.parquet", max_files_per_trigger=1)
+def _landed(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files of raw table ``name`` in ``tables_dir`` as a stream.
+
+    The table may be one file or a folder of files; the bracket makes the
+    path a pattern, which a stream may read in either case.
+    """
+    tables.allow_repeated_keys(spark)
+    path = tables.table_path(tables_dir, f"{name[:-1]}[{name[-1]}]")
+    return file_stream(spark, path, schemas.RAW_TABLES[name], max_files_per_trigger=max_files_per_trigger)
 
 
 def stream_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

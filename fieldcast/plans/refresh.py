@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fieldcast.operators import staging, warehouse
-from fieldcast.sources.tables import create_namespace, replace_table
+from fieldcast.sources.tables import replace_table
 
 STAGING = "staging"
 WAREHOUSE = "dwh"
@@ -22,22 +22,40 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _stage(raw_history: DataFrame, raw_forecast: DataFrame, as_of, namespace: str) -> tuple[dict, list]:
+    """Replace the staging tables; return the versions written and their row counts."""
+    built, counts = {}, []
+    for name, build in (
+        ("stg_hourly_weather", lambda: staging.stg_hourly_weather(raw_history)),
+        ("stg_forecast", lambda: staging.stg_forecast(raw_forecast, as_of)),
+        ("stg_locations", lambda: staging.stg_locations(built["stg_hourly_weather"], built["stg_forecast"])),
+    ):
+        built[name], n = replace_table(build(), f"{namespace}.{name}")
+        counts.append((name, n))
+    return built, counts
+
+
+def _model(staged: dict, namespace: str) -> list:
+    """Replace both dimensions, then both facts; return the row counts."""
+    history, forecast, built, counts = staged["stg_hourly_weather"], staged["stg_forecast"], {}, []
+    for name, build in (
+        ("dim_location", lambda: warehouse.dim_location(staged["stg_locations"])),
+        ("dim_date", lambda: warehouse.dim_date(history, forecast)),
+        ("fact_spray_recommendation",
+         lambda: warehouse.fact_spray_recommendation(forecast, built["dim_location"], built["dim_date"])),
+        ("fact_chill_units", lambda: warehouse.fact_chill_units(history, built["dim_location"], built["dim_date"])),
+    ):
+        built[name], n = replace_table(build(), f"{namespace}.{name}")
+        counts.append((name, n))
+    return counts
+
+
 def refresh_staging(raw_history: DataFrame, raw_forecast: DataFrame, as_of, namespace: str = STAGING) -> DataFrame:
     """Replace the three staging tables; return each table's written row count.
 
     The location table is built from the two staging tables just written.
     """
-    spark = raw_history.sparkSession
-    create_namespace(spark, namespace)
-    counts = [
-        ("stg_hourly_weather", replace_table(staging.stg_hourly_weather(raw_history), f"{namespace}.stg_hourly_weather")),
-        ("stg_forecast", replace_table(staging.stg_forecast(raw_forecast, as_of), f"{namespace}.stg_forecast")),
-    ]
-    locations = staging.stg_locations(spark.table(f"{namespace}.stg_hourly_weather"),
-                                      spark.table(f"{namespace}.stg_forecast"))
-    counts.append(("stg_locations", replace_table(locations, f"{namespace}.stg_locations")))
-    locations.unpersist()
-    return _report(spark, counts)
+    return _report(raw_history.sparkSession, _stage(raw_history, raw_forecast, as_of, namespace)[1])
 
 
 def refresh_warehouse(spark: SparkSession, staging_ns: str = STAGING, namespace: str = WAREHOUSE) -> DataFrame:
@@ -46,27 +64,12 @@ def refresh_warehouse(spark: SparkSession, staging_ns: str = STAGING, namespace:
     The facts are built from the dimension tables as written, so every fact
     id resolves in the new dimensions.
     """
-    create_namespace(spark, namespace)
-    history = spark.table(f"{staging_ns}.stg_hourly_weather")
-    forecast = spark.table(f"{staging_ns}.stg_forecast")
-    counts = [
-        ("dim_location", replace_table(warehouse.dim_location(spark.table(f"{staging_ns}.stg_locations")),
-                                       f"{namespace}.dim_location")),
-        ("dim_date", replace_table(warehouse.dim_date(history, forecast), f"{namespace}.dim_date")),
-    ]
-    locations = spark.table(f"{namespace}.dim_location")
-    dates = spark.table(f"{namespace}.dim_date")
-    counts.append(("fact_spray_recommendation", replace_table(
-        warehouse.fact_spray_recommendation(forecast, locations, dates), f"{namespace}.fact_spray_recommendation")))
-    counts.append(("fact_chill_units", replace_table(
-        warehouse.fact_chill_units(history, locations, dates), f"{namespace}.fact_chill_units")))
-    return _report(spark, counts)
+    staged = {name: spark.table(f"{staging_ns}.{name}") for name in ("stg_hourly_weather", "stg_forecast", "stg_locations")}
+    return _report(spark, _model(staged, namespace))
 
 
 def nightly_refresh(raw_history: DataFrame, raw_forecast: DataFrame, as_of,
                     staging_ns: str = STAGING, namespace: str = WAREHOUSE) -> DataFrame:
-    """Rebuild staging and then the warehouse in one ordered run."""
-    spark = raw_history.sparkSession
-    stg = refresh_staging(raw_history, raw_forecast, as_of, staging_ns)
-    dwh = refresh_warehouse(spark, staging_ns, namespace)
-    return _report(spark, [(r.table_name, r.row_count) for r in stg.collect() + dwh.collect()])
+    """Rebuild staging and then the warehouse from it in one ordered run."""
+    staged, counts = _stage(raw_history, raw_forecast, as_of, staging_ns)
+    return _report(raw_history.sparkSession, counts + _model(staged, namespace))

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.session import scratch_path
 from fieldcast.sources import schemas
 
 
@@ -15,40 +16,13 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-# Columns a raw table is spread on when its scan is too coarse for the cluster:
-# the location-hour for readings (the key of every later distinct and window).
-SPREAD_KEYS = {
-    "hourly_weather": [*schemas.LOCATION_KEY, "weather_time"],
-    "forecast_5days": [*schemas.LOCATION_KEY, "weather_time"],
-    "api_responses": ["response_id"],
-    "weather_snapshots": ["snapshot_id"],
-}
-
-
-def spread(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-spread ``df`` over the cluster when its scan yields fewer tasks than cores.
-
-    A table stored as one large row group is read by a single task, which
-    would then do all the filtering and map-side aggregation alone; it is
-    spread into one partition per core.  Large tables split into many scan
-    tasks are returned unchanged.  Filters and
-    column pruning still reach the scan below the exchange.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *keys)
-
-
 def read_raw(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read a raw table with its declared schema.
 
     Only the columns a query selects are read, and filters reach the Parquet
     scan, because the read is a plain declarative scan.
     """
-    df = spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(tables_dir, name))
-    keys = SPREAD_KEYS.get(name)
-    return spread(df, keys) if keys else df
+    return spark.read.schema(schemas.RAW_TABLES[name]).parquet(table_path(tables_dir, name))
 
 
 def hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,7 +33,13 @@ def forecast_5days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "forecast_5days")
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let response bodies name a key twice, as the JSON grammar does; the last value counts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
     return read_raw(spark, tables_dir, "api_responses")
 
 
@@ -77,39 +57,36 @@ def create_namespace(spark: SparkSession, namespace: str) -> None:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Replace catalog table ``name`` with ``df`` and return the stored table."""
-    replace_table(df, name, count=False)
-    return df.sparkSession.table(name)
-
+    """Replace catalog table ``name`` with ``df`` and return the version written here."""
+    return replace_table(df, name, count=False)[0]
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Folder of table ``layer.table``: below its namespace's location."""
-    namespace, table = name.split(".", 1)
-    info = {r[0]: r[1] for r in spark.sql(f"DESCRIBE DATABASE {namespace}").collect()}
-    return info["Location"].rstrip("/") + "/" + table
 
+def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
+                  count: bool = True) -> tuple[DataFrame, int | None]:
+    """Replace catalog table ``name`` (``layer.table``) with ``df``; return the version written and its row count.
 
-def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None, count: bool = True) -> int | None:
-    """Replace catalog table ``name`` (``layer.table``) with ``df``; return its row count.
-
-    The namespace is created when missing.  The rows are written over the
-    table's folder and the table is registered on that folder, so a
-    catalog that does not outlive the session (or a folder left by an
-    earlier run) never blocks the replacement.  The count is observed on the
-    rows as the write job stores them, so no second scan is needed.
+    Every version goes to a new folder below the shared folder, and the
+    table is pointed at it last.  Earlier versions stay, so runs that overlap
+    never take files from each other, and a run that reads what this function
+    returns keeps to its own version.  The count is observed on the rows as
+    the write job stores them, so no second scan is needed.
     """
     spark = df.sparkSession
     create_namespace(spark, name.split(".", 1)[0])
-    path = table_location(spark, name)
+    path = scratch_path(spark, name)
     observed = Observation(f"rows written to {name}")
+    schema = df.schema
     if count:
         df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = df.write.format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    if spark.catalog.tableExists(name):
-        spark.sql(f"REFRESH TABLE {name}")
-    else:
-        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    return observed.get["rows"] if count else None
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    parted = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{parted} LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")
+    spark.catalog.refreshTable(name)
+    return spark.read.schema(schema).parquet(path), observed.get["rows"] if count else None

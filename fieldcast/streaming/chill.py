@@ -43,9 +43,9 @@ def _apply_batch(batch: DataFrame, batch_id: int, staged_path: str, chill_path:
         new = rows.join(earlier, cond, "left_anti")
     else:
         new = rows
-    # Clustered by month so each task writes one month folder, then checkpointed
+    # Clustered by month so that tasks write few files (a large month is split), then checkpointed
     # so the write below does not re-read the staged table it adds to.
-    new = new.withColumn(BATCH, F.lit(batch_id).cast("long")).repartition(MONTH_COLUMN).checkpoint(eager=True)
+    new = new.withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance", MONTH_COLUMN).checkpoint(eager=True)
     if new.isEmpty():
         rows.unpersist()
         return
@@ -62,7 +62,7 @@ def _apply_batch(batch: DataFrame, batch_id: int, staged_path: str, chill_path:
         kept = (_chill(spark, chill_path).join(F.broadcast(touched_months), MONTH_COLUMN, "left_semi")
                 .join(touched, [*LOCATION_KEY, "date"], "left_anti"))
         fresh = fresh.unionByName(kept)
-    (fresh.repartition(MONTH_COLUMN).checkpoint(eager=True)
+    (fresh.hint("rebalance", MONTH_COLUMN).checkpoint(eager=True)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(MONTH_COLUMN).parquet(chill_path))
     rows.unpersist()

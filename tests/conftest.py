@@ -9,6 +9,7 @@ import tempfile
 import pytest
 
 from fieldcast.session import build_session
+from fieldcast.sources.tables import allow_repeated_keys
 
 RAW_TABLES = ["weather_sites", "api_responses", "hourly_weather", "forecast_5days", "weather_snapshots"]
 
@@ -25,6 +26,7 @@ def spark():
                                    "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="fieldcast-wh-"),
                                    "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
+    allow_repeated_keys(session)
     yield session
     session.stop()
 

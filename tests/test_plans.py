@@ -44,24 +44,6 @@ def test_no_python_in_staging_and_warehouse(spark):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_spread_only_for_coarse_scans(spark, tmp_path):
-    """A one-task scan is spread over the cores; an input already split wide is left alone."""
-    from fieldcast.sources.tables import SPREAD_KEYS, spread
-
-    keys = SPREAD_KEYS["hourly_weather"]
-    coarse = spark.read.parquet(data_dir("sf0.001") + "/hourly_weather.parquet").coalesce(1)
-    assert "Exchange hashpartitioning" in _plan(spread(coarse, keys))
-    wide_path = str(tmp_path / "wide")
-    coarse.repartition(spark.sparkContext.defaultParallelism * 2).write.parquet(wide_path)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1")
-    try:
-        wide = spark.read.parquet(wide_path)
-        assert wide.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-        assert spread(wide, keys) is wide
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
 def _parse_sites(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "parseJson(" in line]
 

@@ -10,7 +10,9 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from fieldcast.functions import responses as rx
 from fieldcast.operators import responses as ops
 from fieldcast.plans import loads
 
@@ -97,3 +99,11 @@ def test_run_status(landed):
     status = {r.run_id: r for r in ops.run_status(ops.screen_responses(landed)).collect()}
     assert status[1].loaded and not status[2].loaded
     assert status[1].readings == 3 + 0 + 3 + 3 + 3 and status[2].malformed == 5
+
+
+def test_one_complete_value_is_valid_json(spark):
+    bodies = {body() + " x": "invalid_json", body() + body(): "invalid_json", "null": "no_hourly", " " + body() + "\n": "ok",
+              '{"hourly": 1, ' + body()[1:]: "ok"}
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = rows.select("body", rx.outcome(F.lit(200), F.col("body"), rx.parsed(F.col("body")))).collect()
+    assert {r[0]: r[1] for r in got} == bodies
