@@ -26,8 +26,8 @@ from fieldcast.llm.batches import add_columns
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Distinct pieces remembered by a task, and bytes of new pieces contracted by one query.
-REMEMBERED = 500_000
-QUERY_BYTES = 300_000
+REMEMBERED = 350_000
+QUERY_BYTES = 150_000
 LONG_PIECE = 64
 
 # Each step contracts the leftmost pair of lowest rank of every piece that has a pair left.
