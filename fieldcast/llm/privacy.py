@@ -7,7 +7,7 @@ estimated from the corpus: the share of a term's occurrences that stand close to
 one entity, and the information in bits that the term gives about that entity.
 Terms beyond both thresholds are generalised, and nearly certain ones removed,
 wherever they occur.  Copies of one passage don't add up: a term must stand near
-the entity in several different surroundings.
+the entity in several different surroundings, none of them making up most cases.
 
 Counts cover all documents.  Only counts of candidate terms are gathered, through a
 bit set of fixed size that every task gets; exact joins then drop its false hits.
@@ -31,7 +31,7 @@ from fieldcast.operators.joins import broadcast_if_small
 
 KINDS = ("email", "ip", "card", "phone", "term", "clue")
 NEAR_WORDS = 4  # a term this close to an entity occurs with it
-SURROUNDINGS = 3  # different ones needed
+SURROUNDINGS = 5  # equally common ones needed at least
 SHARE, BITS = 0.5, 4.0  # disclosure thresholds
 REMOVE_SHARE = 0.9  # from here on a term is a clue: removed, not generalised
 
@@ -127,8 +127,9 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
 
     seen = map_texts(docs.select(text), text, near, "entity bigint, term bigint, around bigint")
     seen = stored(seen.groupBy("entity", "term", "around").agg(F.count("*").alias("n")), "terms")
-    near_entity = seen.groupBy("entity", "term").agg(F.count("*").alias("surroundings"), F.sum("n").alias("n"))
-    candidates = stored(near_entity.where(F.col("surroundings") >= SURROUNDINGS), "terms")
+    near_entity = seen.groupBy("entity", "term").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
+    # Near copies differ in a few surroundings, but one of them stays by far the most common.
+    candidates = stored(near_entity.where(F.col("n") >= SURROUNDINGS * F.col("most")).drop("most"), "terms")
     bits = _bit_set(candidates)
     if not bits.any():
         return candidates.select("term", F.lit(0.0).alias("share"))

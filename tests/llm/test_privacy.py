@@ -48,10 +48,13 @@ def test_a_name_that_stands_beside_its_address_is_found(spark):
     rows += [(100 + i, say(60)) for i in range(40)]
     rows += [(200, "é Quill was here"), (201, None), (202, ""), (203, "copied Unique one@two.example"), (204, "x " * 50_000)]
     rows += [(300 + i, "copied Unique one@two.example") for i in range(9)]
+    # Near copies: a word beside the address differs now and then.
+    rows += [(400 + i, f"Rarity {'stood' if i % 5 else f'odd{i}'} r@three.example near") for i in range(40)]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "doc_id int, text string, spans string")
     spans = {r.doc_id: r.spans for r in privacy.add_spans(docs).collect()}
     assert len(spans) == len(rows) and spans[200] == ["clue:2:7"] and spans[201] == spans[202] == []
     assert spans[203] == ["email:14:29"] and not any(spans[100 + i] for i in range(40))
+    assert spans[401] == ["email:13:28"]
     for i in range(10):
         text = rows[i][1]
         assert f"clue:{text.index('Quill')}:{text.index('Quill') + 5}" in spans[i]
