@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.functions import responses as rx
-from fieldcast.operators.joins import broadcast_if_small
 from fieldcast.sources.schemas import READING_COLUMNS
 
 REQUEST_KEY = ["run_kind", "endpoint", "city", "latitude", "longitude", "start_date", "end_date", "forecast_days"]
@@ -96,33 +94,37 @@ def explode_readings(screened: DataFrame) -> DataFrame:
     return screened.select("run_id", "response_id", "run_kind", "city", "latitude", "longitude", F.inline(hours))
 
 
-def loadable_readings(responses: DataFrame, load_at: str, on_malformed: str = "block") -> tuple[DataFrame, DataFrame]:
+def outcomes_by_run(responses: DataFrame) -> DataFrame:
+    """Requests per run, city and outcome: all that a load needs to know before it decodes."""
+    return screen_responses(responses).groupBy("run_id", "city", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def loadable_readings(responses: DataFrame, load_at: str | Column, on_malformed: str = "block",
+                      outcomes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Readings of the runs without a malformed response, and the blocked run ids.
 
+    ``load_at`` is the load time, or a column that derives it from ``run_id``.
     With ``on_malformed="block"`` (the default) a run holding any malformed
     response yields nothing, so a later rerun loads it whole; with
     ``"skip"`` only the malformed responses themselves are left out.  The
-    blocked runs come from a narrow first pass that keeps only run ids (the
-    one small result that is cached).  They are removed with a size-checked
-    broadcast anti-join, or a shuffled one when there are too many, before
-    the second pass decodes and explodes the remaining bodies.  No decoded
-    arrays are ever cached, however large the landed bodies are.
+    blocked runs come from ``outcomes`` (see ``outcomes_by_run``): pass the
+    stored counts to spare another look at the bodies.  Their rows are left
+    out with an anti-join before the remaining bodies are decoded.  No
+    decoded arrays are ever cached, however large the landed bodies are.
     """
     if on_malformed not in ("block", "skip"):
         raise ValueError("on_malformed must be 'block' or 'skip'")
-    # A per-run flag, aggregated map-side, then filtered above the aggregate.
-    verdicts = (
-        screen_responses(responses).groupBy("run_id")
+    # A per-run flag, filtered above the aggregate so that the test stays out of the scan.
+    blocked = (
+        (outcomes_by_run(responses) if outcomes is None else outcomes).groupBy("run_id")
         .agg(F.max((F.col("outcome") == "malformed").cast("int")).alias("__malformed"))
         .filter(F.col("__malformed") == 1).select("run_id")
     )
     if on_malformed == "block":
-        blocked = verdicts.persist(StorageLevel.MEMORY_AND_DISK)
-        eligible = responses.join(broadcast_if_small(blocked), "run_id", "left_anti")
+        responses = responses.join(blocked, "run_id", "left_anti")
     else:
-        blocked = verdicts.limit(0)
-        eligible = responses
-    readings = explode_readings(screen(eligible))
+        blocked = blocked.limit(0)
+    readings = explode_readings(screen(responses))
     stamped = readings.withColumn("inserted_at", F.lit(load_at).cast("timestamp_ntz"))
     return stamped.select("run_id", *READING_COLUMNS), blocked
 

@@ -89,6 +89,25 @@ def spray_class_changes(raw_forecast: DataFrame) -> DataFrame:
     return per_hour.filter((F.col("revisions") >= 2) & (F.col("first_class") != F.col("latest_class")))
 
 
+def spray_advice_verification(raw_forecast: DataFrame, observed: DataFrame) -> DataFrame:
+    """How often each forecast advice met each advice of the observed weather, by lead day.
+
+    Of the forecasts a location-hour got on one day the latest counts, so a
+    repeated load changes nothing.  ``observed`` holds one row per location-hour;
+    hours without one are left out, and so are forecasts of past days.
+    """
+    lead_day = F.datediff(F.to_date("weather_time"), F.to_date("inserted_at"))
+    rows = raw_forecast.filter(
+        F.col("temperature").isNotNull() & F.col("weather_time").isNotNull() & F.col("inserted_at").isNotNull()
+    ).withColumn("lead_day", lead_day).filter(F.col("lead_day") >= 0)
+    latest = Window.partitionBy(*HOUR_KEY, "lead_day").orderBy(*newest_first())
+    forecasts = rows.withColumn("__nth", F.row_number().over(latest)).filter(F.col("__nth") == 1).select(
+        *HOUR_KEY, "lead_day", rules.spray_class().alias("forecast_class"))
+    seen = observed.select(*HOUR_KEY, rules.spray_class().alias("observed_class"))
+    return forecasts.join(seen, HOUR_KEY).groupBy("lead_day", "forecast_class", "observed_class").agg(
+        F.count(F.lit(1)).alias("hours"))
+
+
 def spray_hours_by_day(fact: DataFrame, locations: DataFrame, dates: DataFrame) -> DataFrame:
     """Fact hours per location, date and stored spray label.
 

@@ -3,10 +3,12 @@
 Each ``NAME.sql`` file states, over the raw tables registered as views under
 their own names, the result that the DataFrame job ``NAME`` must return.
 They are run by a second engine in the tests, never by the pipelines.
+A name in braces stands for the statement of that name.
 """
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -17,4 +19,5 @@ def names() -> list[str]:
 
 def statement(name: str) -> str:
     """The SQL statement of query ``name``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{(\w+)\}", lambda m: f"(\n{statement(m[1])})", text)

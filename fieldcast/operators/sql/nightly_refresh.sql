@@ -1,195 +1,16 @@
--- Row counts of the three staging and four warehouse tables as rebuilt.
-SELECT 'stg_hourly_weather' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (
--- Complete raw history, fully identical rows merged.
-SELECT DISTINCT city, latitude, longitude, weather_time, temperature, windspeed, humidity,
-       pressure, cloudcover, precipitation, inserted_at
-FROM hourly_weather
-WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND windspeed IS NOT NULL
-  AND weather_time IS NOT NULL
-) t_stg_hourly_weather
-UNION ALL
-SELECT 'stg_forecast' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (
--- Latest usable forecast revision per location-hour from 2026-12-20 00:00 for five days.
-SELECT city, latitude, longitude, weather_time, temperature, windspeed, humidity, pressure,
-       cloudcover, precipitation, inserted_at, CAST(rn AS BIGINT) AS rn
-FROM (
-  SELECT *, row_number() OVER (
-      PARTITION BY city, latitude, longitude, weather_time
-      ORDER BY inserted_at DESC NULLS FIRST, temperature ASC NULLS LAST, windspeed ASC NULLS LAST,
-               humidity ASC NULLS LAST, pressure ASC NULLS LAST, cloudcover ASC NULLS LAST,
-               precipitation ASC NULLS LAST) AS rn
-  FROM forecast_5days
-  WHERE temperature IS NOT NULL
-    AND weather_time >= TIMESTAMP '2026-12-20 00:00:00'
-    AND weather_time < TIMESTAMP '2026-12-25 00:00:00'
-) r
-WHERE rn = 1
-) t_stg_forecast
-UNION ALL
-SELECT 'stg_locations' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (
--- Locations of staged history and staged forecast, numbered by name, latitude, longitude.
-WITH h AS (
-  SELECT DISTINCT city, latitude, longitude FROM hourly_weather
-  WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND windspeed IS NOT NULL
-    AND weather_time IS NOT NULL
-), f AS (
-  SELECT DISTINCT city, latitude, longitude FROM forecast_5days
-  WHERE temperature IS NOT NULL
-    AND weather_time >= TIMESTAMP '2026-12-20 00:00:00'
-    AND weather_time < TIMESTAMP '2026-12-25 00:00:00'
-), u AS (SELECT * FROM h UNION SELECT * FROM f)
-SELECT CAST(row_number() OVER (ORDER BY city ASC NULLS LAST, latitude ASC NULLS LAST,
-                                longitude ASC NULLS LAST) AS BIGINT) AS location_id,
-       city AS location_name, latitude, longitude
-FROM u
-) t_stg_locations
-UNION ALL
-SELECT 'dim_location' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (
--- Location dimension: the numbered staged locations.
-WITH h AS (
-  SELECT DISTINCT city, latitude, longitude FROM hourly_weather
-  WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND windspeed IS NOT NULL
-    AND weather_time IS NOT NULL
-), f AS (
-  SELECT DISTINCT city, latitude, longitude FROM forecast_5days
-  WHERE temperature IS NOT NULL
-    AND weather_time >= TIMESTAMP '2026-12-20 00:00:00'
-    AND weather_time < TIMESTAMP '2026-12-25 00:00:00'
-), u AS (SELECT * FROM h UNION SELECT * FROM f)
-SELECT CAST(row_number() OVER (ORDER BY city ASC NULLS LAST, latitude ASC NULLS LAST,
-                                longitude ASC NULLS LAST) AS BIGINT) AS location_id,
-       city AS location_name, latitude, longitude
-FROM u
-) t_dim_location
-UNION ALL
-SELECT 'dim_date' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (
--- Dates of staged history and staged forecast, numbered ascending, with calendar parts.
-WITH d AS (
-  SELECT CAST(weather_time AS DATE) AS date FROM hourly_weather
-  WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND windspeed IS NOT NULL
-    AND weather_time IS NOT NULL
-  UNION
-  SELECT CAST(weather_time AS DATE) FROM forecast_5days
-  WHERE temperature IS NOT NULL
-    AND weather_time >= TIMESTAMP '2026-12-20 00:00:00'
-    AND weather_time < TIMESTAMP '2026-12-25 00:00:00'
-)
-SELECT CAST(row_number() OVER (ORDER BY date) AS BIGINT) AS date_id, date,
-       CAST(day(date) AS INTEGER) AS day, CAST(month(date) AS INTEGER) AS month,
-       CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
-       CAST(weekofyear(date) AS INTEGER) AS week_of_year, rpad(dayname(date), 9, ' ') AS day_name
-FROM d
-) t_dim_date
-UNION ALL
-SELECT 'fact_spray_recommendation' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (
--- Hourly spraying advice and reason for each staged forecast hour.
-WITH stg_h AS (
-  SELECT DISTINCT city, latitude, longitude, weather_time, temperature, windspeed, humidity, pressure, cloudcover, precipitation, inserted_at
-  FROM hourly_weather
-  WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND windspeed IS NOT NULL
-    AND weather_time IS NOT NULL
-),
+-- Rows of the three staging and four warehouse tables.
+WITH stg_h AS {stg_hourly_weather},
 stg_f AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (PARTITION BY city, latitude, longitude, weather_time
-                                 ORDER BY inserted_at DESC NULLS FIRST, temperature ASC NULLS LAST, windspeed ASC NULLS LAST,
-               humidity ASC NULLS LAST, pressure ASC NULLS LAST, cloudcover ASC NULLS LAST,
-               precipitation ASC NULLS LAST) AS rn
-    FROM forecast_5days
-    WHERE temperature IS NOT NULL
-      AND weather_time >= TIMESTAMP '2026-12-20 00:00:00'
-      AND weather_time < TIMESTAMP '2026-12-25 00:00:00') r
-  WHERE rn = 1
-),
-loc AS (
-  SELECT row_number() OVER (ORDER BY city ASC NULLS LAST, latitude ASC NULLS LAST,
-                            longitude ASC NULLS LAST) AS location_id,
-         city AS location_name, latitude, longitude
-  FROM (SELECT city, latitude, longitude FROM stg_h UNION SELECT city, latitude, longitude FROM stg_f) u
-),
-dd AS (
-  SELECT row_number() OVER (ORDER BY date) AS date_id, date
-  FROM (SELECT CAST(weather_time AS DATE) AS date FROM stg_h
-        UNION SELECT CAST(weather_time AS DATE) FROM stg_f) d
+  SELECT DISTINCT city, latitude, longitude, weather_time FROM forecast_5days
+  WHERE temperature IS NOT NULL AND weather_time >= TIMESTAMP '2026-12-20 00:00:00'
+    AND weather_time < TIMESTAMP '2026-12-25 00:00:00'
 ),
-coded AS (
-  SELECT l.location_id, dd.date_id, dd.date, f.weather_time, f.temperature, f.humidity, f.windspeed,
-         f.precipitation, CASE
-      WHEN f.windspeed IS NULL THEN 'unknown'
-      WHEN f.windspeed > 15 THEN 'strictly_forbidden'
-      WHEN f.windspeed > 10 THEN 'not_preferred'
-      WHEN f.precipitation IS NULL THEN 'not_preferred'
-      WHEN f.windspeed <= 6 AND f.precipitation = 0 THEN 'ideal'
-      WHEN f.windspeed <= 6 AND f.precipitation <= 1 THEN 'caution'
-      WHEN f.precipitation = 0 THEN 'caution'
-      WHEN f.precipitation <= 1 THEN 'conditional'
-      WHEN f.precipitation <= 5 THEN 'unsuitable'
-      ELSE 'forbidden' END AS cls, CASE
-      WHEN f.windspeed <= 6 AND f.precipitation = 0 THEN 'best'
-      WHEN f.windspeed > 15 THEN 'high_wind'
-      WHEN f.precipitation > 5 THEN 'heavy_rain'
-      ELSE 'assess' END AS rsn
-  FROM stg_f f
-  JOIN loc l ON f.city = l.location_name AND f.latitude = l.latitude AND f.longitude = l.longitude
-  JOIN dd ON CAST(f.weather_time AS DATE) = dd.date
-)
-SELECT CAST(row_number() OVER (ORDER BY location_id, weather_time) AS BIGINT) AS spray_id,
-       CAST(location_id AS BIGINT) AS location_id, CAST(date_id AS BIGINT) AS date_id, weather_time,
-       temperature, humidity, windspeed, precipitation,
-       CASE cls
-      WHEN 'ideal' THEN '✅ رش مثالي'
-      WHEN 'caution' THEN '⚠️ رش بحذر'
-      WHEN 'conditional' THEN '⚠️ رش بشروط'
-      WHEN 'unsuitable' THEN '❌ غير مناسب'
-      WHEN 'not_preferred' THEN '❌ غير مفضل'
-      WHEN 'forbidden' THEN '🚫 ممنوع'
-      WHEN 'strictly_forbidden' THEN '🚫 ممنوع تمامًا'
-      WHEN 'unknown' THEN 'غير معروف' END AS spray_application, CASE rsn
-      WHEN 'best' THEN 'أفضل ظروف رش'
-      WHEN 'high_wind' THEN 'رياح شديدة تسبب فقد كامل'
-      WHEN 'heavy_rain' THEN 'أمطار غزيرة تغسل المبيد'
-      WHEN 'assess' THEN 'ظروف تحتاج تقييم' END AS reason_spray_application
-FROM coded
-) t_fact_spray_recommendation
-UNION ALL
-SELECT 'fact_chill_units' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM (
--- Daily chill units per location and date from all staged history rows, floored at zero.
-WITH stg_h AS (
-  SELECT DISTINCT city, latitude, longitude, weather_time, temperature, windspeed, humidity,
-         pressure, cloudcover, precipitation, inserted_at
-  FROM hourly_weather
-  WHERE temperature IS NOT NULL AND humidity IS NOT NULL AND windspeed IS NOT NULL
-    AND weather_time IS NOT NULL
-), stg_f AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-        PARTITION BY city, latitude, longitude, weather_time
-        ORDER BY inserted_at DESC NULLS FIRST, temperature ASC NULLS LAST, windspeed ASC NULLS LAST,
-                 humidity ASC NULLS LAST, pressure ASC NULLS LAST, cloudcover ASC NULLS LAST,
-                 precipitation ASC NULLS LAST) AS rn
-    FROM forecast_5days
-    WHERE temperature IS NOT NULL
-      AND weather_time >= TIMESTAMP '2026-12-20 00:00:00'
-      AND weather_time < TIMESTAMP '2026-12-25 00:00:00') r
-  WHERE rn = 1
-), loc AS (
-  SELECT row_number() OVER (ORDER BY city ASC NULLS LAST, latitude ASC NULLS LAST,
-                            longitude ASC NULLS LAST) AS location_id,
-         city AS location_name, latitude, longitude
-  FROM (SELECT city, latitude, longitude FROM stg_h UNION SELECT city, latitude, longitude FROM stg_f) u
-), dd AS (
-  SELECT row_number() OVER (ORDER BY date) AS date_id, date
-  FROM (SELECT CAST(weather_time AS DATE) AS date FROM stg_h
-        UNION SELECT CAST(weather_time AS DATE) FROM stg_f) d
-)
-
-SELECT CAST(row_number() OVER (ORDER BY l.location_id, dd.date_id) AS BIGINT) AS chill_id,
-       CAST(l.location_id AS BIGINT) AS location_id, CAST(dd.date_id AS BIGINT) AS date_id,
-       CAST(greatest(sum(CASE WHEN h.temperature <= 7.2 THEN 1.0 WHEN h.temperature <= 15.0 THEN 0.5
-                              WHEN h.temperature <= 26.6 THEN 0.0 WHEN h.temperature <= 27.8 THEN -0.5
-                              ELSE -1.0 END), 0.0) AS DOUBLE) AS total_chill_units
-FROM stg_h h
-JOIN loc l ON h.city = l.location_name AND h.latitude = l.latitude AND h.longitude = l.longitude
-JOIN dd ON CAST(h.weather_time AS DATE) = dd.date
-GROUP BY l.location_id, dd.date_id
-) t_fact_chill_units
+places AS (SELECT city, latitude, longitude FROM stg_h UNION SELECT city, latitude, longitude FROM stg_f),
+dates AS (SELECT CAST(weather_time AS DATE) FROM stg_h UNION SELECT CAST(weather_time AS DATE) FROM stg_f)
+SELECT 'stg_hourly_weather' AS table_name, count(*) AS row_count FROM stg_h
+UNION ALL SELECT 'stg_forecast', count(*) FROM stg_f
+UNION ALL SELECT 'stg_locations', count(*) FROM places
+UNION ALL SELECT 'dim_location' AS table_name, count(*) AS row_count FROM places
+UNION ALL SELECT 'dim_date', count(*) FROM dates
+UNION ALL SELECT 'fact_spray_recommendation', count(*) FROM stg_f
+UNION ALL SELECT 'fact_chill_units', count(DISTINCT (city, latitude, longitude, CAST(weather_time AS DATE))) FROM stg_h

@@ -11,14 +11,16 @@ scheduled run passes its own.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fieldcast.functions.calendar import midnight, season_start
 from fieldcast.operators import approx, chill, forecast, quality, responses, spray, staging, warehouse
-from fieldcast.plans import backfill, incremental, loads, refresh
+from fieldcast.plans import backfill, incremental, loads, nightly, refresh
 from fieldcast.session import scratch_path
 from fieldcast.sources import fetch, jdbc, requests, schemas, tables
 from fieldcast.sources.schemas import LOCATION_KEY
@@ -39,6 +41,9 @@ DAILY_AS_OF = "2026-12-20"
 CATCHUP_AS_OF = "2027-01-05"
 # Calendar years a backfill covers when the caller gives none.
 BACKFILL_YEARS = (2026,)
+# Nights the nightly job catches up on when the caller gives none, and the time of its last rebuild.
+NIGHTS = tuple(dt.date(2027, 1, 2) + dt.timedelta(n) for n in range(14))
+NIGHTLY_AS_OF = "2027-01-15 02:00:00"
 
 
 class Layers:
@@ -195,6 +200,22 @@ def chill_requirement_date(spark: SparkSession, tables_dir: str, as_of: str = RU
     return chill.chill_requirement_date(cumulative_chill_season(spark, tables_dir, as_of), threshold)
 
 
+def chill_vs_last_season(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
+    """Running chill units of each location-day beside the same day of the season before."""
+    return chill.chill_vs_last_season(cumulative_chill_season(spark, tables_dir, as_of))
+
+
+def chill_outlook(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF,
+                  requirement: float = chill.OUTLOOK_REQUIREMENT) -> DataFrame:
+    """This season's chill units through the five-day forecast, and when the requirement is reached."""
+    today = F.to_date(F.lit(as_of))
+    season = tables.hourly_weather(spark, tables_dir).filter(
+        (F.col("weather_time") >= midnight(season_start(today))) & (F.col("weather_time") < midnight(today)))
+    observed = staging.one_per_hour(staging.stg_hourly_weather(season))
+    return chill.chill_outlook(warehouse.daily_chill(observed).drop("hours"),
+                               warehouse.daily_chill(_forecast(spark, tables_dir, as_of)).drop("hours"), requirement)
+
+
 def seasonal_chill_totals(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF,
                           threshold: float = chill.CHILL_REQUIREMENT) -> DataFrame:
     """Chill units per location and season, and whether the requirement was met."""
@@ -421,9 +442,8 @@ def refresh_staging(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF
 
 
 def refresh_warehouse(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Rebuild staging, then report the rebuild of the four warehouse tables."""
-    refresh_staging(spark, tables_dir, as_of)
-    return refresh.refresh_warehouse(spark)
+    """Rebuild staging, then report the rebuild of the four warehouse tables from it."""
+    return nightly_refresh(spark, tables_dir, as_of).filter(~F.col("table_name").startswith("stg_"))
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
@@ -432,6 +452,46 @@ def nightly_refresh(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF
                                    tables.forecast_5days(spark, tables_dir), as_of)
 
 
+# ----------------------------------------------------------------- nightly
+
+
+def _load_nights(spark: SparkSession, tables_dir: str, nights, target: str | None) -> nightly.NightlyReport:
+    replies = tables.service_replies(spark, tables_dir)
+    return nightly.load_nights(tables.weather_sites(spark, tables_dir), list(nights),
+                               lambda planned: fetch.recorded_answers(planned, replies),
+                               target or scratch_path(spark, "nightly"))
+
+
+def _grown_tables(spark: SparkSession, tables_dir: str, nights, target: str | None) -> tuple[DataFrame, DataFrame]:
+    """Raw history and the raw forecast log with the rows of ``nights`` appended."""
+    added = _load_nights(spark, tables_dir, nights, target)
+    return (tables.hourly_weather(spark, tables_dir).unionByName(added.history.readings),
+            tables.forecast_5days(spark, tables_dir).unionByName(added.forecast.readings))
+
+
+def nightly_ingest(spark: SparkSession, tables_dir: str, nights=NIGHTS, target: str | None = None) -> DataFrame:
+    """Ask for yesterday's hours and the forecast of every listed location; the rows appended, with their raw table.
+
+    Recorded replies stand in for the service; ``fetch.fetch_http`` asks the live one.
+    """
+    added = _load_nights(spark, tables_dir, nights, target)
+    return added.history.readings.withColumn("target", F.lit("history")).unionByName(
+        added.forecast.readings.withColumn("target", F.lit("forecast")))
+
+
+def nightly_run(spark: SparkSession, tables_dir: str, nights=NIGHTS, as_of: str = NIGHTLY_AS_OF,
+                target: str | None = None) -> DataFrame:
+    """Load the nights, rebuild staging and warehouse from the grown raw tables, and report all nine tables."""
+    return nightly.rebuild(*_grown_tables(spark, tables_dir, nights, target), as_of)
+
+
+def spray_advice_verification(spark: SparkSession, tables_dir: str, nights=NIGHTS,
+                              target: str | None = None) -> DataFrame:
+    """Spraying advice of every forecast against that of the observed weather, by lead day, after the nightly loads."""
+    history, forecasts = _grown_tables(spark, tables_dir, nights, target)
+    return spray.spray_advice_verification(forecasts, staging.one_per_hour(staging.stg_hourly_weather(history)))
+
+
 # ------------------------------------------------------------- incremental
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.operators import responses as ops
@@ -28,39 +28,41 @@ class LoadReport:
     outcomes: DataFrame
 
 
-def append_runs(readings: DataFrame, table_path: str) -> None:
-    """Write each run's readings as one partition of the raw table at ``table_path``."""
+def append_runs(rows: DataFrame, table_path: str) -> None:
+    """Write each run's rows as one partition of the table at ``table_path``.
+
+    Rows are gathered by run first, so that not every task writes a file for
+    every run; a run of many rows is still split over several tasks.
+    """
     (
-        readings.write.mode("overwrite")
+        rows.hint("rebalance", "run_id").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .parquet(table_path)
     )
 
 
-def load_responses(responses: DataFrame, run_kind: str, load_at: str, table_path: str | None = None,
+def load_responses(responses: DataFrame, run_kind: str, load_at: str | Column, table_path: str,
                    on_malformed: str = "block") -> LoadReport:
-    """Load the responses of ``run_kind`` runs, stamped with one load time.
+    """Load the responses of ``run_kind`` runs and read back what was appended to ``table_path``.
 
-    With ``table_path`` the readings are appended there and read back, and
-    the load's report is stored beside the table: requests per city and
-    outcome (``<table>._outcomes``) and the runs held back by a malformed
-    response (``<table>._blocked_runs``), each replacing its run kind's
-    partition.  Without
-    it the readings are returned unwritten.
+    Bodies are parsed twice: once to count requests per run, city and outcome,
+    stored in ``<table>._outcomes``, and once to write the readings of the
+    runs that those counts allow.  Whatever else the report says comes
+    from the stored counts.  ``<table>._blocked_runs`` keeps the runs held back
+    by a malformed response, for each run kind's latest load.
     """
+    spark, base = responses.sparkSession, table_path.rstrip("/")
     chosen = responses.filter(F.col("run_kind") == run_kind)
-    readings, blocked = ops.loadable_readings(chosen, load_at, on_malformed)
-    outcomes = ops.load_audit(ops.screen_responses(chosen))
-    if table_path is not None:
-        append_runs(readings, table_path)
-        report_path = table_path.rstrip("/")
-        (outcomes.withColumn("run_kind", F.lit(run_kind)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_kind").parquet(report_path + "._outcomes"))
-        (blocked.withColumn("run_kind", F.lit(run_kind)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("run_kind").parquet(report_path + "._blocked_runs"))
-        spark = responses.sparkSession
-        written = spark.read.schema(f"{READING}, run_id bigint").parquet(table_path)
-        run_ids = readings.select("run_id").distinct()
-        readings = written.join(run_ids, "run_id", "left_semi")
-    return LoadReport(readings=readings.select(*READING_COLUMNS), blocked_runs=blocked, outcomes=outcomes)
+    append_runs(ops.outcomes_by_run(chosen), base + "._outcomes")
+    stored = spark.read.schema("city string, outcome string, requests bigint, run_id bigint").parquet(base + "._outcomes")
+    outcomes = stored.join(chosen.select("run_id").distinct(), "run_id", "left_semi")
+    readings, blocked = ops.loadable_readings(chosen, load_at, on_malformed, outcomes)
+    append_runs(readings, table_path)
+    (blocked.withColumn("run_kind", F.lit(run_kind)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_kind").parquet(base + "._blocked_runs"))
+    loaded = outcomes.filter(F.col("outcome") == "ok").select("run_id").distinct().join(blocked, "run_id", "left_anti")
+    written = spark.read.schema(f"{READING}, run_id bigint").parquet(table_path).join(loaded, "run_id", "left_semi")
+    return LoadReport(
+        readings=written.select(*READING_COLUMNS), blocked_runs=blocked,
+        outcomes=outcomes.groupBy("city", "outcome").agg(F.sum("requests").alias("requests")))

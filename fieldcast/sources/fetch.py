@@ -1,6 +1,6 @@
 """Fetching responses for a request table, and landing them for the loads.
 
-Two transports share one output shape (the landed-response columns):
+Three transports share one output shape (the landed-response columns):
 
 * ``fetch_http`` calls the weather service from the executors.  Requests
   are spread over a fixed number of partitions; each task works through its
@@ -11,6 +11,8 @@ Two transports share one output shape (the landed-response columns):
 * ``replay_landed`` answers requests from responses landed earlier, which
   is how the pipelines are exercised offline: attempt ``k`` of a request
   gets the ``k``-th landed response of the same request, if there is one.
+* ``recorded_answers`` answers them from a table of what the service replied
+  on given nights, late and missing replies included.
 
 The result should be written once (``land``) before any load reads it, so
 that no later action fetches again.
@@ -22,6 +24,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -37,6 +40,9 @@ REQUEST_KEY = ["run_kind", "endpoint", "city", "latitude", "longitude", "start_d
 PAUSE_S = 2.0
 TIMEOUT_S = 30.0
 
+# Sends one request (its columns by name) within a time limit in seconds; returns status and body.
+Call = Callable[[dict, float], tuple[int, str]]
+
 
 def _query(row) -> dict:
     params = {"latitude": row["latitude"], "longitude": row["longitude"], "hourly": row["variables"],
@@ -49,19 +55,34 @@ def _query(row) -> dict:
     return params
 
 
-def _caller(base_urls: dict[str, str], pause_s: float, timeout_s: float):
-    def call(batches):
+def http_call(base_urls: dict[str, str]) -> Call:
+    """A call to the weather service; ``base_urls`` maps endpoint names to URLs."""
+    def call(request: dict, timeout_s: float) -> tuple[int, str]:
+        deadline = time.monotonic() + timeout_s
+        url = base_urls[request["endpoint"]] + "?" + urllib.parse.urlencode(_query(request))
+        try:
+            answer = urllib.request.urlopen(url, timeout=timeout_s)
+        except urllib.error.HTTPError as exc:
+            answer = exc
+        with answer:
+            parts = []
+            while part := answer.read1(1 << 16):
+                parts.append(part)
+                if time.monotonic() > deadline:  # the socket's own limit starts anew with every packet
+                    raise TimeoutError(f"no whole answer within {timeout_s:g} s")
+            return answer.status, b"".join(parts).decode("utf-8", "replace")
+    return call
+
+
+def _paced(call: Call, pause_s: float, timeout_s: float):
+    def work(batches):
         for pdf in batches:
             out = []
-            for _, row in pdf.iterrows():
-                url = base_urls[row["endpoint"]] + "?" + urllib.parse.urlencode(_query(row))
+            for request in pdf.to_dict("records"):
                 status, body, error = None, None, None
                 try:
-                    with urllib.request.urlopen(url, timeout=timeout_s) as resp:
-                        status, body = resp.status, resp.read().decode("utf-8", "replace")
-                except urllib.error.HTTPError as exc:
-                    status, body = exc.code, exc.read().decode("utf-8", "replace")
-                except Exception as exc:
+                    status, body = call(request, timeout_s)
+                except Exception as exc:  # whatever goes wrong stays with this request
                     error = str(exc) or type(exc).__name__
                 out.append({"status": status, "body": body, "error": error,
                             "fetched_at": pd.Timestamp.now().floor("us")})
@@ -69,14 +90,16 @@ def _caller(base_urls: dict[str, str], pause_s: float, timeout_s: float):
                     time.sleep(pause_s)
             got = pd.DataFrame(out, columns=["status", "body", "error", "fetched_at"])
             yield pd.concat([pdf.reset_index(drop=True), got], axis=1)
-    return call
+    return work
 
 
-def fetch_http(requests: DataFrame, base_urls: dict[str, str], partitions: int,
-               pause_s: float = PAUSE_S, timeout_s: float = TIMEOUT_S) -> DataFrame:
-    """Call the service for every request; ``base_urls`` maps endpoint names to URLs.
+def fetch_each(requests: DataFrame, call: Call, partitions: int, pause_s: float = PAUSE_S,
+               timeout_s: float = TIMEOUT_S) -> DataFrame:
+    """Send every request with ``call``, one at a time in each of ``partitions`` tasks.
 
     Each row of ``requests`` needs the request columns plus ``response_id``.
+    ``call`` takes a request and the time limit and returns status and body;
+    what it raises becomes that request's ``error``.
     """
     schema = (
         "response_id bigint, run_id bigint, run_kind string, endpoint string, city string, latitude double, "
@@ -84,7 +107,38 @@ def fetch_http(requests: DataFrame, base_urls: dict[str, str], partitions: int,
         "status int, body string, error string, fetched_at timestamp_ntz"
     )
     spread = requests.select("response_id", *REQUEST_COLUMNS).repartition(partitions)
-    return spread.mapInPandas(_caller(base_urls, pause_s, timeout_s), schema).drop("variables", "timezone")
+    return spread.mapInPandas(_paced(call, pause_s, timeout_s), schema).drop("variables", "timezone")
+
+
+def fetch_http(requests: DataFrame, base_urls: dict[str, str], partitions: int,
+               pause_s: float = PAUSE_S, timeout_s: float = TIMEOUT_S) -> DataFrame:
+    """``fetch_each`` with calls to the live service."""
+    return fetch_each(requests, http_call(base_urls), partitions, pause_s, timeout_s)
+
+
+def recorded_answers(requests: DataFrame, replies: DataFrame, timeout_s: float = TIMEOUT_S) -> DataFrame:
+    """Answer each request from a table of recorded replies, as the service did that night.
+
+    ``requests`` carry ``asked_on``.  Of several replies to one request the
+    first (least id) counts.  The service knows no names, so two names at one
+    place get the same reply.  A request without a reply, or with one that took
+    longer than ``timeout_s``, gets a transport error and no body.  Recorded
+    replies need no pause between calls.
+    """
+    key = ["asked_on", "endpoint", "latitude", "longitude", "start_date", "end_date", "forecast_days"]
+    first = replies.withColumn("__nth", F.row_number().over(Window.partitionBy(*key).orderBy("reply_id"))).filter(
+        F.col("__nth") == 1)
+    in_time = first["wait_seconds"] <= timeout_s
+    error = (F.when(first["reply_id"].isNull(), F.lit("no reply"))
+             .when(~in_time, F.lit(f"no answer within {timeout_s:g} s"))
+             .when(first["status"].isNull(), F.lit("connection failed")))
+    return requests.join(first, [requests[c].eqNullSafe(first[c]) for c in key], "left").select(
+        requests["response_id"], requests["run_id"], *[requests[c] for c in REQUEST_KEY],
+        F.when(in_time, first["status"]).alias("status"), F.when(in_time, first["body"]).alias("body"),
+        error.alias("error"),
+        (requests["asked_on"].cast("timestamp_ntz")
+         + F.make_dt_interval(hours=F.lit(1), secs=F.coalesce(first["wait_seconds"], F.lit(0)))).alias("fetched_at"),
+    )
 
 
 def replay_landed(requests: DataFrame, landed: DataFrame, attempt: int = 1) -> DataFrame:

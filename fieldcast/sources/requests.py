@@ -31,7 +31,7 @@ def listed_locations(sites: DataFrame, loader: str) -> DataFrame:
     )
 
 
-def _request(locations: DataFrame, endpoint: str, start: Column, end: Column, days: Column) -> DataFrame:
+def _request(locations: DataFrame, endpoint: str, start: Column, end: Column, days: Column, *more: Column) -> DataFrame:
     return locations.select(
         *LOCATION_KEY,
         F.lit(endpoint).alias("endpoint"),
@@ -40,6 +40,7 @@ def _request(locations: DataFrame, endpoint: str, start: Column, end: Column, da
         days.cast("int").alias("forecast_days"),
         F.lit(HOURLY_VARIABLES).alias("variables"),
         F.lit(TIMEZONE).alias("timezone"),
+        *more,
     )
 
 
@@ -65,6 +66,21 @@ def forecast_requests(sites: DataFrame, days: int = FORECAST_DAYS) -> DataFrame:
     return _request(listed_locations(sites, "forecast"), "forecast", F.lit(None), F.lit(None), F.lit(days))
 
 
+def nightly_requests(sites: DataFrame, nights: list[str | dt.date], days: int = FORECAST_DAYS) -> DataFrame:
+    """The requests of each night: the day before for the daily list, the forecast for the forecast list.
+
+    ``asked_on`` names the night and ``run_kind`` the list.  Nights are exploded
+    per location, so any number of them reads the lists once each.
+    """
+    asked_on = F.explode(F.array(*[F.lit(str(n)).cast("date") for n in nights])).alias("asked_on")
+    yesterday = F.date_sub("asked_on", 1)
+    daily, forecast = (listed_locations(sites, kind).select(*LOCATION_KEY, asked_on) for kind in ("daily", "forecast"))
+    return _request(daily, "forecast", yesterday, yesterday, F.lit(None), F.col("asked_on"),
+                    F.lit("daily").alias("run_kind")).unionByName(
+        _request(forecast, "forecast", F.lit(None), F.lit(None), F.lit(days), F.col("asked_on"),
+                 F.lit("forecast").alias("run_kind")))
+
+
 def catchup_daily_requests(sites: DataFrame, raw_history: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Daily requests for every day missed since each listed location's last loaded day.
 

@@ -38,6 +38,11 @@ WEATHER_SNAPSHOTS = (
     "fetched_at timestamp_ntz"
 )
 
+SERVICE_REPLIES = (
+    "reply_id bigint, asked_on date, endpoint string, latitude double, longitude double, start_date date, "
+    "end_date date, forecast_days int, wait_seconds int, status int, body string"
+)
+
 REQUEST = (
     "city string, latitude double, longitude double, endpoint string, start_date date, "
     "end_date date, forecast_days int, variables string, timezone string"
@@ -71,6 +76,7 @@ RAW_TABLES = {
     "hourly_weather": READING,
     "forecast_5days": READING,
     "weather_snapshots": WEATHER_SNAPSHOTS,
+    "service_replies": SERVICE_REPLIES,
 }
 
 

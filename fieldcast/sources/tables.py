@@ -43,6 +43,11 @@ def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "api_responses")
 
 
+def service_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
+    return read_raw(spark, tables_dir, "service_replies")
+
+
 def weather_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "weather_sites")
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fieldcast.functions import responses as rx
+from fieldcast.operators import responses as ops
 from fieldcast.operators import staging
 from fieldcast.plans import incremental
 from fieldcast.streaming.common import run_available
@@ -13,9 +12,7 @@ from fieldcast.streaming.common import run_available
 
 def outcome_counts(responses: DataFrame) -> DataFrame:
     """Requests per city and outcome of a (streaming) response table."""
-    v = rx.parsed(F.col("body"))
-    screened = responses.select("city", rx.outcome(F.col("status"), F.col("body"), v).alias("outcome"))
-    return screened.groupBy("city", "outcome").agg(F.count(F.lit(1)).alias("requests"))
+    return ops.load_audit(ops.screen_responses(responses))
 
 
 def stream_load_audit(responses: DataFrame, sink_path: str, checkpoint: str) -> None:

@@ -11,7 +11,8 @@ import pytest
 from fieldcast.session import build_session
 from fieldcast.sources.tables import allow_repeated_keys
 
-RAW_TABLES = ["weather_sites", "api_responses", "hourly_weather", "forecast_5days", "weather_snapshots"]
+RAW_TABLES = ["weather_sites", "api_responses", "hourly_weather", "forecast_5days", "weather_snapshots",
+              "service_replies"]
 
 
 def data_dir(scale: str) -> str:
