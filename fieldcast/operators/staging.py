@@ -59,6 +59,11 @@ def one_per_hour(staged_history: DataFrame) -> DataFrame:
     return _first_per_hour(staged_history.select(*READING_COLUMNS), keep_rank=False)
 
 
+def observed_hours(raw_history: DataFrame) -> DataFrame:
+    """``one_per_hour`` straight from raw history, where copies need no merging first: they cannot change the pick."""
+    return one_per_hour(complete_readings(raw_history))
+
+
 def horizon_bounds(as_of: str | dt.datetime | dt.date, days: int = FORECAST_DAYS) -> tuple[Column, Column]:
     """Local midnight of ``as_of``'s day and the midnight ``days`` later."""
     day = F.to_date(F.lit(str(as_of)))
@@ -80,11 +85,11 @@ def stg_forecast(raw_forecast: DataFrame, as_of, days: int = FORECAST_DAYS) -> D
     """Latest usable revision of each location-hour in the horizon, plus ``rn``.
 
     Filtering comes before ranking, so a newer revision without temperature
-    never hides an older one.  Exact copies are merged first (they cannot
-    change the pick), which bounds every hour's group by its number of loads.
+    never hides an older one.  Copies cannot change the pick, and every task
+    keeps only its top row of an hour before the one shuffle.
     """
     rows = forecast_horizon(usable_forecasts(raw_forecast), as_of, days)
-    return _first_per_hour(rows.select(*READING_COLUMNS).distinct(), keep_rank=True)
+    return _first_per_hour(rows.select(*READING_COLUMNS), keep_rank=True)
 
 
 def latest_forecast_all_hours(raw_forecast: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def _history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _observed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.one_per_hour(_history(spark, tables_dir))
+    return staging.observed_hours(tables.hourly_weather(spark, tables_dir))
 
 
 def _forecast(spark: SparkSession, tables_dir: str, as_of: str) -> DataFrame:
@@ -174,7 +174,7 @@ def fact_chill_units(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_O
 def fact_chill_units_one_per_hour(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
     """Daily chill units counting each location-hour once (latest load)."""
     lay = build_layers(spark, tables_dir, as_of)
-    return warehouse.fact_chill_units(staging.one_per_hour(lay.stg_hourly_weather), lay.dim_location, lay.dim_date)
+    return warehouse.fact_chill_units(_observed(spark, tables_dir), lay.dim_location, lay.dim_date)
 
 
 # ------------------------------------------------------------ chill reports
@@ -211,7 +211,7 @@ def chill_outlook(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF,
     today = F.to_date(F.lit(as_of))
     season = tables.hourly_weather(spark, tables_dir).filter(
         (F.col("weather_time") >= midnight(season_start(today))) & (F.col("weather_time") < midnight(today)))
-    observed = staging.one_per_hour(staging.stg_hourly_weather(season))
+    observed = staging.observed_hours(season)
     return chill.chill_outlook(warehouse.daily_chill(observed).drop("hours"),
                                warehouse.daily_chill(_forecast(spark, tables_dir, as_of)).drop("hours"), requirement)
 
@@ -489,7 +489,7 @@ def spray_advice_verification(spark: SparkSession, tables_dir: str, nights=NIGHT
                               target: str | None = None) -> DataFrame:
     """Spraying advice of every forecast against that of the observed weather, by lead day, after the nightly loads."""
     history, forecasts = _grown_tables(spark, tables_dir, nights, target)
-    return spray.spray_advice_verification(forecasts, staging.one_per_hour(staging.stg_hourly_weather(history)))
+    return spray.spray_advice_verification(forecasts, staging.observed_hours(history))
 
 
 # ------------------------------------------------------------- incremental

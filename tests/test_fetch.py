@@ -7,11 +7,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from fieldcast.plans import backfill
-from fieldcast.sources import requests
+from fieldcast.sources import fetch, requests
 from fieldcast.sources.schemas import API_RESPONSES, WEATHER_SITES
 
 
@@ -67,9 +69,6 @@ def test_retry_rounds(spark, tmp_path):
 
 def test_http_failures_stay_with_their_request(spark):
     """Calls to a closed local port fail alone; every request still gets a landed row."""
-    from fieldcast.sources import fetch
-    from fieldcast.sources.schemas import API_RESPONSES
-
     plan = fetch.with_response_ids(requests.backfill_requests(_sites(spark), [2024]), "backfill", 1)
     got = fetch.fetch_http(plan, {"archive": "http://127.0.0.1:9/archive"}, partitions=4, pause_s=0.0,
                            timeout_s=2.0)
@@ -77,3 +76,44 @@ def test_http_failures_stay_with_their_request(spark):
     assert len(rows) == 24 and len({r.response_id for r in rows}) == 24
     assert all(r.status is None and r.body is None and r.error for r in rows)
     assert got.columns == [f.split(" ")[0] for f in API_RESPONSES.split(", ")]
+
+
+def test_calls_are_paced_and_fail_alone(spark):
+    def answer(request: dict, timeout_s: float) -> tuple[int, str]:
+        """Stands in for the service: March is late, April is refused, every other month is answered."""
+        month = request["start_date"].month
+        if month == 3:
+            raise TimeoutError(f"no whole answer within {timeout_s:g} s")
+        return (503, "busy") if month == 4 else (200, "{}")
+
+    one_farm = _sites(spark).filter(F.col("city") == "Farm A")
+    plan = fetch.with_response_ids(requests.backfill_requests(one_farm, [2024]), "backfill", 1)
+    rows = sorted(fetch.fetch_each(plan, answer, partitions=1, pause_s=0.1, timeout_s=5).collect(),
+                  key=lambda r: r.fetched_at)
+    got = {r.start_date.month: (r.status, r.body, r.error) for r in rows}
+    assert got.pop(3) == (None, None, "no whole answer within 5 s") and got.pop(4) == (503, "busy", None)
+    assert len(got) == 10 and set(got.values()) == {(200, "{}", None)}
+    waits = [(b.fetched_at - a.fetched_at).total_seconds() for a, b in zip(rows, rows[1:]) if a.status == 200]
+    assert min(waits) >= 0.1
+
+
+def test_slow_answer_is_given_up(monkeypatch):
+    """An answer that trickles in is cut off, though every packet is in time."""
+    class Trickle:
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+        def read1(self, size):
+            time.sleep(0.05)
+            return b"x"
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda url, timeout: Trickle())
+    request = {"endpoint": "forecast", "latitude": 30.1, "longitude": 31.2, "variables": "", "timezone": "",
+               "forecast_days": 5, "start_date": None}
+    with pytest.raises(TimeoutError):
+        fetch.http_call({"forecast": "http://weather.invalid"})(request, 0.2)

@@ -64,3 +64,24 @@ def test_each_body_is_parsed_once_per_pass(spark):
         assert sites
         for line in sites:
             assert line.count("parseJson(") == 1 and "Filter" not in line
+
+
+def test_one_row_per_hour_takes_one_shuffle(spark):
+    raw_history = jobs.tables.hourly_weather(spark, data_dir("sf0.001"))
+    raw_forecast = jobs.tables.forecast_5days(spark, data_dir("sf0.001"))
+    for df in (jobs.staging.observed_hours(raw_history), jobs.staging.stg_forecast(raw_forecast, jobs.RUN_AS_OF)):
+        plan = _plan(df)
+        assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1 and "WindowGroupLimit" in plan
+
+
+def test_reading_a_load_back_parses_no_body(spark, tmp_path):
+    from fieldcast.plans import loads
+    from fieldcast.sources import tables
+    from fieldcast.streaming import monitors
+
+    landed = tables.api_responses(spark, data_dir("sf0.001"))
+    report = loads.load_responses(landed, "daily", "2027-01-01 01:00:00", str(tmp_path / "raw"))
+    for df in (report.readings, report.outcomes, report.blocked_runs):
+        assert not _parse_sites(_plan(df))
+    counted = _parse_sites(_plan(monitors.outcome_counts(landed)))
+    assert counted and all(line.count("parseJson(") == 1 for line in counted)

@@ -12,7 +12,7 @@ LOAD1 = dt.datetime(2024, 1, 18, 1)
 LOAD2 = dt.datetime(2024, 1, 19, 1)
 
 
-def reading(city="Edko", lat=31.3, lon=30.3, t=T0, temp=10.0, wind=3.0, hum=50.0, pres=1010.0, cloud=5.0,
+def reading(city="Amber Hill", lat=10.0, lon=8.5, t=T0, temp=10.0, wind=3.0, hum=50.0, pres=1010.0, cloud=5.0,
             rain=0.0, ins=LOAD1):
     return (city, lat, lon, t, temp, wind, hum, pres, cloud, rain, ins)
 
@@ -31,9 +31,9 @@ def test_history_duplicates_and_reloads(spark):
 
 def test_one_per_hour_latest_load_then_smallest(spark):
     rows = [reading(temp=10.0, ins=LOAD1), reading(temp=12.0, ins=LOAD2), reading(temp=11.0, ins=LOAD2),
-            reading(city="Edko ", temp=1.0)]
+            reading(city="Amber Hill ", temp=1.0)]
     got = sorted((r.city, r.temperature) for r in staging.one_per_hour(frame(spark, rows)).collect())
-    assert got == [("Edko", 11.0), ("Edko ", 1.0)]
+    assert got == [("Amber Hill", 11.0), ("Amber Hill ", 1.0)]
 
 
 AS_OF = "2024-01-20 02:00:00"
@@ -78,19 +78,18 @@ def test_forecast_nan_sorts_above_numbers(spark):
 
 
 def test_forecast_other_coordinates_are_other_locations(spark):
-    rows = [reading(), reading(lat=31.31)]
+    rows = [reading(), reading(lat=10.01)]
     assert staging.stg_forecast(frame(spark, rows), AS_OF).count() == 2
 
 
 def test_location_ids(spark):
-    sites = [("West Nubaria", 30.86, 30.55), ("Edko", 31.3, 30.3), ("Wadi El Natrun", 30.42, 30.3),
-             ("El-Bostan", 30.95, 30.38)]
+    sites = [("Yellow Field", 12.5, 7.25), ("Amber Hill", 10.0, 8.5), ("Stone Well", 11.75, 9.0), ("Long Pond", 13.0, 6.5)]
     history = frame(spark, [reading(city=c, lat=a, lon=o) for c, a, o in sites[:2]])
     forecast = frame(spark, [reading(city=c, lat=a, lon=o) for c, a, o in sites[2:]] + [reading(lon=None)])
     got = [(r.location_id, r.location_name, r.longitude)
            for r in staging.stg_locations(history, forecast).orderBy("location_id").collect()]
-    assert got == [(1, "Edko", 30.3), (2, "Edko", None), (3, "El-Bostan", 30.38), (4, "Wadi El Natrun", 30.3),
-                   (5, "West Nubaria", 30.55)]
+    assert got == [(1, "Amber Hill", 8.5), (2, "Amber Hill", None), (3, "Long Pond", 6.5), (4, "Stone Well", 9.0),
+                   (5, "Yellow Field", 7.25)]
 
 
 def test_null_coordinate_location_gets_no_fact_rows(spark):
