@@ -496,11 +496,10 @@ def spray_advice_verification(spark: SparkSession, tables_dir: str, nights=NIGHT
 
 
 def incremental_stg_hourly_weather(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Stage only loads newer than those staged; a second run adds nothing."""
+    """Stage only loads newer than those already staged at ``target``."""
     path = target or scratch_path(spark, "stg_hourly_weather")
     raw = tables.hourly_weather(spark, tables_dir)
     incremental.stage_new_loads(raw, path)
-    incremental.stage_new_loads(raw, path)
     return incremental.read_staged(spark, path)
 
 
@@ -516,7 +515,6 @@ def incremental_daily_chill(spark: SparkSession, tables_dir: str, target: str |
     path = target or scratch_path(spark, "daily_chill")
     raw = tables.hourly_weather(spark, tables_dir)
     incremental.refresh_daily_chill(raw, path)
-    incremental.refresh_daily_chill(raw, path)
     return incremental.read_daily_chill(spark, path)
 
 
