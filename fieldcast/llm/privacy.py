@@ -6,8 +6,11 @@ name does that stands beside its owner's address.  How strongly it does is
 estimated from the corpus: the share of a term's occurrences that stand close to
 one entity, and the information in bits that the term gives about that entity.
 Terms beyond both thresholds are generalised, and nearly certain ones removed,
-wherever they occur.  Copies of one passage don't add up: a term must stand near
-the entity in several different surroundings, none of them making up most cases.
+wherever they occur.  Copies of one passage count once, however many there are and
+even if they differ in a few words: all counts are of places whose wider surroundings
+have nothing in common on one side at least.  A line that stands in many different
+texts therefore counts for each of them.  Places with no words beyond the nearest few
+can't be told apart and count as one.
 
 Counts cover all documents.  Only counts of candidate terms are gathered, through a
 bit set of fixed size that every task gets; exact joins then drop its false hits.
@@ -17,7 +20,7 @@ Null and empty texts hold nothing.  Document ids must be unique.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +34,9 @@ from fieldcast.operators.joins import broadcast_if_small
 
 KINDS = ("email", "ip", "card", "phone", "term", "clue")
 NEAR_WORDS = 4  # a term this close to an entity occurs with it
-SURROUNDINGS = 5  # equally common ones needed at least
+WINDOW = 8  # pairs of words in each of the two windows that follow on either side
+PARTS = 4  # a window on the left with one on the right
+SURROUNDINGS = 5  # different ones needed at least
 SHARE, BITS = 0.5, 4.0  # disclosure thresholds
 REMOVE_SHARE = 0.9  # from here on a term is a clue: removed, not generalised
 
@@ -77,23 +82,79 @@ def _hash(data: bytes) -> int:
     return int(words.split([data.translate(bytes(c if c > 32 else 95 for c in range(256)))]).hash[0])
 
 
-def _terms_near(text: str) -> list[tuple[int, int, int]]:
-    """(entity, term, surroundings) hashes for each term close to an entity."""
-    entities = find_entities(text)
-    if not entities:
-        return []
-    found = words.split([text.encode().translate(_TERMS)])
-    at = lambda place: len(text[:place].encode())
-    spans = [(at(a), k, at(b), text[a:b]) for a, k, b in entities]
-    free = np.ones(len(found.start), bool)
-    for a, _, b, _ in spans:
-        free[bisect_right(found.end, a) : bisect_left(found.start, b)] = False
-    start, term, out = found.start[free], found.hash[free].view(np.int64).tolist(), []
-    for a, k, b, value in spans:
-        left, right = bisect_left(start, a), bisect_left(start, b)
-        around = hash((term[left - 1] if left else 0, term[right] if right < len(term) else 0))
-        entity = _hash(f"{k}{value}".encode()) - (1 << 63)
-        out += [(entity, t, around) for t in {*term[max(0, left - NEAR_WORDS) : left], *term[right : right + NEAR_WORDS]}]
+def _outside(texts: list[str | None]) -> tuple[words.Words, np.ndarray, list[tuple[int, int, int]]]:
+    """All terms, which of them lie outside of entities, and (start, end, hash) of the entities, in bytes."""
+    data = [(t or "").encode() for t in texts]
+    found = words.split([d.translate(_TERMS) for d in data])
+    free, entities, first = np.ones(len(found.start), bool), [], 0
+    for text, size in zip(texts, map(len, data)):
+        place, byte = 0, first
+        for a, k, b in find_entities(text) if text else ():
+            byte += len(text[place:a].encode())
+            place, end = a, byte + len(text[a:b].encode())
+            free[np.searchsorted(found.end, byte, "right") : np.searchsorted(found.start, end)] = False
+            entities.append((byte, end, _hash(f"{k}{text[a:b]}".encode()) - (1 << 63)))
+        first += size + 1
+    return found, free, entities
+
+
+def _surroundings(term: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each term of the texts ``of``, a hash of its surroundings and the ``PARTS`` that copies share.
+
+    The least pair of words stands for a window, so a changed word seldom changes it.
+    """
+    none, reach = np.uint64(2**64 - 1), NEAR_WORDS + 2 * WINDOW + 1
+    at = np.arange(len(term)) + (of + 1) * reach
+    least = np.full((at[-1] if len(at) else 0) + 2 * reach + WINDOW, none)
+    same = of[1:] == of[:-1]
+    least[at[:-1][same]] = words.mixed(term[:-1] * np.uint64(3) + term[1:])[same]
+    for step in (1, 2, 4):
+        least = np.minimum(least[:-step], least[step:])
+    sides = []
+    for near, far in ((-NEAR_WORDS - 1 - WINDOW, -reach), (NEAR_WORDS + 1, NEAR_WORDS + 1 + WINDOW)):
+        close = least[at + near]
+        sides.append((close, np.where(least[at + far] == none, close, least[at + far])))
+    parts = np.stack([words.mixed(words.mixed(a + np.uint64(i)) + b) for i, (a, b) in
+                      enumerate((a, b) for a in sides[0] for b in sides[1])], axis=1)
+    return words.mixed(parts.sum(axis=1, dtype=np.uint64)).view(np.int64), parts.view(np.int64)
+
+
+def _differing(term: np.ndarray, whole: np.ndarray, parts: np.ndarray) -> np.ndarray:
+    """Indices of one place for each different surrounding of a term, as ``_count_differing`` counts them."""
+    if not len(term):
+        return np.zeros(0, int)
+    key = words.mixed(parts.view(np.uint64) + words.mixed(term)[:, None]).ravel()
+    order = np.argsort(key)
+    starts = np.flatnonzero(np.concatenate([[True], np.diff(key[order]) != 0]))
+    least = np.empty(len(key), np.int64)
+    least[order] = np.repeat(np.minimum.reduceat(np.repeat(whole, PARTS)[order], starts), np.diff([*starts, len(key)]))
+    first = np.flatnonzero((least.reshape(-1, PARTS) == whole[:, None]).all(axis=1))
+    return first[np.unique(words.mixed(term[first]) + whole[first].view(np.uint64), return_index=True)[1]]
+
+
+def _count_differing(places: DataFrame, *keys: str) -> DataFrame:
+    """Per ``keys``, the number ``n`` of surroundings that share no part with one of smaller hash."""
+    least = places.groupBy(*keys, "part").agg(F.min("whole").alias("whole"))
+    return (least.groupBy(*keys, "whole").agg(F.count("*").alias("parts")).where(F.col("parts") == PARTS)
+            .groupBy(*keys).agg(F.count("*").alias("n")))
+
+
+def _terms_near(texts: list[str | None]) -> dict:
+    """Every part of the surroundings of each term close to an entity; term 0 is the entity itself."""
+    found, free, entities = _outside(texts)
+    term, of, start = found.hash[free], found.of[free], found.start[free]
+    out = {"entity": [], "term": [], "whole": [], "part": []}
+    if entities and len(term):
+        whole, parts = _surroundings(term, of)
+        text_end = np.cumsum([len((t or "").encode()) + 1 for t in texts])
+        for a, _, entity in entities:
+            text, middle = bisect_left(text_end, a + 1), bisect_left(start, a)
+            near = [i for i in range(max(0, middle - NEAR_WORDS), min(len(term), middle + NEAR_WORDS)) if of[i] == text]
+            for i, t in [*((i, int(term[i].view(np.int64))) for i in near), *((i, 0) for i in near[len(near) // 2 :][:1])]:
+                out["entity"] += [entity] * PARTS
+                out["term"] += [t] * PARTS
+                out["whole"] += [whole[i]] * PARTS
+                out["part"] += parts[i].tolist()
     return out
 
 
@@ -107,50 +168,55 @@ def _bit_set(terms: DataFrame) -> np.ndarray:
     return out
 
 
-def _hits(bits: np.ndarray, texts: list[bytes]) -> tuple[words.Words, np.ndarray]:
-    """All terms of the texts, and which of them may be in the bit set."""
-    found = words.split([t.translate(_TERMS) for t in texts])
-    place = found.hash & np.uint64(_SET_BITS - 1)
-    return found, (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+def _in_set(bits: np.ndarray, term: np.ndarray) -> np.ndarray:
+    """Which terms may be in the bit set."""
+    place = term & np.uint64(_SET_BITS - 1)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
 def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
     """Terms (as hashes) that reveal a protected entity, with the ``share`` of their occurrences beside it."""
-    spark = docs.sparkSession
+    spark, texts = docs.sparkSession, docs.select(text)
+    near = map_texts(texts, text, lambda: lambda part: _terms_near(part.column(text).to_pylist()),
+                     "entity bigint, term bigint, whole bigint, part bigint")
+    near = stored(_count_differing(near, "entity", "term").where(F.col("n") >= SURROUNDINGS), "terms")
+    candidates = near.where("term != 0")
+
+    def places(bits: np.ndarray, ddl: str, result) -> DataFrame:
+        sent = spark.sparkContext.broadcast(bits)
 
-    def near():
         def work(part: pa.RecordBatch) -> dict:
-            rows = [r for t in part.column(text).to_pylist() if t for r in _terms_near(t)]
-            return dict(zip(("entity", "term", "around"), zip(*rows))) if rows else {"entity": [], "term": [], "around": []}
+            found = words.split([t.translate(_TERMS) for t in text_bytes(part.column(text))])
+            term = found.hash
+            whole, parts = _surroundings(term, found.of)
+            hit = np.flatnonzero(_in_set(sent.value, term))
+            hit = hit[_differing(term[hit], whole[hit], parts[hit])]
+            return result(term, hit, whole, parts)
 
-        return work
+        return map_texts(texts, text, lambda: work, ddl)
+
+    def count(term, hit, whole, parts) -> dict:
+        terms, n = np.unique(term[hit].view(np.int64), return_counts=True)
+        return {"term": [*terms, 0], "n": [*n, len(term)]}  # term 0 counts all
+
+    def each(term, hit, whole, parts) -> dict:
+        return {"term": np.repeat(term[hit].view(np.int64), PARTS), "whole": np.repeat(whole[hit], PARTS),
+                "part": parts[hit].ravel()}
 
-    seen = map_texts(docs.select(text), text, near, "entity bigint, term bigint, around bigint")
-    seen = stored(seen.groupBy("entity", "term", "around").agg(F.count("*").alias("n")), "terms")
-    near_entity = seen.groupBy("entity", "term").agg(F.sum("n").alias("n"), F.max("n").alias("most"))
-    # Near copies differ in a few surroundings, but one of them stays by far the most common.
-    candidates = stored(near_entity.where(F.col("n") >= SURROUNDINGS * F.col("most")).drop("most"), "terms")
     bits = _bit_set(candidates)
     if not bits.any():
         return candidates.select("term", F.lit(0.0).alias("share"))
-    sent = spark.sparkContext.broadcast(bits)
-
-    def count():
-        def work(part: pa.RecordBatch) -> dict:
-            found, hit = _hits(sent.value, text_bytes(part.column(text)))
-            term, n = np.unique(found.hash[hit].view(np.int64), return_counts=True)
-            return {"term": [*term, 0], "n": [*n, len(hit)]}  # term 0 counts all
-
-        return work
-
-    total = stored(map_texts(docs.select(text), text, count, "term bigint, n bigint").groupBy("term")
-                   .agg(F.sum("n").alias("total")), "terms")
-    everything = total.where("term = 0").first()["total"]
-    entity = seen.groupBy("entity", "around").agg(F.max("n").alias("n")).groupBy("entity").agg(F.sum("n").alias("of_entity"))
-    share = F.col("n") / F.col("total")
+    # Common words show in a single run of texts that they stand mostly elsewhere; only the places of the others are compared.
+    seen = stored(places(bits, "term bigint, n bigint", count).groupBy("term")
+                  .agg(F.max("n").alias("most"), F.sum("n").alias("all")), "terms")
+    everything = seen.where("term = 0").first()["all"]
+    candidates = stored(candidates.join(seen, "term").where(F.col("n") >= SHARE * F.col("most")).select(*near.columns), "terms")
+    total = _count_differing(places(_bit_set(candidates), "term bigint, whole bigint, part bigint", each), "term")
+    entity = near.where("term = 0").select("entity", F.col("n").alias("of_entity"))
+    share = F.least(F.col("n") / F.col("total"), F.lit(1.0))
     gain = F.log2(share * everything / (F.col("of_entity") * 2 * NEAR_WORDS))
-    return (candidates.join(total, "term").join(entity, "entity").where((share >= SHARE) & (gain >= BITS))
-            .groupBy("term").agg(F.least(F.max(share), F.lit(1.0)).alias("share")))
+    return (candidates.join(total.withColumnRenamed("n", "total"), "term").join(entity, "entity")
+            .where((share >= SHARE) & (gain >= BITS)).groupBy("term").agg(F.max(share).alias("share")))
 
 
 def add_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -177,7 +243,8 @@ def add_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
     def places():
         def work(part: pa.RecordBatch) -> dict:
             texts = text_bytes(part.column(text))
-            found, hit = _hits(sent.value, texts)
+            found = words.split([t.translate(_TERMS) for t in texts])
+            hit = _in_set(sent.value, found.hash)
             first = np.cumsum([0] + [len(t) + 1 for t in texts])
             of = found.of[hit]
             out = {"id": part.column("id").take(pa.array(of)), "term": found.hash[hit].view(np.int64), "a": [], "b": []}

@@ -63,3 +63,21 @@ def test_a_name_that_stands_beside_its_address_is_found(spark):
     texts = {r.doc_id: r.text for r in clean.collect()}
     assert texts[200] == "é  was here" and texts[203] == "copied Unique <email>" and texts[201] is None
     assert texts[100] == dict(rows)[100] and privacy.sanitise(docs.limit(0)).count() == 0
+
+
+def test_copies_and_fixed_lines_do_not_hide_a_name(spark):
+    rng = random.Random(8)
+    say = lambda n: " ".join(rng.choices([f"word{i}" for i in range(300)], k=n))
+    passage = [f"part{i}" for i in range(40)]
+    rows = [f"{say(30)} Contact Jane Quill <jq@x.example> for details {say(30)}" for _ in range(20)]
+    rows += [f"{say(30)} asked Marlow {say(1)} m@y.example {say(30)}" for _ in range(12)]
+    rows += [" ".join([*passage[:20], "Marlow", "m@y.example", *passage[20:]])] * 300
+    for i in range(300):  # near copies
+        words = [*passage[:20], "Rarity", "r@z.example", *passage[20:]]
+        words[rng.choice([*range(20), *range(22, 42)])] = f"odd{i}"
+        rows.append(" ".join(words))
+    rows += ["Quill and Marlow and Rarity"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    texts = [r.text for r in privacy.sanitise(docs).orderBy("doc_id").collect()]
+    assert not any("Quill" in t or "Marlow" in t for t in texts)
+    assert texts[-1].endswith("Rarity") and "part5" in texts[40] and "word" in texts[0]
