@@ -6,7 +6,7 @@ name does that stands beside its owner's address.  How strongly it does is
 estimated from the corpus: the share of a term's occurrences that stand close to
 one entity, and the information in bits that the term gives about that entity.
 Terms beyond both thresholds are generalised, and nearly certain ones removed,
-wherever they occur.  Copies of one passage count once, however many there are and
+wherever they occur outside of entities; words inside one are not counted either.  Copies of one passage count once, however many there are and
 even if they differ in a few words: all counts are of places whose wider surroundings
 have nothing in common on one side at least.  A line that stands in many different
 texts therefore counts for each of them.  Places with no words beyond the nearest few
@@ -186,9 +186,9 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
         sent = spark.sparkContext.broadcast(bits)
 
         def work(part: pa.RecordBatch) -> dict:
-            found = words.split([t.translate(_TERMS) for t in text_bytes(part.column(text))])
-            term = found.hash
-            whole, parts = _surroundings(term, found.of)
+            found, free, _ = _outside(part.column(text).to_pylist())
+            term = found.hash[free]
+            whole, parts = _surroundings(term, found.of[free])
             hit = np.flatnonzero(_in_set(sent.value, term))
             hit = hit[_differing(term[hit], whole[hit], parts[hit])]
             return result(term, hit, whole, parts)
@@ -243,8 +243,8 @@ def add_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
     def places():
         def work(part: pa.RecordBatch) -> dict:
             texts = text_bytes(part.column(text))
-            found = words.split([t.translate(_TERMS) for t in texts])
-            hit = _in_set(sent.value, found.hash)
+            found, free, _ = _outside(part.column(text).to_pylist())
+            hit = free & _in_set(sent.value, found.hash)
             first = np.cumsum([0] + [len(t) + 1 for t in texts])
             of = found.of[hit]
             out = {"id": part.column("id").take(pa.array(of)), "term": found.hash[hit].view(np.int64), "a": [], "b": []}

@@ -81,3 +81,14 @@ def test_copies_and_fixed_lines_do_not_hide_a_name(spark):
     texts = [r.text for r in privacy.sanitise(docs).orderBy("doc_id").collect()]
     assert not any("Quill" in t or "Marlow" in t for t in texts)
     assert texts[-1].endswith("Rarity") and "part5" in texts[40] and "word" in texts[0]
+
+
+def test_a_name_inside_its_own_address_is_found(spark):
+    rng = random.Random(9)
+    say = lambda n: " ".join(rng.choices([f"word{i}" for i in range(300)], k=n))
+    rows = [f"{say(30)} Jane Quill <jane.quill@x.example> {say(30)}" for _ in range(12)] + ["then Quill left"]
+    rows += [say(60) for _ in range(40)]  # elsewhere the address is rare
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id int, text string")
+    spans = {r.doc_id: r.spans for r in privacy.add_spans(docs).collect()}
+    assert spans[12] == ["clue:5:10"]
+    assert [s.split(":")[0] for s in spans[0]] == ["clue", "clue", "email"]
