@@ -8,8 +8,9 @@ alike on every page are dropped, and so is a text that most pages of the host re
 path.  Both are judged over different surroundings, so that copies of a page don't make its
 article look like a notice, and only on hosts with enough pages.
 
-Where a page declares a role, the role decides: menus, footers, sidebars, adverts, forms and
-comments are never text, and if there is an ``article`` or ``main``, only that is.  Null and
+Where a page declares a role, the role decides: menus, footers, sidebars and forms are never
+text, nor are the comments in an article, and if there is an ``article`` or ``main``, only that
+is.  Other names of classes and ids decide nothing, since a word in them can mean anything.  Null and
 empty pages give an empty text; broken markup is read as a browser would, as far as it goes.
 """
 
@@ -40,11 +41,7 @@ _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "tex
 _NEVER = set("head nav footer aside form button select template dialog menu svg object canvas".split())
 _MAIN = {"article", "main"}
 _ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
-_NEVER_NAMED = set("""
-ad ads adsense advert advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation
-breadcrumb breadcrumbs sidebar footer header masthead cookie cookies consent notice popup modal overlay newsletter subscribe
-signup login search share sharing social related recommended comment comments disqus replies respond pagination pager widget
-""".split())
+_COMMENTS = set("comment comments disqus replies respond".split())  # as a whole class or id
 # An open element ends when one of its kind begins, unless one of these stands between.
 _ENDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"},
          "option": {"select"}}
@@ -58,8 +55,9 @@ def _state(tag: str, attributes: str, above: int) -> tuple[str, int]:
     """Style of an element, and whether text in it is never (-1), maybe (0) or surely (1) main text."""
     names = {k.lower(): v.strip("\"'").lower() for k, v in _NAMES.findall(attributes)}
     style = ".".join([tag, *(re.sub(r"[0-9]+", "0", names[k]) for k in ("class", "id") if k in names)])
-    own = {w for k in ("class", "id") if k in names for w in re.split(r"[^a-z]+", names[k])}
-    if above < 0 or tag in _NEVER or names.get("role") in _ROLES or own & _NEVER_NAMED and tag not in ("body", *_MAIN):
+    if above < 0 or tag in _NEVER or names.get("role") in _ROLES:
+        return style, -1
+    if above > 0 and tag not in _MAIN and _COMMENTS & {w for k in ("class", "id") if k in names for w in names[k].split()}:
         return style, -1
     if tag == "header" and above == 0:
         return style, -1

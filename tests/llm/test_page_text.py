@@ -34,3 +34,10 @@ def test_style_tree_drops_what_all_pages_repeat(spark):
     assert texts[200] == "Welcome to the site Story 1 begins Read our terms first and goes on 1"
     assert texts[201] == texts[202] == "" and texts[203] == "x"
     assert page_text.add_main_text(pages.limit(0)).count() == 0
+
+
+def test_names_of_classes_do_not_remove_an_article_or_its_heading():
+    assert text("<div class='content has-sidebar'>no<article><p>yes</p></article></div>") == "yes"
+    assert text("<article><header class='entry-header'><h1>Title</h1></header><div class='share-price'>up</div>"
+                "<p class='related-work'>others</p><div id='comments'>no</div></article>") == "Title up others"
+    assert text("<div class='login-help'>how to log in</div>") == "how to log in"
