@@ -1,16 +1,17 @@
 """Main text of web pages by site style trees.
 
 The element trees of all pages of a host are merged by path (tag, class and id of every
-element down to a block).  A path's importance is the entropy of what its pages show
-there, as a share of the possible: of the texts (content) or of the sequence of elements
-around them (presentation), whichever is higher.  Branches that look and read
-alike on every page are dropped, and so is a text that most pages of the host repeat at one
-path.  Both are judged over different surroundings, so that copies of a page don't make its
-article look like a notice, and only on hosts with enough pages.
+element down to a block).  A path's importance is the share of pages that don't show the most
+common thing there: the most common text (content) or sequence of elements around it
+(presentation), whichever is rarer.  It doesn't depend on how many pages a host has.  Branches
+that look and read alike on nearly every page are dropped, and so is a text that most pages of
+the host repeat at one path.  Both are judged over different surroundings, so that copies of a
+page don't make its article look like a notice, and only on hosts with enough pages.
 
 Where a page declares a role, the role decides: menus, footers, sidebars and forms are never
 text, nor are the comments in an article, and if there is an ``article`` or ``main``, only that
-is.  Other names of classes and ids decide nothing, since a word in them can mean anything.  Null and
+is, whatever other pages repeat.  Other names of classes and ids decide nothing, since a word in
+them can mean anything; parts of an article that sound like an advert or menu are judged as above.  Null and
 empty pages give an empty text; broken markup is read as a browser would, as far as it goes.
 """
 
@@ -42,6 +43,12 @@ _NEVER = set("head nav footer aside form button select template dialog menu svg
 _MAIN = {"article", "main"}
 _ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
 _COMMENTS = set("comment comments disqus replies respond".split())  # as a whole class or id
+_SUSPECT = set("""
+ad ads adsense advert advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation
+breadcrumb breadcrumbs sidebar footer cookie cookies consent notice popup modal overlay newsletter subscribe
+signup login search share sharing social related recommended pagination pager widget
+""".split())
+_HEADING = {"header", "h1"}
 # An open element ends when one of its kind begins, unless one of these stands between.
 _ENDS = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"},
          "option": {"select"}}
@@ -52,20 +59,27 @@ def _hash(*values) -> int:
 
 
 def _state(tag: str, attributes: str, above: int) -> tuple[str, int]:
-    """Style of an element, and whether text in it is never (-1), maybe (0) or surely (1) main text."""
+    """Style of an element, and whether text in it is never (-1), maybe (0), likely (1) or surely (2) main text."""
     names = {k.lower(): v.strip("\"'").lower() for k, v in _NAMES.findall(attributes)}
     style = ".".join([tag, *(re.sub(r"[0-9]+", "0", names[k]) for k in ("class", "id") if k in names)])
-    if above < 0 or tag in _NEVER or names.get("role") in _ROLES:
-        return style, -1
-    if above > 0 and tag not in _MAIN and _COMMENTS & {w for k in ("class", "id") if k in names for w in names[k].split()}:
+    own = {w for k in ("class", "id") if k in names for w in names[k].split()}
+    if above < 0 or tag in _NEVER or names.get("role") in _ROLES or above > 0 and tag not in _MAIN and own & _COMMENTS:
         return style, -1
     if tag == "header" and above == 0:
         return style, -1
-    return style, 1 if tag in _MAIN or names.get("role") == "main" else above
+    if tag in _MAIN or names.get("role") == "main" or above > 0 and tag in _HEADING:
+        return style, 2
+    suspect = above > 0 and _SUSPECT & {w for name in own for w in re.split(r"[^a-z]+", name)}
+    return style, 1 if suspect else above
 
 
 def blocks(page: str) -> list[tuple[str, str]]:
     """(path, text) of the blocks that may be main text, in page order, with single blanks."""
+    return [(path, text) for path, text, _ in _blocks(page)]
+
+
+def _blocks(page: str) -> list[tuple[str, str, bool]]:
+    """The same, and whether a block is surely main text."""
     stack: list[tuple[str, str, int]] = [("", "", 0)]  # tag, path, state
     found: list[tuple[str, str, int]] = []
     words: list[str] = []
@@ -116,7 +130,7 @@ def blocks(page: str) -> list[tuple[str, str]]:
         words.append(page[at:])
     end_block()
     sure = any(s > 0 for _, _, s in found)
-    return [(path, text) for path, text, s in found if s > 0 or not sure and s == 0]
+    return [(path, text, s == 2) for path, text, s in found if s > 0 or not sure and s == 0]
 
 
 def _host() -> F.Column:
@@ -130,14 +144,15 @@ def unimportant_nodes(pages: DataFrame, page: str = "html") -> DataFrame:
         def work(part: pa.RecordBatch) -> dict:
             out: dict[str, list] = {k: [] for k in ("host", "path", "kind", "value", "around")}
             for host, source in zip(part.column("host").to_pylist(), part.column(page).to_pylist()):
-                found = blocks(source) if source else []
-                whole = _hash(*(t for _, t in found))
+                found = _blocks(source) if source else []
+                whole = _hash(*(t for _, t, _ in found))
                 rows = {(_hash(""), 0, whole, whole)}  # stands for the page itself
-                for i, (path, text) in enumerate(found):
-                    around = _hash(*(t for _, t in found[max(0, i - 1) : i]), "|", *(t for _, t in found[i + 1 : i + 2]))
-                    rows.add((_hash(path), 1, _hash(path, text), around))
-                for path in {p for p, _ in found}:
-                    shape = _hash(*(p for p, _ in found if p.startswith(path.rpartition("/")[0])))
+                for i, (path, text, sure) in enumerate(found):
+                    if not sure:
+                        around = _hash(*(t for _, t, _ in found[max(0, i - 1) : i]), "|", *(t for _, t, _ in found[i + 1 : i + 2]))
+                        rows.add((_hash(path), 1, _hash(path, text), around))
+                for path in {p for p, _, sure in found if not sure}:
+                    shape = _hash(*(p for p, _, _ in found if p.startswith(path.rpartition("/")[0])))
                     rows.add((_hash(path), 2, shape, whole))
                 for row in rows:
                     for k, v in zip(out, (host, *row)):
@@ -150,7 +165,7 @@ def unimportant_nodes(pages: DataFrame, page: str = "html") -> DataFrame:
                      "host string, path bigint, kind int, value bigint, around bigint")
     values = stored(rows.distinct().groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n")), "style-tree")
     total = F.sum("n")
-    spread = (F.log2(total) - F.sum(F.col("n") * F.log2("n")) / total) / F.log2(F.greatest(total, F.lit(2)))
+    spread = 1 - F.max("n") / total
     nodes = (values.where("kind > 0").groupBy("host", "path", "kind").agg(spread.alias("importance"), total.alias("n"))
              .groupBy("host", "path").agg(F.max("importance").alias("importance"), F.max("n").alias("n")))
     alike = nodes.where((F.col("n") >= PAGES) & (F.col("importance") < IMPORTANCE)).select("host", F.col("path").alias("node"))
@@ -170,11 +185,11 @@ def add_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
         def work(part: pa.RecordBatch) -> dict:
             out = []
             for source, dropped in zip(part.column(page).to_pylist(), part.column("__dropped").to_pylist()):
-                found = blocks(source) if source else []
+                found = _blocks(source) if source else []
                 if dropped:
                     low = set(dropped)
-                    found = [(p, t) for p, t in found if _hash(p) not in low and _hash(p, t) not in low]
-                out.append(" ".join(t for _, t in found))
+                    found = [x for x in found if x[2] or _hash(x[0]) not in low and _hash(*x[:2]) not in low]
+                out.append(" ".join(t for _, t, _ in found))
             return {"text": out}
 
         return work

@@ -41,3 +41,16 @@ def test_names_of_classes_do_not_remove_an_article_or_its_heading():
     assert text("<article><header class='entry-header'><h1>Title</h1></header><div class='share-price'>up</div>"
                 "<p class='related-work'>others</p><div id='comments'>no</div></article>") == "Title up others"
     assert text("<div class='login-help'>how to log in</div>") == "how to log in"
+
+
+def test_a_large_host_keeps_what_a_small_one_keeps(spark):
+    page = "<{0}><h2>Kind {1}</h2><p>Story {2} of {3}</p>{4}</{0}>"
+    share = "<div class='share'>Tell your friends</div><p>End {0}</p>"
+    rows = [(f"https://{tag}{n}.example/", page.format(tag, i % 8, i, n, share.format(i) if tag == "article" else ""))
+            for tag in ("div", "article") for n in (100, 4000) for i in range(n)]
+    rows += [("https://same.example/", f"<article><h2>Always</h2><p>Story {i}</p></article>") for i in range(50)]
+    got = page_text.add_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    texts = {r.text for r in got}
+    assert {f"Kind {i % 8} Story {i} of {n}" for n in (100, 4000) for i in range(n)} <= texts
+    assert {f"Kind {i % 8} Story {i} of {n} End {i}" for n in (100, 4000) for i in range(n)} <= texts
+    assert {f"Always Story {i}" for i in range(50)} <= texts
