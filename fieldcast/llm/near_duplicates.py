@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.llm import graph
 from fieldcast.llm.batches import add_columns, text_bytes
-from fieldcast.llm.storage import stored
+from fieldcast.llm.storage import numbered, stored
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -235,6 +235,13 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 
 def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = group_near_duplicates(docs, doc_id, **options)
-    return docs.join(groups.where(F.col(doc_id) == F.col("component_id")).select(doc_id), doc_id, "left_semi")
+    """Keep one document of every near-duplicate group: that with the smallest id.
+
+    A document without an id stays only if its whole group has none.  Of rows
+    with the same id in one group, one stays.
+    """
+    rows = numbered(docs, "documents")
+    key = F.struct(F.col(doc_id).isNull().alias("missing"), F.col(doc_id).alias("id"), F.col("__row").alias("row"))
+    groups = group_near_duplicates(rows.withColumn("__key", key), "__key", **options)
+    kept = groups.where("__key.row = component_id.row").select(F.col("__key.row").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)

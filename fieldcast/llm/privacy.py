@@ -14,7 +14,7 @@ can't be told apart and count as one.
 
 Counts cover all documents.  Only counts of candidate terms are gathered, through a
 bit set of fixed size that every task gets; exact joins then drop its false hits.
-Null and empty texts hold nothing.  Document ids must be unique.
+Null and empty texts hold nothing.  ``add_spans`` needs unique document ids.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.llm import words
 from fieldcast.llm.batches import add_columns, map_texts, text_bytes
-from fieldcast.llm.storage import stored
+from fieldcast.llm.storage import numbered, stored
 from fieldcast.operators.joins import broadcast_if_small
 
 KINDS = ("email", "ip", "card", "phone", "term", "clue")
@@ -280,11 +280,14 @@ def _without(text: str | None, spans: list[str]) -> str | None:
     return "".join([*out, text[last:]]) if spans else text
 
 
-def sanitise(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Replace entities and revealing terms by their kind and cut clues out; keeps the columns of ``docs``."""
+def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
+    """Replace entities and revealing terms by their kind and cut clues out; keeps the columns of ``docs``.
+
+    No ids are needed.
+    """
 
     def make():
         return lambda part: {text: [_without(t, s) for t, s in
                                     zip(part.column(text).to_pylist(), part.column("spans").to_pylist())]}
 
-    return add_columns(add_spans(docs, doc_id, text), text, make, f"`{text}` string").select(*docs.columns)
+    return add_columns(add_spans(numbered(docs, "documents"), "__row", text), text, make, f"`{text}` string").select(*docs.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldcast.session import scratch_path
 
@@ -12,3 +13,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_path(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, stored with a unique number ``__row`` for each row, for tables whose ids are missing or repeated."""
+    return stored(df.withColumn("__row", F.monotonically_increasing_id()), purpose)

@@ -83,3 +83,12 @@ def test_groups_with_odd_rows(spark):
     kept = near_duplicates.keep_one_each(docs)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(want.values())
     assert near_duplicates.group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_rows_without_an_id_or_with_a_repeated_one(spark):
+    say = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    rows = [(None, say("a")), (None, say("b")), (None, say("b")), (None, say("c")), (7, say("c")), (5, say("c")),
+            (5, say("c")), (5, say("d")), (9, say("e")), (9, say("e"))]
+    kept = near_duplicates.keep_one_each(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    want = [(None, "a0"), (None, "b0"), (5, "c0"), (5, "d0"), (9, "e0")]
+    assert sorted(((r.doc_id, r.text.split()[0]) for r in kept), key=lambda r: r[1]) == want
