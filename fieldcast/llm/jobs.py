@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.llm import bpe, decontaminate, language, near_duplicates, ngram_model, page_text, privacy, quality, topk, warc
+from fieldcast.llm import bpe, decontaminate, language, near_duplicates, ngram_model, page_text, privacy, quality, sharding, topk, warc
 from fieldcast.llm.storage import stored
 from fieldcast.sources.tables import table_path
 
@@ -110,3 +110,13 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     revisits = found.where("record_type = 'revisit'").join(told, "refers_to").select(
         "page_id", F.col("full_bytes").alias("payload_bytes"), F.col("full_digest").alias("payload_digest"), "record_type", "refers_to")
     return found.where("record_type = 'response'").union(revisits)
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:
+    """Shard and slot of each document, with copies of a text together and near-equal bytes per shard."""
+    docs = _table(spark, tables_dir, "documents", "doc_id", "text")
+    rows = docs.select("doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
+                       F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"),
+                       F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    found = sharding.assign_shards(rows, F.col("digest"), F.col("size"), shards)
+    return found.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
