@@ -16,7 +16,9 @@ SLICE_BYTES = 1_000_000
 _ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(),
           "boolean": pa.bool_(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()),
           "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string()),
-          "array<double>": pa.list_(pa.float64())}
+          "array<double>": pa.list_(pa.float64()),
+          "array<struct<start:bigint,length:bigint,period:bigint>>": pa.list_(
+              pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))}
 
 
 def text_bytes(column: pa.Array) -> list[bytes]:

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldcast.llm import bpe, decontaminate, language, near_duplicates, ngram_model, page_text, privacy, quality, sharding, topk, warc
+from fieldcast.llm import (
+    bpe, decontaminate, language, near_duplicates, ngram_model, page_text, periodic_runs, privacy, quality, sharding, topk, warc,
+)
 from fieldcast.llm.storage import stored
 from fieldcast.sources.tables import table_path
 
@@ -120,3 +122,15 @@ def balanced_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> Da
                        F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
     found = sharding.assign_shards(rows, F.col("digest"), F.col("size"), shards)
     return found.select("doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Runs of each document of ``docs`` (``doc_id``, ``text``), the one with most periods, and digests of all and of what is left."""
+    found = periodic_runs.add_runs(docs.select("doc_id", "text"))
+    best = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("exponent"), r["start"], r["period"], r["length"])))
+    lines = F.transform("runs", lambda r: F.concat(r["start"].cast("string"), F.lit(","), r["length"].cast("string"), F.lit(","),
+                                                   r["period"].cast("string"), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("bigint").alias("n_runs"), best.alias("best"),
+                        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")

@@ -10,6 +10,7 @@ SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
+AS_WRITTEN = np.arange(256, dtype=np.uint8)
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -56,13 +57,13 @@ class Words(NamedTuple):
         return np.bincount(self.of, minlength=self.text)
 
 
-def split(texts: list[bytes]) -> Words:
-    """White-space separated words of all texts, ASCII letters lower-cased, with their hashes.
+def split(texts: list[bytes], fold: np.ndarray = LOWER) -> Words:
+    """White-space separated words of all texts with their hashes; ``fold`` maps bytes, by default to lower case.
 
     A word's hash depends on its bytes alone.  Two different words share a
     hash with a chance of about 2**-64.
     """
-    data = LOWER[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
+    data = fold[np.frombuffer(b"\n".join([*texts, b""]), np.uint8)]
     gap = SPACE[data]
     change = np.flatnonzero(np.diff(np.concatenate([[True], gap, [True]])))
     start, end = change[::2], change[1::2]
