@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.llm import (
-    bpe, decontaminate, language, near_duplicates, ngram_model, page_text, periodic_runs, privacy, quality, sharding, topk, warc,
+    bpe, decontaminate, language, near_duplicates, ngram_model, page_text, periodic_runs, privacy, quality, sharding, token_alignment,
+    topk, warc,
 )
 from fieldcast.llm.storage import stored
 from fieldcast.sources.tables import table_path
@@ -134,3 +135,21 @@ def periodic_passages(docs: DataFrame) -> DataFrame:
                         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
         "doc_id", "n_runs", "best.start", "best.length", "best.period",
         F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def token_alignments(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """How a byte-level and a piece tokenizer cut each document, and how usual their links are.
+
+    ``folder`` holds both tokenizer files, by default the one named by ``TOKENIZER_DIR``.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    both = (token_alignment.ByteLevelTokenizer(os.path.join(folder, "byte_bpe_50k.json")),
+            token_alignment.PieceTokenizer(os.path.join(folder, "piece_bpe_32k.model")))
+    found = token_alignment.add_groups(_table(spark, tables_dir, "documents", "doc_id", "text"), *both).drop("text")
+    count = lambda of: F.aggregate("groups", F.lit(0).cast("bigint"), lambda n, g: n + F.size(g[of]))
+    ids = lambda g, of: F.array_join(g[of].cast("array<string>"), ",")
+    told = F.array_join(F.transform("groups", lambda g: F.concat(ids(g, "first"), F.lit("|"), ids(g, "second"))), ";")
+    found = found.withColumns({"n_a": count("first"), "n_b": count("second"), "n_groups": F.size("groups").cast("bigint"),
+                               "groups_sha256": F.when(F.size("groups") > 0, F.sha2(told, 256)).otherwise("")})
+    return token_alignment.add_link_support(found, *both).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
