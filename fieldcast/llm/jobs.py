@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from fieldcast.llm import (
     bpe, decontaminate, language, near_duplicates, ngram_model, page_text, periodic_runs, privacy, quality, sharding, token_alignment,
     topk, warc,
 )
+from fieldcast.llm.batches import add_columns
 from fieldcast.llm.storage import stored
 from fieldcast.sources.tables import table_path
 
@@ -146,10 +148,12 @@ def token_alignments(spark: SparkSession, tables_dir: str, folder: str | None =
     both = (token_alignment.ByteLevelTokenizer(os.path.join(folder, "byte_bpe_50k.json")),
             token_alignment.PieceTokenizer(os.path.join(folder, "piece_bpe_32k.model")))
     found = token_alignment.add_groups(_table(spark, tables_dir, "documents", "doc_id", "text"), *both).drop("text")
-    count = lambda of: F.aggregate("groups", F.lit(0).cast("bigint"), lambda n, g: n + F.size(g[of]))
-    ids = lambda g, of: F.array_join(g[of].cast("array<string>"), ",")
-    told = F.array_join(F.transform("groups", lambda g: F.concat(ids(g, "first"), F.lit("|"), ids(g, "second"))), ";")
-    found = found.withColumns({"n_a": count("first"), "n_b": count("second"), "n_groups": F.size("groups").cast("bigint"),
-                               "groups_sha256": F.when(F.size("groups") > 0, F.sha2(told, 256)).otherwise("")})
+
+    def digest():
+        return lambda part: {"groups_sha256": [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in token_alignment.written_groups(part)]}
+
+    found = add_columns(found, "first_ids", digest, "groups_sha256 string")
+    size = lambda of: F.size(of).cast("bigint")
+    found = found.withColumns({"n_a": size("first_ids"), "n_b": size("second_ids"), "n_groups": size("first_ends")})
     return token_alignment.add_link_support(found, *both).select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

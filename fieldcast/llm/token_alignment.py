@@ -16,7 +16,7 @@ A text that is null or empty, or that either tokenizer changes, has no tokens an
 from __future__ import annotations
 
 import json
-from functools import cached_property
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +24,12 @@ import sentencepiece
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fieldcast.llm.batches import map_texts, slices
+from fieldcast.llm.batches import add_columns, map_texts
 from fieldcast.llm.bpe import PATTERN
 from fieldcast.llm.storage import numbered, stored
 
-GROUPS = "groups array<struct<first:array<int>,second:array<int>>>"
-PACK_GROUPS = 1_000_000
+PACK_TOKENS = 1_000_000
 
 
 class ByteLevelTokenizer:
@@ -107,57 +105,84 @@ def shared_ends(first: np.ndarray, second: np.ndarray, edges: np.ndarray) -> np.
     return np.sort(np.concatenate(found))
 
 
-def _ends(ids: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    return np.cumsum(tokens[ids], dtype=np.int64)
+def _lengths(tokenizer: ByteLevelTokenizer | PieceTokenizer) -> np.ndarray:
+    return np.array([len(t) for t in tokenizer.tokens])
 
 
-def _lengths(tokenizer) -> np.ndarray:
-    return np.array([len(t) for t in tokenizer.tokens])
+def _ends(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.cumsum(lengths[ids], dtype=np.int64)
 
 
 def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.fromiter((i for ids in lists for i in ids), np.int32, sum(map(len, lists)))
+    return np.concatenate([np.zeros(0, np.int32), *(np.array(x, np.int32) for x in lists)])
+
+
+def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int32()))
 
 
 def add_groups(docs: DataFrame, first: ByteLevelTokenizer | PieceTokenizer, second: ByteLevelTokenizer | PieceTokenizer,
                text: str = "text") -> DataFrame:
-    """Add ``groups``: in text order, the ids of the tokens of both tokenizers that stand for the same bytes.
+    """Add ``first_ids`` and ``second_ids``, the tokens of both tokenizers, and ``first_ends`` and ``second_ends``.
 
-    An input column ``groups`` is replaced.
+    The ends list, for each group in text order, how many tokens of that tokenizer the groups up to it hold.
+    Input columns of these names are replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast((first, second))
-    kept = [c for c in docs.columns if c.lower() != "groups"]
-    ids = pa.list_(pa.int32())
-    kind = pa.struct([("first", ids), ("second", ids)])
-
-    def groups(texts: list[str | None], lengths: list[np.ndarray]) -> pa.Array:
-        given = [t for t in texts if t]
-        coded = [t.encode(given) for t in sent.value]
-        names = [t.tokens for t in sent.value]
-        whole = [all(b"".join(map(n.__getitem__, c)) == data for n, c in zip(names, both))
-                 for *both, data in zip(*coded, (f" {t}".encode() for t in given))]
-        coded = [[c for c, w in zip(x, whole) if w] for x in coded]
-        flat = [_flat(x) for x in coded]
-        ends = [_ends(x, n) for x, n in zip(flat, lengths)]
-        edges = np.cumsum([len(x) for x in coded[0]], dtype=np.int64) - 1
-        cuts = shared_ends(*ends, edges) if len(edges) else edges
-        offsets = [np.concatenate([[0], cuts + 1]), np.concatenate([[0], np.searchsorted(ends[1], ends[0][cuts]) + 1])]
-        lists = [pa.ListArray.from_arrays(pa.array(o, pa.int32()), pa.array(x)) for o, x in zip(offsets, flat)]
-        sizes, n = np.diff(np.searchsorted(cuts, edges), prepend=-1), iter(whole)
-        each = np.zeros(len(texts), np.int64)
-        each[[i for i, t in enumerate(texts) if t and next(n)]] = sizes
-        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(each)]), pa.int32()),
-                                        pa.StructArray.from_arrays(lists, fields=list(kind)))
-
-    def run(parts):
-        lengths = [_lengths(t) for t in sent.value]
-        for batch in parts:
-            for part in slices(batch, text):
-                found = groups(part.column(text).to_pylist(), lengths)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in kept), found], names=[*kept, "groups"])
-
-    given = docs.select(*(F.col(f"`{c}`") for c in kept))
-    return given.mapInArrow(run, T.StructType(given.schema.fields + T.StructType.fromDDL(GROUPS).fields))
+
+    def make():
+        tokenizers = sent.value
+        lengths = [_lengths(t) for t in tokenizers]
+
+        def work(part: pa.RecordBatch) -> dict:
+            texts = part.column(text).to_pylist()
+            given = [i for i, t in enumerate(texts) if t]
+            coded = [t.encode([texts[i] for i in given]) for t in tokenizers]
+            out = [[[]] * len(texts), [[]] * len(texts)]
+            for i, *both in zip(given, *coded):
+                data = f" {texts[i]}".encode()
+                if all(b"".join(map(t.tokens.__getitem__, c)) == data for t, c in zip(tokenizers, both)):
+                    out[0][i], out[1][i] = both
+            sizes = [np.array([len(x) for x in o]) for o in out]
+            ids = [_flat(o) for o in out]
+            ends = [_ends(x, n) for x, n in zip(ids, lengths)]
+            last = np.cumsum(sizes[0])
+            cuts = shared_ends(*ends, last[sizes[0] > 0] - 1)
+            counts = np.diff(np.searchsorted(cuts, last), prepend=0)
+            of = np.repeat(np.arange(len(texts)), counts)
+            places = cuts + 1, np.searchsorted(ends[1], ends[0][cuts]) + 1
+            return {**{f"{n}_ids": _lists(*x) for n, *x in zip(("first", "second"), sizes, ids)},
+                    **{f"{n}_ends": _lists(counts, p - (np.cumsum(x) - x)[of]) for n, p, x in zip(("first", "second"), places, sizes)}}
+
+        return work
+
+    return add_columns(docs, text, make, "first_ids array<int>, second_ids array<int>, first_ends array<int>, second_ends array<int>")
+
+
+@lru_cache(4)
+def _marked(known: int) -> list[str]:
+    """Every id below ``known`` followed by a comma, then by a bar, then by a semicolon."""
+    return [f"{i}{mark}" for mark in ",|;" for i in range(known)]
+
+
+def written_groups(part: pa.RecordBatch) -> list[str]:
+    """The groups of each row as text: ids joined by commas, the two tokenizers' by a bar, and groups by semicolons."""
+    ids, sizes, ends, starts = [], [], [], []
+    for n in ("first", "second"):
+        lists, cuts = part.column(f"{n}_ids"), part.column(f"{n}_ends")
+        sizes.append(lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+        ids.append(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
+        of = np.repeat(np.arange(len(lists)), cuts.value_lengths().to_numpy(zero_copy_only=False))
+        ends.append(cuts.flatten().to_numpy(zero_copy_only=False) + (np.cumsum(sizes[-1]) - sizes[-1])[of])
+        starts.append(np.concatenate([[0], ends[-1][:-1]]).astype(np.int64))
+    known = 1 << int(max(x.max(initial=0) for x in ids)).bit_length()
+    names = _marked(known)
+    code = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
+    for k, other in ((0, starts[1]), (1, ends[0])):
+        ids[k][ends[k] - 1] += (k + 1) * known
+        code[np.arange(len(ids[k])) + np.repeat(other, ends[k] - starts[k])] = ids[k]
+    edges = np.cumsum(sizes[0] + sizes[1]).tolist()
+    return ["".join(map(names.__getitem__, code[a:b].tolist()))[:-1] for a, b in zip([0, *edges], edges)]
 
 
 def _packs(rows: DataFrame, first, second) -> DataFrame:
@@ -166,24 +191,23 @@ def _packs(rows: DataFrame, first, second) -> DataFrame:
 
     def make():
         def work(part: pa.RecordBatch) -> dict:
-            groups = part.column("groups")
-            tokens = [groups.flatten().field(i).flatten().to_numpy(zero_copy_only=False) for i in (0, 1)]
-            ends = [_ends(x, n) for x, n in zip(tokens, sent.value)]
+            ids = [part.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("first_ids", "second_ids")]
+            ends = [_ends(x, n) for x, n in zip(ids, sent.value)]
             # Between two neighbouring ends lies the overlap of exactly one pair of tokens.
-            every = np.union1d(*ends)
-            pair = tokens[0][np.searchsorted(ends[0], every)].astype(np.int64) << 32 | tokens[1][np.searchsorted(ends[1], every)]
+            every = np.sort(np.concatenate(ends), kind="stable")
+            every = every[np.diff(every, prepend=0) > 0]
+            pair = ids[0][np.searchsorted(ends[0], every)].astype(np.int64) << 32 | ids[1][np.searchsorted(ends[1], every)]
             pairs, link, count = np.unique(pair, return_inverse=True, return_counts=True)
-            last = np.cumsum(groups.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            of_group = np.concatenate([[0], np.cumsum(groups.flatten().field(0).value_lengths().to_numpy(zero_copy_only=False))])[last]
-            edge = np.concatenate([[0], ends[0]])[of_group]
+            last = np.cumsum(part.column("first_ids").value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
+            edge = np.concatenate([[0], ends[0]])[last]
             number = part.column("__row").to_pylist()
             return {"pack": number[:1], "numbers": [number], "sizes": [np.diff(np.searchsorted(every, edge, "right"), prepend=0)],
                     "links": [link.astype(np.int32)], "pairs": [pairs], "counts": [count]}
 
         return work
 
-    return map_texts(rows, "groups", make, "pack bigint, numbers array<bigint>, sizes array<bigint>, links array<int>, "
-                     "pairs array<bigint>, counts array<bigint>", PACK_GROUPS)
+    return map_texts(rows, "first_ids", make, "pack bigint, numbers array<bigint>, sizes array<bigint>, links array<int>, "
+                     "pairs array<bigint>, counts array<bigint>", PACK_TOKENS)
 
 
 def _supported(own: pa.Table, totals: pa.Table) -> pa.Table:
@@ -195,7 +219,7 @@ def _supported(own: pa.Table, totals: pa.Table) -> pa.Table:
 
 
 def add_link_support(rows: DataFrame, first, second) -> DataFrame:
-    """Add to ``rows`` with ``groups`` how usual their links are in the whole table.
+    """Add to ``rows`` that ``add_groups`` returned how usual their links are in the whole table.
 
     ``n_links`` counts the pairs of overlapping tokens, ``n_best`` those in which the second token's id has no partner
     that it is linked with more often, and ``count_sum`` adds up how often the ids of each link are linked.
@@ -203,7 +227,7 @@ def add_link_support(rows: DataFrame, first, second) -> DataFrame:
     """
     new = ("n_links", "n_best", "count_sum")
     given = numbered(rows.select(*(F.col(f"`{c}`") for c in rows.columns if c.lower() not in new)), "aligned")
-    packs = stored(_packs(given.select("__row", "groups"), first, second), "links")
+    packs = stored(_packs(given.select("__row", "first_ids", "second_ids"), first, second), "links")
     asked = packs.select("pack", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "asked"))
     asked = asked.select("pack", "place", "asked.pairs", F.col("asked.counts").alias("n"))
     second_id = F.col("pairs").bitwiseAND(F.lit((1 << 32) - 1)).alias("second_id")

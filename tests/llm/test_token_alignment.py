@@ -50,7 +50,7 @@ def test_same_as_walking_over_all_bytes(spark, both):
     words = ["field", "weather", "don't", "naïve", "漢字仮名", "12,345.6", "مطر", "https://x.example/a?b=c", "\n", "  ", "🌧", "▁", "</s>", "\x00"]
     texts = [" ".join(rng.choices(words, k=rng.randrange(1, 40))) for _ in range(80)] + ["w" * 20_000, "rain"] + ["rain"] * 30
     rows = [(i, t, "lost") for i, t in enumerate(texts + [None, ""])]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, groups string").repartition(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, first_ends string").repartition(5)
     grouped = token_alignment.add_groups(docs, *both)
     got = {r.doc_id: r for r in token_alignment.add_link_support(grouped, *both).collect()}
     want = {i: _walk(t, both) if t else ([], []) for i, t, *_ in rows}
@@ -58,7 +58,9 @@ def test_same_as_walking_over_all_bytes(spark, both):
     most = {b: max(n for (_, other), n in count.items() if other == b) for _, b in count}
     assert len(got) == len(rows) and sum(1 for g, _ in want.values() if not g) < 70
     for i, (groups, links) in want.items():
-        assert [(g.first, g.second) for g in got[i].groups] == groups
+        r = got[i]
+        cuts = [list(zip([0, *e], e)) for e in (r.first_ends, r.second_ends)]
+        assert [(r.first_ids[a:b], r.second_ids[c:d]) for (a, b), (c, d) in zip(*cuts)] == groups
         assert (got[i].n_links, got[i].n_best, got[i].count_sum) == (
             len(links), sum(count[x] == most[x[1]] for x in links), sum(count[x] for x in links))
 
@@ -67,4 +69,4 @@ def test_tables_without_text(spark, both):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     for some, n in ((docs, 2), (docs.limit(0), 0)):
         rows = token_alignment.add_link_support(token_alignment.add_groups(some, *both), *both).collect()
-        assert [tuple(r)[2:] for r in rows] == [([], 0, 0, 0)] * n
+        assert [tuple(r)[2:] for r in rows] == [([], [], [], [], 0, 0, 0)] * n
