@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,6 @@ from fieldcast.llm import (
     bpe, decontaminate, language, near_duplicates, ngram_model, page_text, periodic_runs, privacy, quality, sharding, token_alignment,
     topk, warc,
 )
-from fieldcast.llm.batches import add_columns
 from fieldcast.llm.storage import stored
 from fieldcast.sources.tables import table_path
 
@@ -147,13 +145,6 @@ def token_alignments(spark: SparkSession, tables_dir: str, folder: str | None =
     folder = folder or os.environ["TOKENIZER_DIR"]
     both = (token_alignment.ByteLevelTokenizer(os.path.join(folder, "byte_bpe_50k.json")),
             token_alignment.PieceTokenizer(os.path.join(folder, "piece_bpe_32k.model")))
-    found = token_alignment.add_groups(_table(spark, tables_dir, "documents", "doc_id", "text"), *both).drop("text")
-
-    def digest():
-        return lambda part: {"groups_sha256": [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in token_alignment.written_groups(part)]}
-
-    found = add_columns(found, "first_ids", digest, "groups_sha256 string")
-    size = lambda of: F.size(of).cast("bigint")
-    found = found.withColumns({"n_a": size("first_ids"), "n_b": size("second_ids"), "n_groups": size("first_ends")})
-    return token_alignment.add_link_support(found, *both).select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    found = token_alignment.link_support(_table(spark, tables_dir, "documents", "doc_id", "text"), *both)
+    return found.select("doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best",
+                        "count_sum", "groups_sha256")

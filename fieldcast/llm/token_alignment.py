@@ -15,8 +15,11 @@ A text that is null or empty, or that either tokenizer changes, has no tokens an
 
 from __future__ import annotations
 
+import hashlib
 import json
+import re
 from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +30,13 @@ from pyspark.sql import functions as F
 
 from fieldcast.llm.batches import add_columns, map_texts
 from fieldcast.llm.bpe import PATTERN
-from fieldcast.llm.storage import numbered, stored
+from fieldcast.llm.storage import stored
 
-PACK_TOKENS = 1_000_000
+PACK_BYTES = 2_500_000
+REMEMBERED = 200_000  # distinct words whose tokens a task keeps
+
+# A blank after a character that is not white space starts a word; no token of either kind holds both.
+_WORDS = re.compile(r" +[^ ]*(?:(?<!\S) +[^ ]*)*")
 
 
 class ByteLevelTokenizer:
@@ -59,16 +66,18 @@ class ByteLevelTokenizer:
         return out
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text with a blank before it."""
-        return [self._encoding.encode_ordinary(" " + t) for t in texts]
+        """Token ids of each text, which starts with a blank."""
+        return [self._encoding.encode_ordinary(t) for t in texts]
 
 
 class PieceTokenizer:
-    """A SentencePiece model that puts a blank before each text."""
+    """A SentencePiece model that puts a blank before each text and has no piece with a blank after other characters."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
             self.model = file.read()
+        if any(b" " in t.lstrip(b" ") for t in self.tokens):
+            raise ValueError(f"{path} has pieces that go on after a blank")
 
     def __getstate__(self) -> dict:
         return {"model": self.model}
@@ -83,7 +92,11 @@ class PieceTokenizer:
         return [bytes([int(n[3:5], 16)]) if self._pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return self._pieces.encode(texts, num_threads=1)
+        """Token ids of each text, which starts with a blank."""
+        return self._pieces.encode([t[1:] for t in texts], num_threads=1)
+
+
+Tokenizers = tuple[ByteLevelTokenizer | PieceTokenizer, ByteLevelTokenizer | PieceTokenizer]
 
 
 def shared_ends(first: np.ndarray, second: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -93,36 +106,80 @@ def shared_ends(first: np.ndarray, second: np.ndarray, edges: np.ndarray) -> np.
     """
     low, high = np.concatenate([[0], edges[:-1] + 1]), edges  # ends low to high - 1 may split an interval
     tried, found = np.zeros(len(low), int), [edges]
-    while len(low):
+    while True:
+        left = np.flatnonzero(tried < high - low)
+        if not len(left):
+            return np.sort(np.concatenate(found))
+        left = left[np.argsort(low[left], kind="stable")]  # in text order, which keeps the look-up fast
+        low, high, tried = low[left], high[left], tried[left]
         side = np.where(tried % 2 == 1, tried + 1, -tried) // 2
         at = low + (high - low - 1) // 2 + side
-        open_ = tried < high - low
-        low, high, tried, at = low[open_], high[open_], tried[open_], at[open_]
         hit = second[np.searchsorted(second, first[at])] == first[at]
         found.append(at[hit])
         low, high, tried = (np.concatenate(x) for x in (
             (low[~hit], low[hit], at[hit] + 1), (high[~hit], at[hit], high[hit]), (tried[~hit] + 1, np.zeros(2 * hit.sum(), int))))
-    return np.sort(np.concatenate(found))
-
-
-def _lengths(tokenizer: ByteLevelTokenizer | PieceTokenizer) -> np.ndarray:
-    return np.array([len(t) for t in tokenizer.tokens])
-
-
-def _ends(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    return np.cumsum(lengths[ids], dtype=np.int64)
 
 
-def _flat(lists: list[list[int]]) -> np.ndarray:
-    return np.concatenate([np.zeros(0, np.int32), *(np.array(x, np.int32) for x in lists)])
+class Aligned(NamedTuple):
+    """Tokens of many texts by both tokenizers, and their groups.  Each pair holds the first and the second tokenizer's."""
+
+    ids: list[np.ndarray]
+    sizes: list[np.ndarray]  # tokens of each text
+    ends: list[np.ndarray]  # bytes up to each token's end
+    groups: np.ndarray  # of each text
+    cuts: list[np.ndarray]  # tokens up to each group's end
+
+
+class _Aligner:
+    def __init__(self, tokenizers: Tokenizers):
+        self.tokenizers = tokenizers
+        self.lengths = [np.array([len(t) for t in x.tokens]) for x in tokenizers]
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.same = np.zeros(0, bool)
+        self.size, self.ids = ([np.zeros(0, kind) for _ in self.tokenizers] for kind in (np.int64, np.int32))
+
+    def _learn(self, words: list[str]) -> None:
+        same = np.ones(len(words), bool)
+        for k, tokenizer in enumerate(self.tokenizers):
+            coded = tokenizer.encode(words)
+            same &= [b"".join(map(tokenizer.tokens.__getitem__, c)) == w.encode() for c, w in zip(coded, words)]
+            self.size[k] = np.concatenate([self.size[k], [len(c) for c in coded]])
+            self.ids[k] = np.concatenate([self.ids[k], *(np.array(c, np.int32) for c in coded)])
+        self.same = np.concatenate([self.same, same])
+        self.number.update(zip(words, range(len(self.number), len(self.same))))
+
+    def __call__(self, texts: list[str | None]) -> Aligned:
+        if len(self.number) > REMEMBERED:
+            self._forget()
+        words = [_WORDS.findall(" " + t) if t else [] for t in texts]
+        flat = [w for some in words for w in some]
+        if new := set(flat).difference(self.number):
+            self._learn(sorted(new))
+        word = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
+        of = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+        kept = (np.bincount(of, weights=~self.same[word], minlength=len(texts)) == 0)[of]
+        word, of = word[kept], of[kept]
+        ids, sizes = [], []
+        for size, known in zip(self.size, self.ids):
+            n = size[word]
+            ids.append(known[np.arange(n.sum()) + np.repeat((np.cumsum(size) - size)[word] - (np.cumsum(n) - n), n)])
+            sizes.append(np.bincount(of, weights=n, minlength=len(texts)).astype(np.int64))
+        ends = [np.cumsum(n[x], dtype=np.int64) for n, x in zip(self.lengths, ids)]
+        last = np.cumsum(sizes[0])
+        cuts = shared_ends(*ends, last[sizes[0] > 0] - 1)
+        return Aligned(ids, sizes, ends, np.diff(np.searchsorted(cuts, last), prepend=0),
+                       [cuts + 1, np.searchsorted(ends[1], ends[0][cuts]) + 1])
 
 
 def _lists(sizes: np.ndarray, values: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(values, pa.int32()))
 
 
-def add_groups(docs: DataFrame, first: ByteLevelTokenizer | PieceTokenizer, second: ByteLevelTokenizer | PieceTokenizer,
-               text: str = "text") -> DataFrame:
+def align_tokens(docs: DataFrame, first: ByteLevelTokenizer | PieceTokenizer, second: ByteLevelTokenizer | PieceTokenizer,
+                 text: str = "text") -> DataFrame:
     """Add ``first_ids`` and ``second_ids``, the tokens of both tokenizers, and ``first_ends`` and ``second_ends``.
 
     The ends list, for each group in text order, how many tokens of that tokenizer the groups up to it hold.
@@ -131,28 +188,14 @@ def add_groups(docs: DataFrame, first: ByteLevelTokenizer | PieceTokenizer, seco
     sent = docs.sparkSession.sparkContext.broadcast((first, second))
 
     def make():
-        tokenizers = sent.value
-        lengths = [_lengths(t) for t in tokenizers]
+        align = _Aligner(sent.value)
 
         def work(part: pa.RecordBatch) -> dict:
-            texts = part.column(text).to_pylist()
-            given = [i for i, t in enumerate(texts) if t]
-            coded = [t.encode([texts[i] for i in given]) for t in tokenizers]
-            out = [[[]] * len(texts), [[]] * len(texts)]
-            for i, *both in zip(given, *coded):
-                data = f" {texts[i]}".encode()
-                if all(b"".join(map(t.tokens.__getitem__, c)) == data for t, c in zip(tokenizers, both)):
-                    out[0][i], out[1][i] = both
-            sizes = [np.array([len(x) for x in o]) for o in out]
-            ids = [_flat(o) for o in out]
-            ends = [_ends(x, n) for x, n in zip(ids, lengths)]
-            last = np.cumsum(sizes[0])
-            cuts = shared_ends(*ends, last[sizes[0] > 0] - 1)
-            counts = np.diff(np.searchsorted(cuts, last), prepend=0)
-            of = np.repeat(np.arange(len(texts)), counts)
-            places = cuts + 1, np.searchsorted(ends[1], ends[0][cuts]) + 1
-            return {**{f"{n}_ids": _lists(*x) for n, *x in zip(("first", "second"), sizes, ids)},
-                    **{f"{n}_ends": _lists(counts, p - (np.cumsum(x) - x)[of]) for n, p, x in zip(("first", "second"), places, sizes)}}
+            found = align(part.column(text).to_pylist())
+            of, out = np.repeat(np.arange(part.num_rows), found.groups), {}
+            for name, ids, size, cuts in zip(("first", "second"), found.ids, found.sizes, found.cuts):
+                out |= {f"{name}_ids": _lists(size, ids), f"{name}_ends": _lists(found.groups, cuts - (np.cumsum(size) - size)[of])}
+            return out
 
         return work
 
@@ -165,69 +208,69 @@ def _marked(known: int) -> list[str]:
     return [f"{i}{mark}" for mark in ",|;" for i in range(known)]
 
 
-def written_groups(part: pa.RecordBatch) -> list[str]:
-    """The groups of each row as text: ids joined by commas, the two tokenizers' by a bar, and groups by semicolons."""
-    ids, sizes, ends, starts = [], [], [], []
-    for n in ("first", "second"):
-        lists, cuts = part.column(f"{n}_ids"), part.column(f"{n}_ends")
-        sizes.append(lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-        ids.append(lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-        of = np.repeat(np.arange(len(lists)), cuts.value_lengths().to_numpy(zero_copy_only=False))
-        ends.append(cuts.flatten().to_numpy(zero_copy_only=False) + (np.cumsum(sizes[-1]) - sizes[-1])[of])
-        starts.append(np.concatenate([[0], ends[-1][:-1]]).astype(np.int64))
-    known = 1 << int(max(x.max(initial=0) for x in ids)).bit_length()
-    names = _marked(known)
-    code = np.zeros(len(ids[0]) + len(ids[1]), np.int64)
-    for k, other in ((0, starts[1]), (1, ends[0])):
-        ids[k][ends[k] - 1] += (k + 1) * known
-        code[np.arange(len(ids[k])) + np.repeat(other, ends[k] - starts[k])] = ids[k]
-    edges = np.cumsum(sizes[0] + sizes[1]).tolist()
+def written_groups(found: Aligned) -> list[str]:
+    """The groups of each text: ids joined by commas, the two tokenizers' by a bar, and groups by semicolons."""
+    known = 1 << int(max(x.max(initial=0) for x in found.ids)).bit_length()
+    names, code = _marked(known), np.zeros(sum(map(len, found.ids)), np.int64)
+    starts = [np.concatenate([[0], c[:-1]]).astype(np.int64) for c in found.cuts]
+    for k, other in ((0, starts[1]), (1, found.cuts[0])):
+        ids = found.ids[k].astype(np.int64)
+        ids[found.cuts[k] - 1] += (k + 1) * known
+        code[np.arange(len(ids)) + np.repeat(other, found.cuts[k] - starts[k])] = ids
+    edges = np.cumsum(sum(found.sizes)).tolist()
     return ["".join(map(names.__getitem__, code[a:b].tolist()))[:-1] for a, b in zip([0, *edges], edges)]
 
 
-def _packs(rows: DataFrame, first, second) -> DataFrame:
-    """Rows gathered in packs: per row its links, as numbers of the pack's distinct pairs of ids, and how often the pack has each pair."""
-    sent = rows.sparkSession.sparkContext.broadcast([_lengths(t) for t in (first, second)])
+_TOLD = "doc_id bigint, n_first bigint, n_second bigint, n_groups bigint, n_links bigint, groups_sha256 string"
+
+
+def _packs(docs: DataFrame, tokenizers: Tokenizers, text: str) -> DataFrame:
+    """Texts gathered in packs: their links, as numbers of the pack's distinct pairs of ids, and how often the pack has each pair."""
+    sent = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
     def make():
+        align = _Aligner(sent.value)
+
         def work(part: pa.RecordBatch) -> dict:
-            ids = [part.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("first_ids", "second_ids")]
-            ends = [_ends(x, n) for x, n in zip(ids, sent.value)]
+            found = align(part.column(text).to_pylist())
             # Between two neighbouring ends lies the overlap of exactly one pair of tokens.
-            every = np.sort(np.concatenate(ends), kind="stable")
+            every = np.sort(np.concatenate(found.ends), kind="stable")
             every = every[np.diff(every, prepend=0) > 0]
-            pair = ids[0][np.searchsorted(ends[0], every)].astype(np.int64) << 32 | ids[1][np.searchsorted(ends[1], every)]
-            pairs, link, count = np.unique(pair, return_inverse=True, return_counts=True)
-            last = np.cumsum(part.column("first_ids").value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)
-            edge = np.concatenate([[0], ends[0]])[last]
-            number = part.column("__row").to_pylist()
-            return {"pack": number[:1], "numbers": [number], "sizes": [np.diff(np.searchsorted(every, edge, "right"), prepend=0)],
-                    "links": [link.astype(np.int32)], "pairs": [pairs], "counts": [count]}
+            pair = [x[np.searchsorted(e, every)].astype(np.int64) for x, e in zip(found.ids, found.ends)]
+            pairs, link, count = np.unique(pair[0] << 32 | pair[1], return_inverse=True, return_counts=True)
+            edge = np.concatenate([[0], found.ends[0]])[np.cumsum(found.sizes[0])]
+            n_links = np.diff(np.searchsorted(every, edge, "right"), prepend=0)
+            told = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in written_groups(found)]
+            return {"pack": part.column("number")[:1], "doc_id": [part.column("doc_id").to_pylist()], "n_first": [found.sizes[0]],
+                    "n_second": [found.sizes[1]], "n_groups": [found.groups], "n_links": [n_links], "groups_sha256": [told],
+                    "links": [link.astype(np.int32).tobytes()], "pairs": [pairs], "counts": [count]}
 
         return work
 
-    return map_texts(rows, "first_ids", make, "pack bigint, numbers array<bigint>, sizes array<bigint>, links array<int>, "
-                     "pairs array<bigint>, counts array<bigint>", PACK_TOKENS)
+    lists = re.sub(r"(\w+)(,|$)", r"array<\1>\2", _TOLD)
+    return map_texts(docs, text, make, f"pack bigint, {lists}, links binary, pairs array<bigint>, counts array<bigint>", PACK_BYTES)
 
 
 def _supported(own: pa.Table, totals: pa.Table) -> pa.Table:
-    own = {c: own[c].combine_chunks().flatten().to_numpy(zero_copy_only=False) for c in ("numbers", "sizes", "links")}
-    totals = totals.sort_by("place")
-    link, ends = own["links"], np.concatenate([[0], np.cumsum(own["sizes"])])
-    sums = [np.concatenate([[0], np.cumsum(totals[c].to_numpy()[link].astype(np.int64))])[ends] for c in ("best", "n")]
-    return pa.table({"__row": own["numbers"], "n_links": own["sizes"], "n_best": np.diff(sums[0]), "count_sum": np.diff(sums[1])})
-
-
-def add_link_support(rows: DataFrame, first, second) -> DataFrame:
-    """Add to ``rows`` that ``add_groups`` returned how usual their links are in the whole table.
-
-    ``n_links`` counts the pairs of overlapping tokens, ``n_best`` those in which the second token's id has no partner
-    that it is linked with more often, and ``count_sum`` adds up how often the ids of each link are linked.
-    Input columns of these names are replaced.
+    link = np.frombuffer(own["links"][0].as_py(), np.int32)
+    out = {c: own[c].combine_chunks().flatten() for c in ("doc_id", "n_first", "n_second", "n_groups", "n_links", "groups_sha256")}
+    ends, totals = np.concatenate([[0], np.cumsum(out["n_links"].to_numpy())]), totals.sort_by("place")
+    for name, column in (("n_best", "best"), ("count_sum", "n")):
+        out[name] = np.diff(np.concatenate([[0], np.cumsum(totals[column].to_numpy()[link].astype(np.int64))])[ends])
+    return pa.table(out)
+
+
+def link_support(docs: DataFrame, first: ByteLevelTokenizer | PieceTokenizer, second: ByteLevelTokenizer | PieceTokenizer,
+                 doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """How each text is cut by both tokenizers, and how usual its links are in the whole table.
+
+    Returns ``doc_id``, the numbers of tokens ``n_first`` and ``n_second`` and of groups, a digest of the groups as
+    ``written_groups`` writes them (empty without tokens), and: ``n_links``, the pairs of overlapping tokens;
+    ``n_best``, those in which the second token's id has no partner that it is linked with more often; and
+    ``count_sum``, which adds up how often the ids of each link are linked.
     """
-    new = ("n_links", "n_best", "count_sum")
-    given = numbered(rows.select(*(F.col(f"`{c}`") for c in rows.columns if c.lower() not in new)), "aligned")
-    packs = stored(_packs(given.select("__row", "first_ids", "second_ids"), first, second), "links")
+    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("number"))
+    packs = stored(_packs(rows, (first, second), "text"), "links")
     asked = packs.select("pack", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "asked"))
     asked = asked.select("pack", "place", "asked.pairs", F.col("asked.counts").alias("n"))
     second_id = F.col("pairs").bitwiseAND(F.lit((1 << 32) - 1)).alias("second_id")
@@ -236,6 +279,6 @@ def add_link_support(rows: DataFrame, first, second) -> DataFrame:
     most = F.broadcast(totals.groupBy("second_id").agg(F.max("n").alias("most")))
     totals = totals.join(most, "second_id").select("pairs", "n", (F.col("n") == F.col("most")).cast("int").alias("best"))
     answers = asked.drop("n").join(totals, "pairs").select("pack", "place", "n", "best")
-    support = packs.select(F.col("pack").alias("own"), "numbers", "sizes", "links").groupBy("own").cogroup(answers.groupBy("pack")).applyInArrow(
-        _supported, "__row bigint, n_links bigint, n_best bigint, count_sum bigint")
-    return given.join(support, "__row").drop("__row")
+    told = packs.drop("pairs", "counts").withColumnRenamed("pack", "own")
+    return told.groupBy("own").cogroup(answers.groupBy("pack")).applyInArrow(
+        _supported, f"{_TOLD}, n_best bigint, count_sum bigint")

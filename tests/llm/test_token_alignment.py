@@ -1,5 +1,6 @@
 """Aligned tokens against a walk over all bytes, with texts that a tokenizer changes and rows without text."""
 
+import hashlib
 import os
 import random
 from collections import Counter
@@ -20,7 +21,7 @@ def both():
 
 def _walk(text, both):
     """Groups and links of one text, byte by byte."""
-    ids = [t.encode([text])[0] for t in both]
+    ids = [t.encode([" " + text])[0] for t in both]
     owner = [[i for i, k in enumerate(x) for _ in t.tokens[k]] for x, t in zip(ids, both)]
     data = [b"".join(t.tokens[k] for k in x) for x, t in zip(ids, both)]
     if data != [f" {text}".encode()] * 2:
@@ -42,31 +43,34 @@ def test_same_ids_as_the_tokenizer_of_the_file(both):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     plain.encode_special_tokens = True
     texts = ["  two  blanks\n\n", "it's <|endoftext|>", "ÄÖ 漢字 é  x", "123 4567", "a" * 5000]
-    assert both[0].encode(texts) == [e.ids for e in plain.encode_batch([" " + t for t in texts], add_special_tokens=False)]
+    assert both[0].encode([" " + t for t in texts]) == [e.ids for e in plain.encode_batch([" " + t for t in texts], add_special_tokens=False)]
 
 
 def test_same_as_walking_over_all_bytes(spark, both):
     rng = random.Random(3)
-    words = ["field", "weather", "don't", "naïve", "漢字仮名", "12,345.6", "مطر", "https://x.example/a?b=c", "\n", "  ", "🌧", "▁", "</s>", "\x00"]
+    words = ["field", "weather", "don't", "naïve", "漢字仮名", "12,345.6", "مطر", "https://x.example/a?b=c", "\n", "  ", "🌧", "!\x1c", "\n b", "\t", "▁", "</s>", "\x00"]
     texts = [" ".join(rng.choices(words, k=rng.randrange(1, 40))) for _ in range(80)] + ["w" * 20_000, "rain"] + ["rain"] * 30
     rows = [(i, t, "lost") for i, t in enumerate(texts + [None, ""])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, first_ends string").repartition(5)
-    grouped = token_alignment.add_groups(docs, *both)
-    got = {r.doc_id: r for r in token_alignment.add_link_support(grouped, *both).collect()}
+    got = {r.doc_id: r for r in token_alignment.align_tokens(docs, *both).collect()}
+    support = {r.doc_id: r for r in token_alignment.link_support(docs, *both).collect()}
     want = {i: _walk(t, both) if t else ([], []) for i, t, *_ in rows}
     count = Counter(link for _, links in want.values() for link in links)
     most = {b: max(n for (_, other), n in count.items() if other == b) for _, b in count}
-    assert len(got) == len(rows) and sum(1 for g, _ in want.values() if not g) < 70
+    assert len(got) == len(support) == len(rows) and sum(1 for g, _ in want.values() if not g) < 70
     for i, (groups, links) in want.items():
         r = got[i]
         cuts = [list(zip([0, *e], e)) for e in (r.first_ends, r.second_ends)]
         assert [(r.first_ids[a:b], r.second_ids[c:d]) for (a, b), (c, d) in zip(*cuts)] == groups
-        assert (got[i].n_links, got[i].n_best, got[i].count_sum) == (
+        written = ";".join("|".join(",".join(map(str, x)) for x in g) for g in groups)
+        assert support[i].groups_sha256 == (hashlib.sha256(written.encode()).hexdigest() if groups else "")
+        assert tuple(support[i])[1:4] == (len(r.first_ids), len(r.second_ids), len(groups))
+        assert (support[i].n_links, support[i].n_best, support[i].count_sum) == (
             len(links), sum(count[x] == most[x[1]] for x in links), sum(count[x] for x in links))
 
 
 def test_tables_without_text(spark, both):
     docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     for some, n in ((docs, 2), (docs.limit(0), 0)):
-        rows = token_alignment.add_link_support(token_alignment.add_groups(some, *both), *both).collect()
-        assert [tuple(r)[2:] for r in rows] == [([], [], [], [], 0, 0, 0)] * n
+        assert [tuple(r)[2:] for r in token_alignment.align_tokens(some, *both).collect()] == [([], [], [], [])] * n
+        assert [tuple(r)[1:] for r in token_alignment.link_support(some, *both).collect()] == [(0, 0, 0, 0, "", 0, 0)] * n
