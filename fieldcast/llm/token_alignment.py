@@ -212,7 +212,7 @@ def written_groups(found: Aligned) -> list[str]:
     """The groups of each text: ids joined by commas, the two tokenizers' by a bar, and groups by semicolons."""
     known = 1 << int(max(x.max(initial=0) for x in found.ids)).bit_length()
     names, code = _marked(known), np.zeros(sum(map(len, found.ids)), np.int64)
-    starts = [np.concatenate([[0], c[:-1]]).astype(np.int64) for c in found.cuts]
+    starts = [np.concatenate([[0], c])[:-1].astype(np.int64) for c in found.cuts]
     for k, other in ((0, starts[1]), (1, found.cuts[0])):
         ids = found.ids[k].astype(np.int64)
         ids[found.cuts[k] - 1] += (k + 1) * known
