@@ -12,6 +12,7 @@ scheduled run passes its own.
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -19,9 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.functions.calendar import midnight, season_start
-from fieldcast.operators import approx, chill, forecast, quality, responses, spray, staging, warehouse
-from fieldcast.plans import backfill, incremental, loads, nightly, refresh
-from fieldcast.session import scratch_path
+from fieldcast.operators import (
+    alerts, approx, chill, climate, forecast, places, quality, rain, responses, spray, staging, warehouse,
+)
+from fieldcast.plans import backfill, incremental, loads, nightly, refresh, repair
+from fieldcast.session import scratch_path, shared_dir
 from fieldcast.sources import fetch, jdbc, requests, schemas, tables
 from fieldcast.sources.schemas import LOCATION_KEY
 from fieldcast.streaming import chill as chill_stream
@@ -44,6 +47,10 @@ BACKFILL_YEARS = (2026,)
 # Nights the nightly job catches up on when the caller gives none, and the time of its last rebuild.
 NIGHTS = tuple(dt.date(2027, 1, 2) + dt.timedelta(n) for n in range(14))
 NIGHTLY_AS_OF = "2027-01-15 02:00:00"
+# Days that a repair of raw history covers when the caller gives none, its load time, and the season it is for.
+REPAIRED = (dt.date(2026, 10, 1), dt.date(2026, 12, 31))
+REPAIR_AT = "2027-01-16 01:00:00"
+SEASON = (dt.date(2026, 11, 1), dt.date(2026, 12, 31))
 
 
 class Layers:
@@ -110,8 +117,8 @@ def stg_hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stg_hourly_weather_one_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Staged history with one reading per location-hour, latest load winning, stored as its own table."""
-    return tables.stored(_observed(spark, tables_dir), f"{STAGING}.stg_hourly_weather_one_per_hour")
+    """Staged history with one reading per location-hour, latest load winning, stored as the staged history table."""
+    return tables.stored(_observed(spark, tables_dir), f"{STAGING}.stg_hourly_weather")
 
 
 def stg_forecast(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
@@ -125,8 +132,11 @@ def latest_forecast_all_hours(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stg_locations(spark: SparkSession, tables_dir: str, as_of: str = RUN_AS_OF) -> DataFrame:
-    """Numbered locations surviving staging of history or forecast, stored as the staged location table."""
-    return tables.stored(build_layers(spark, tables_dir, as_of).stg_locations, f"{STAGING}.stg_locations")
+    """Numbered locations surviving staging of history or forecast.
+
+    The staged history and forecast are replaced first, and the location table is built from them.
+    """
+    return refresh.stage(tables.hourly_weather(spark, tables_dir), tables.forecast_5days(spark, tables_dir), as_of)[0]["stg_locations"]
 
 
 # -------------------------------------------------------------- warehouse
@@ -328,6 +338,31 @@ def site_list_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.site_list_conflicts(tables.weather_sites(spark, tables_dir))
 
 
+# ------------------------------------------------------- climate and places
+
+
+def climate_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature and rain of each location by hour of day, month, season and overall."""
+    return climate.climate_profile(_observed(spark, tables_dir))
+
+
+def location_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which name each place carried when."""
+    return places.name_history(tables.all_history(spark, tables_dir))
+
+
+def estimated_missing_hours(spark: SparkSession, tables_dir: str, within_km: float = places.NEAR_KM) -> DataFrame:
+    """Weather of the hours missing from each location's history, estimated from neighbours."""
+    return places.estimate_missing_hours(_observed(spark, tables_dir), within_km)
+
+
+def rained_out_spray_windows(spark: SparkSession, tables_dir: str, drying_hours: int = rain.DRYING_HOURS) -> DataFrame:
+    """Advised spraying windows of the whole forecast log with the rain spells that spoiled them."""
+    windows = spray.spray_windows(latest_forecast_all_hours(spark, tables_dir))
+    spells = rain.rain_spells(staging.observed_hours(tables.all_history(spark, tables_dir)))
+    return rain.rained_out_windows(windows, spells, drying_hours)
+
+
 # ---------------------------------------------------------------- sketches
 
 
@@ -393,10 +428,14 @@ def retry_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.retry_requests(tables.api_responses(spark, tables_dir))
 
 
+def raw_table(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Path of the raw table ``name`` (history or forecast) that every load of the feed in ``tables_dir`` appends to."""
+    return f"{shared_dir(spark)}/raw/{zlib.crc32(tables_dir.rstrip('/').encode()):08x}/{name}"
+
+
 def _load(spark: SparkSession, tables_dir: str, run_kind: str, load_at: str, target: str | None) -> DataFrame:
-    report = loads.load_responses(tables.api_responses(spark, tables_dir), run_kind, load_at,
-                                  target or scratch_path(spark, f"raw-{run_kind}"))
-    return report.readings
+    path = target or raw_table(spark, tables_dir, "forecast" if run_kind == "forecast" else "history")
+    return loads.load_responses(tables.api_responses(spark, tables_dir), run_kind, load_at, path).readings
 
 
 def load_daily_history(spark: SparkSession, tables_dir: str, load_at: str = LOAD_AT,
@@ -492,6 +531,33 @@ def spray_advice_verification(spark: SparkSession, tables_dir: str, nights=NIGHT
     return spray.spray_advice_verification(forecasts, staging.observed_hours(history))
 
 
+# ------------------------------------------------------------------ repair
+
+
+def _repair(spark: SparkSession, tables_dir: str, target: str | None) -> repair.RepairReport:
+    replies = tables.archive_replies(spark, tables_dir)
+    return repair.repair_history(
+        tables.weather_sites(spark, tables_dir), tables.all_history(spark, tables_dir),
+        lambda asked, call: fetch.recorded_calls(asked, replies, call), target or scratch_path(spark, "repair"), *REPAIRED, REPAIR_AT)
+
+
+def history_gap_repair(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Hours that were missing at backfill locations and that the archive had, with the call that brought them.
+
+    Recorded replies stand in for the archive; ``fetch.fetch_http`` asks the live one.
+    """
+    return _repair(spark, tables_dir, target).readings
+
+
+def season_repair_run(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Repair raw history, rebuild staged history and daily chill from it, and compare each location's season."""
+    raw = tables.all_history(spark, tables_dir)
+    repaired = raw.unionByName(_repair(spark, tables_dir, target).readings.drop("call"))
+    staged = tables.stored(staging.observed_hours(repaired), f"{STAGING}.stg_hourly_weather")
+    tables.stored(warehouse.daily_chill(staged), f"{WAREHOUSE}.daily_chill")
+    return repair.compare_seasons(staging.observed_hours(raw), staged, *SEASON)
+
+
 # ------------------------------------------------------------- incremental
 
 
@@ -557,6 +623,34 @@ def stream_daily_chill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return chill_stream.read_daily_chill(spark, table)
 
 
+def _history_streams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _landed(spark, tables_dir, "hourly_weather").unionByName(_landed(spark, tables_dir, "catchup_history"))
+
+
+def silent_locations(spark: SparkSession, tables_dir: str, after_hours: int = alerts.SILENT_AFTER_HOURS,
+                     target: str | None = None) -> DataFrame:
+    """Locations whose history loads stayed away for too long, from a stream over raw history."""
+    base = target or scratch_path(spark, "reports")
+    monitors.stream_reports(_landed(spark, tables_dir, "hourly_weather"), f"{base}/reports", f"{base}/progress")
+    return alerts.silences(monitors.read_reports(spark, f"{base}/reports"), after_hours)
+
+
+def rain_spells(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rain spells of each location, from a table of observed hours that streams over both histories keep current."""
+    base = target or scratch_path(spark, "rain")
+    monitors.stream_observed_hours(_history_streams(spark, tables_dir), f"{base}/hours", f"{base}/progress")
+    return rain.rain_spells(incremental.read_keyed(spark, f"{base}/hours"))
+
+
+def forecast_miss_alerts(spark: SparkSession, tables_dir: str, degrees: float = alerts.MISS_DEGREES,
+                         target: str | None = None) -> DataFrame:
+    """Observed hours that departed clearly from the last forecast issued before them, from streams over both sides."""
+    base = target or scratch_path(spark, "misses")
+    monitors.stream_observed_hours(_history_streams(spark, tables_dir), f"{base}/hours", f"{base}/hours-progress")
+    monitors.stream_issued_forecasts(_landed(spark, tables_dir, "forecast_5days"), f"{base}/issued", f"{base}/issued-progress")
+    return alerts.forecast_misses(incremental.read_keyed(spark, f"{base}/issued"), incremental.read_keyed(spark, f"{base}/hours"), degrees)
+
+
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings appended by the ingest stream over landed responses, with their target table."""
     base = scratch_path(spark, "ingest")

@@ -22,7 +22,7 @@ def _report(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _stage(raw_history: DataFrame, raw_forecast: DataFrame, as_of, namespace: str) -> tuple[dict, list]:
+def stage(raw_history: DataFrame, raw_forecast: DataFrame, as_of, namespace: str = STAGING) -> tuple[dict, list]:
     """Replace the staging tables; return the versions written and their row counts."""
     built, counts = {}, []
     for name, build in (
@@ -55,7 +55,7 @@ def refresh_staging(raw_history: DataFrame, raw_forecast: DataFrame, as_of, name
 
     The location table is built from the two staging tables just written.
     """
-    return _report(raw_history.sparkSession, _stage(raw_history, raw_forecast, as_of, namespace)[1])
+    return _report(raw_history.sparkSession, stage(raw_history, raw_forecast, as_of, namespace)[1])
 
 
 def refresh_warehouse(spark: SparkSession, staging_ns: str = STAGING, namespace: str = WAREHOUSE) -> DataFrame:
@@ -71,5 +71,5 @@ def refresh_warehouse(spark: SparkSession, staging_ns: str = STAGING, namespace:
 def nightly_refresh(raw_history: DataFrame, raw_forecast: DataFrame, as_of,
                     staging_ns: str = STAGING, namespace: str = WAREHOUSE) -> DataFrame:
     """Rebuild staging and then the warehouse from it in one ordered run."""
-    staged, counts = _stage(raw_history, raw_forecast, as_of, staging_ns)
+    staged, counts = stage(raw_history, raw_forecast, as_of, staging_ns)
     return _report(raw_history.sparkSession, counts + _model(staged, namespace))

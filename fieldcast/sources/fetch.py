@@ -141,6 +141,22 @@ def recorded_answers(requests: DataFrame, replies: DataFrame, timeout_s: float =
     )
 
 
+def recorded_calls(requests: DataFrame, replies: DataFrame, call: int, timeout_s: float = TIMEOUT_S) -> DataFrame:
+    """Answer each month's request with the ``call``-th recorded reply of the archive to its place and dates.
+
+    The archive knows no names, so every name at a place gets the same replies, from the first on.  A request
+    without such a reply, or with one that took longer than ``timeout_s``, gets a transport error and no body.
+    """
+    key = ["latitude", "longitude", "start_date", "end_date"]
+    nth = F.row_number().over(Window.partitionBy(*key).orderBy("reply_id"))
+    reply = replies.withColumn("__nth", nth).filter(F.col("__nth") == call).withColumnRenamed("endpoint", "__endpoint")
+    in_time = F.col("wait_seconds") <= timeout_s
+    error = F.when(F.col("reply_id").isNull(), F.lit("no reply")).when(~in_time, F.lit(f"no answer within {timeout_s:g} s"))
+    return requests.join(reply, key, "left").select(
+        "response_id", "run_id", *REQUEST_KEY, F.when(in_time, F.col("status")).alias("status"),
+        F.when(in_time, F.col("body")).alias("body"), error.alias("error"), F.lit(None).cast("timestamp_ntz").alias("fetched_at"))
+
+
 def replay_landed(requests: DataFrame, landed: DataFrame, attempt: int = 1) -> DataFrame:
     """Answer each request with its ``attempt``-th landed response (by fetch time, then id).
 

@@ -43,6 +43,11 @@ SERVICE_REPLIES = (
     "end_date date, forecast_days int, wait_seconds int, status int, body string"
 )
 
+ARCHIVE_REPLIES = (
+    "reply_id bigint, endpoint string, latitude double, longitude double, start_date date, end_date date, "
+    "wait_seconds int, status int, body string"
+)
+
 REQUEST = (
     "city string, latitude double, longitude double, endpoint string, start_date date, "
     "end_date date, forecast_days int, variables string, timezone string"
@@ -77,6 +82,8 @@ RAW_TABLES = {
     "forecast_5days": READING,
     "weather_snapshots": WEATHER_SNAPSHOTS,
     "service_replies": SERVICE_REPLIES,
+    "catchup_history": READING,
+    "archive_replies": ARCHIVE_REPLIES,
 }
 
 

@@ -29,6 +29,11 @@ def hourly_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "hourly_weather")
 
 
+def all_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw history with the loads that landed later, for the days that the forecasts cover."""
+    return hourly_weather(spark, tables_dir).unionByName(read_raw(spark, tables_dir, "catchup_history"))
+
+
 def forecast_5days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "forecast_5days")
 
@@ -48,6 +53,11 @@ def service_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "service_replies")
 
 
+def archive_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    allow_repeated_keys(spark)
+    return read_raw(spark, tables_dir, "archive_replies")
+
+
 def weather_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_raw(spark, tables_dir, "weather_sites")
 

@@ -12,7 +12,7 @@ from fieldcast.session import build_session
 from fieldcast.sources.tables import allow_repeated_keys
 
 RAW_TABLES = ["weather_sites", "api_responses", "hourly_weather", "forecast_5days", "weather_snapshots",
-              "service_replies"]
+              "service_replies", "catchup_history", "archive_replies"]
 
 
 def data_dir(scale: str) -> str:
