@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text handled at once by one task; a single longer text is handled alone.
@@ -21,6 +22,17 @@ _ARROW = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "stri
               pa.struct([("start", pa.int64()), ("length", pa.int64()), ("period", pa.int64())]))}
 
 
+def among_others(rows: DataFrame, used: list[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``step`` applied to ``rows``, which returns some of them with new values in the columns ``used``.
+
+    All other columns travel in one struct, so none of their names can clash with what ``step`` adds.
+    """
+    others = [c for c in rows.columns if c not in used]
+    struct = F.struct(*(F.col(f"`{c}`") for c in others)) if others else F.lit(0)
+    out = step(rows.select(*(F.col(f"`{c}`") for c in used), struct.alias("__others")))
+    return out.select(*(F.col(f"`{c}`") if c in used else F.col("__others").getField(c).alias(c) for c in rows.columns))
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of every value; null counts as empty."""
     return pc.fill_null(column.cast(pa.string()), "").cast(pa.binary()).to_pylist()

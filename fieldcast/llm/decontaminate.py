@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.llm.batches import add_columns, text_bytes
+from fieldcast.llm.batches import add_columns, among_others, text_bytes
 
 WINDOW = 10
 # Item text held by one automaton; larger benchmarks are scanned in several blocks.
@@ -201,12 +201,11 @@ def _without(text: str | None, hits: list[int], shortest: int) -> str | None:
 
 def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", shortest: int = 1, coverage: float = 0.8,
                  **names) -> DataFrame:
-    """Cut test items out of ``docs``; keeps the columns of ``docs``.
+    """Cut test items out of ``docs``; keeps the columns of ``docs``, whatever their names.
 
     Hit runs of at least ``shortest`` words are cut from the text, and a text
     of which more than ``coverage`` of the words are hit is dropped whole.
     """
-    found = find_items(docs, items, text=text, **names).where(hit_count() <= coverage * F.col("n_words"))
 
     def make():
         def work(part: pa.RecordBatch) -> dict:
@@ -215,4 +214,8 @@ def remove_items(docs: DataFrame, items: DataFrame, text: str = "text", shortest
 
         return work
 
-    return add_columns(found, text, make, f"`{text}` string").select(*docs.columns)
+    def cut(rows: DataFrame) -> DataFrame:
+        found = find_items(rows, items, text=text, **names).where(hit_count() <= coverage * F.col("n_words"))
+        return add_columns(found, text, make, f"`{text}` string")
+
+    return among_others(docs, [text], cut)

@@ -10,12 +10,13 @@ temperature and the confidence below which a prediction should be rejected.
 
 from __future__ import annotations
 
-import re
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fieldcast.llm.batches import add_columns, map_texts, text_bytes
 from fieldcast.llm.samples import sample_per_label
@@ -23,9 +24,10 @@ from fieldcast.llm.samples import sample_per_label
 BUCKETS = 4096
 DIMENSIONS = 16
 PER_LANGUAGE = 1000  # training texts of each language at most
+TRAINING_TEXTS = 8000  # of all languages together, 16 KB each
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _FOLD = np.full(256, 32, np.uint32)
 _FOLD[97:123] = _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
@@ -99,8 +101,13 @@ def train(languages: list[str], bags: np.ndarray, target: np.ndarray, epochs: in
 
 def fit_languages(rows: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
                   per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Train on a sample of at most about ``per_language`` texts of each non-null language."""
-    sample = sample_per_label(rows.select(key, text, lang).where(f"`{lang}` is not null"), lang, key, per_language)
+    """Train on a sample of at most about ``per_language`` texts of each non-null language.
+
+    With many languages each gets fewer, so that the sample stays below about ``TRAINING_TEXTS``.
+    """
+    told = rows.select(key, text, lang).where(f"`{lang}` is not null")
+    languages = told.agg(F.count_distinct(lang)).first()[0]
+    sample = sample_per_label(told, lang, key, min(per_language, TRAINING_TEXTS // max(languages, 1)))
 
     def make():
         def work(part: pa.RecordBatch) -> dict:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm import graph
-from fieldcast.llm.batches import add_columns, text_bytes
+from fieldcast.llm.batches import add_columns, among_others, text_bytes
 from fieldcast.llm.storage import numbered, stored
 
 SHINGLE_WORDS = 4
@@ -234,14 +234,17 @@ def group_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     return prints.join(named, "simhash").select(doc_id, "simhash", "component_id")
 
 
-def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
+def keep_one_each(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
     """Keep one document of every near-duplicate group: that with the smallest id.
 
-    A document without an id stays only if its whole group has none.  Of rows
-    with the same id in one group, one stays.
+    A document without an id stays only if its whole group has none.  Of rows with the same id in one
+    group, one stays.  Keeps the columns of ``docs``, whatever their names.
     """
-    rows = numbered(docs, "documents")
     key = F.struct(F.col(doc_id).isNull().alias("missing"), F.col(doc_id).alias("id"), F.col("__row").alias("row"))
-    groups = group_near_duplicates(rows.withColumn("__key", key), "__key", **options)
-    kept = groups.where("__key.row = component_id.row").select(F.col("__key.row").alias("__row"))
-    return rows.join(kept, "__row", "left_semi").select(*docs.columns)
+
+    def choose(rows: DataFrame) -> DataFrame:
+        rows = numbered(rows, "documents")
+        groups = group_near_duplicates(rows.withColumn("__key", key), "__key", text, **options)
+        return rows.join(groups.where("__key.row = component_id.row").select(F.col("__key.row").alias("__row")), "__row", "left_semi")
+
+    return among_others(docs, [doc_id, text], choose)

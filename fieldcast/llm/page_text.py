@@ -1,17 +1,17 @@
 """Main text of web pages by site style trees.
 
 The element trees of all pages of a host are merged by path (tag, class and id of every
-element down to a block).  A path's importance is the share of pages that don't show the most
-common thing there: the most common text (content) or sequence of elements around it
-(presentation), whichever is rarer.  It doesn't depend on how many pages a host has.  Branches
-that look and read alike on nearly every page are dropped, and so is a text that most pages of
+element down to a block).  A path's importance is the entropy, in bits, of what pages show
+there: of its texts (content) or of the elements below it (presentation), whichever is greater.
+The bound is a fixed number of bits, so a path with a few equally common texts is kept however many pages
+a host has.  Branches that look and read alike on nearly every page are dropped, and so is a text that most pages of
 the host repeat at one path.  Both are judged over different surroundings, so that copies of a
-page don't make its article look like a notice, and only on hosts with enough pages.
+page don't make its article look like a notice.  A path seen once tells nothing and stays.
 
 Where a page declares a role, the role decides: menus, footers, sidebars and forms are never
-text, nor are the comments in an article, and if there is an ``article`` or ``main``, only that
+text, nor are adverts and comments in an article that are named so, and if there is an ``article`` or ``main``, only that
 is, whatever other pages repeat.  Other names of classes and ids decide nothing, since a word in
-them can mean anything; parts of an article that sound like an advert or menu are judged as above.  Null and
+them can mean anything; parts of an article that sound like a notice or menu are judged as above.  Null and
 empty pages give an empty text; broken markup is read as a browser would, as far as it goes.
 """
 
@@ -26,12 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm.batches import add_columns, map_texts
-from fieldcast.llm.storage import stored
-from fieldcast.operators.joins import broadcast_if_small
+from fieldcast.llm.storage import broadcast_if_light, stored
 
-PAGES = 10  # different surroundings a host needs before anything is dropped by importance
-IMPORTANCE = 0.3  # lower branches go
-REPEATED = 0.6  # share of a host's pages that makes a text a notice
+IMPORTANCE = 0.9  # bits; lower branches go
+REPEATED = 0.6  # share of a host's pages that makes a text a notice, if it is seen three times
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -42,7 +40,9 @@ _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in ("script", "style", "tex
 _NEVER = set("head nav footer aside form button select template dialog menu svg object canvas".split())
 _MAIN = {"article", "main"}
 _ROLES = set("navigation banner contentinfo complementary search form dialog alert menu menubar toolbar".split())
-_COMMENTS = set("comment comments disqus replies respond".split())  # as a whole class or id
+# Whole classes or ids of adverts and of reader comments.
+_NOT_TEXT = re.compile("ads?|adverts?|advertisement|advertising|adsense|adsbygoogle|sponsored|disqus(?:_thread)?|replies|respond|"
+                       "(?:(?:user|reader|post|article)[-_]?)?comments?(?:[-_]?(?:list|area|section|thread|wrap|wrapper|container|box|form))?")
 _SUSPECT = set("""
 ad ads adsense advert advertisement advertising sponsor sponsored promo promotion banner menu nav navbar navigation
 breadcrumb breadcrumbs sidebar footer cookie cookies consent notice popup modal overlay newsletter subscribe
@@ -63,7 +63,7 @@ def _state(tag: str, attributes: str, above: int) -> tuple[str, int]:
     names = {k.lower(): v.strip("\"'").lower() for k, v in _NAMES.findall(attributes)}
     style = ".".join([tag, *(re.sub(r"[0-9]+", "0", names[k]) for k in ("class", "id") if k in names)])
     own = {w for k in ("class", "id") if k in names for w in names[k].split()}
-    if above < 0 or tag in _NEVER or names.get("role") in _ROLES or above > 0 and tag not in _MAIN and own & _COMMENTS:
+    if above < 0 or tag in _NEVER or names.get("role") in _ROLES or above > 0 and tag not in _MAIN and any(map(_NOT_TEXT.fullmatch, own)):
         return style, -1
     if tag == "header" and above == 0:
         return style, -1
@@ -152,7 +152,7 @@ def unimportant_nodes(pages: DataFrame, page: str = "html") -> DataFrame:
                         around = _hash(*(t for _, t, _ in found[max(0, i - 1) : i]), "|", *(t for _, t, _ in found[i + 1 : i + 2]))
                         rows.add((_hash(path), 1, _hash(path, text), around))
                 for path in {p for p, _, sure in found if not sure}:
-                    shape = _hash(*(p for p, _, _ in found if p.startswith(path.rpartition("/")[0])))
+                    shape = _hash(*(p for p, _, _ in found if p == path or p.startswith(f"{path}/")))
                     rows.add((_hash(path), 2, shape, whole))
                 for row in rows:
                     for k, v in zip(out, (host, *row)):
@@ -165,19 +165,19 @@ def unimportant_nodes(pages: DataFrame, page: str = "html") -> DataFrame:
                      "host string, path bigint, kind int, value bigint, around bigint")
     values = stored(rows.distinct().groupBy("host", "path", "kind", "value").agg(F.count("*").alias("n")), "style-tree")
     total = F.sum("n")
-    spread = 1 - F.max("n") / total
-    nodes = (values.where("kind > 0").groupBy("host", "path", "kind").agg(spread.alias("importance"), total.alias("n"))
+    entropy = F.log2(total) - F.sum(F.col("n") * F.log2("n")) / total
+    nodes = (values.where("kind > 0").groupBy("host", "path", "kind").agg(entropy.alias("importance"), total.alias("n"))
              .groupBy("host", "path").agg(F.max("importance").alias("importance"), F.max("n").alias("n")))
-    alike = nodes.where((F.col("n") >= PAGES) & (F.col("importance") < IMPORTANCE)).select("host", F.col("path").alias("node"))
-    seen = values.where("kind = 0").groupBy("host").agg(F.sum("n").alias("pages")).where(F.col("pages") >= PAGES)
-    notices = (values.where((F.col("kind") == 1) & (F.col("n") >= REPEATED * PAGES)).join(seen, "host")
+    alike = nodes.where((F.col("n") > 1) & (F.col("importance") < IMPORTANCE)).select("host", F.col("path").alias("node"))
+    seen = values.where("kind = 0").groupBy("host").agg(F.sum("n").alias("pages"))
+    notices = (values.where((F.col("kind") == 1) & (F.col("n") >= 3)).join(seen, "host")
                .where(F.col("n") >= REPEATED * F.col("pages")).select("host", F.col("value").alias("node")))
     return alike.union(notices).groupBy("host").agg(F.collect_set("node").alias("dropped"))
 
 
 def add_main_text(pages: DataFrame, page: str = "html") -> DataFrame:
     """Add ``text``, the blocks of the page's main text joined by blanks.  ``pages`` needs a column ``url``."""
-    low = broadcast_if_small(stored(unimportant_nodes(pages, page), "style-tree"), 100_000)
+    low = broadcast_if_light(stored(unimportant_nodes(pages, page), "style-tree"), "dropped")
     hosted = pages.withColumn("__host", _host())
     rows = hosted.join(low.withColumnRenamed("host", "__host").withColumnRenamed("dropped", "__dropped"), "__host", "left")
 

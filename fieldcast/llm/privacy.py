@@ -28,9 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm import words
-from fieldcast.llm.batches import add_columns, map_texts, text_bytes
-from fieldcast.llm.storage import numbered, stored
-from fieldcast.operators.joins import broadcast_if_small
+from fieldcast.llm.batches import add_columns, among_others, map_texts, text_bytes
+from fieldcast.llm.storage import broadcast_if_light, numbered, stored
 
 KINDS = ("email", "ip", "card", "phone", "term", "clue")
 NEAR_WORDS = 4  # a term this close to an entity occurs with it
@@ -264,7 +263,8 @@ def add_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> Da
     kind = F.when(F.col("share") >= REMOVE_SHARE, "clue").otherwise("term")
     more = (map_texts(rows, text, places, "id bigint, term bigint, a bigint, b bigint").join(revealing, "term")
             .groupBy("id").agg(F.collect_list(F.concat_ws(":", kind, "a", "b")).alias("more_spans")))
-    found = found.join(broadcast_if_small(stored(more, "terms"), 100_000), F.col(doc_id) == F.col("id"), "left").drop("id")
+    more = broadcast_if_light(stored(more.withColumnRenamed("id", "__id"), "terms"), "more_spans")
+    found = found.join(more, F.col(doc_id) == F.col("__id"), "left").drop("__id")
     part = lambda s, i: F.split(s, ":")[i]
     keyed = F.transform(F.concat("spans", F.coalesce("more_spans", F.array())),
                         lambda s: F.struct(part(s, 1).cast("int"), F.array_position(F.lit([*KINDS]), part(s, 0)), s.alias("span")))
@@ -281,13 +281,14 @@ def _without(text: str | None, spans: list[str]) -> str | None:
 
 
 def sanitise(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace entities and revealing terms by their kind and cut clues out; keeps the columns of ``docs``.
+    """Replace entities and revealing terms by their kind and cut clues out.
 
-    No ids are needed.
+    Keeps the columns of ``docs``, whatever their names; no ids are needed.
     """
 
     def make():
         return lambda part: {text: [_without(t, s) for t, s in
                                     zip(part.column(text).to_pylist(), part.column("spans").to_pylist())]}
 
-    return add_columns(add_spans(numbered(docs, "documents"), "__row", text), text, make, f"`{text}` string").select(*docs.columns)
+    return among_others(docs, [text], lambda rows: add_columns(
+        add_spans(numbered(rows, "documents"), "__row", text), text, make, f"`{text}` string"))

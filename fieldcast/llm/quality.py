@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fieldcast.llm import words
-from fieldcast.llm.batches import add_columns, map_texts, text_bytes
+from fieldcast.llm.batches import add_columns, among_others, map_texts, text_bytes
 from fieldcast.llm.samples import sample_per_label
 
 SAMPLE = 8000  # trusted texts, and unlabelled texts, learned from at most
@@ -170,3 +170,8 @@ def add_quality(docs: DataFrame, model: QualityModel | None, text: str = "text",
 
     return add_columns(docs, text, make, "quality_score double",
                        keep=(lambda out: out["quality_score"] >= 0.5) if good_only else None)
+
+
+def keep_good(docs: DataFrame, model: QualityModel | None, text: str = "text") -> DataFrame:
+    """The documents that ``model`` scores 0.5 or more; keeps their columns, whatever their names."""
+    return among_others(docs, [text], lambda rows: add_quality(rows, model, text, good_only=True))

@@ -18,3 +18,9 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def numbered(df: DataFrame, purpose: str) -> DataFrame:
     """``df``, stored with a unique number ``__row`` for each row, for tables whose ids are missing or repeated."""
     return stored(df.withColumn("__row", F.monotonically_increasing_id()), purpose)
+
+
+def broadcast_if_light(rows: DataFrame, lists: str, most: int = 1_000_000) -> DataFrame:
+    """Mark stored ``rows`` for broadcast if they and the elements of their column ``lists`` number at most ``most``."""
+    size = rows.agg(F.sum(F.size(lists) + 1)).first()[0] or 0
+    return F.broadcast(rows) if size <= most else rows

@@ -106,17 +106,21 @@ def _integers(ids: pa.Array, vectors: pa.Array, scale: float) -> tuple[np.ndarra
 
 
 def _blocks(parts: Iterator[pa.RecordBatch], scale: float) -> Iterator[BitSlicedIndex]:
+    def index() -> Iterator[BitSlicedIndex]:
+        table = pa.Table.from_batches(held).combine_chunks()
+        ids, rows = _integers(table.column(0).chunk(0), table.column(1).chunk(0), scale)
+        if len(ids):  # a block may hold no usable vector
+            yield BitSlicedIndex(ids, rows)
+
     held, n = [], 0
     for part in parts:
         held.append(part)
         n += part.num_rows
         if n >= BLOCK_ROWS:
-            table = pa.Table.from_batches(held).combine_chunks()
-            yield BitSlicedIndex(*_integers(table.column(0).chunk(0), table.column(1).chunk(0), scale))
+            yield from index()
             held, n = [], 0
     if n:
-        table = pa.Table.from_batches(held).combine_chunks()
-        yield BitSlicedIndex(*_integers(table.column(0).chunk(0), table.column(1).chunk(0), scale))
+        yield from index()
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256, key: str = "vec_id",
@@ -139,8 +143,6 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
 
         def search(parts: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             for index in _blocks(parts, scale):
-                if not len(index.ids):
-                    continue
                 wide = max(index.rows.shape[1], sent.value[1].shape[1])
                 if index.rows.shape[1] < wide:
                     index = BitSlicedIndex(index.ids, np.pad(index.rows, ((0, 0), (0, wide - index.rows.shape[1]))))

@@ -36,6 +36,14 @@ def test_style_tree_drops_what_all_pages_repeat(spark):
     assert page_text.add_main_text(pages.limit(0)).count() == 0
 
 
+def test_style_tree_removes_a_notice_from_articles_of_a_small_host(spark):
+    page = ("<article><h2>Tips</h2><p>Story {0}</p><div class='newsletter-box'>Get our letter</div>{1}<div class='share-price'>Up {0}</div>"
+            "<ol class='comment-list'><li>Nice {0}</ol><div class='ad'>Buy {0}</div></article>")
+    rows = [("https://a.example/", page.format(i, "<p>More</p>" * i)) for i in range(3)] + [("https://b.example/", page.format(9, ""))]
+    got = {r.html: r.text for r in page_text.add_main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert [got[html] for _, html in rows] == [f"Tips Story {i}{' More' * i} Up {i}" for i in range(3)] + ["Tips Story 9 Get our letter Up 9"]
+
+
 def test_names_of_classes_do_not_remove_an_article_or_its_heading():
     assert text("<div class='content has-sidebar'>no<article><p>yes</p></article></div>") == "yes"
     assert text("<article><header class='entry-header'><h1>Title</h1></header><div class='share-price'>up</div>"

@@ -25,5 +25,6 @@ def test_same_as_brute_force(spark, monkeypatch, block, at_once):
             best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
             want |= {(q, r + 1, i, -s) for r, (s, i) in enumerate(best)}
     assert {tuple(r) for r in got.collect()} == want
+    assert topk.top_k(vectors.where("vec_id = 520 or vec_id = 530").coalesce(1), vectors).count() == 0
     assert topk.top_k(vectors.limit(0), vectors.limit(0)).count() == 0
     assert topk.top_k(vectors.where("vec_id < 3"), vectors.where("vec_id = 0")).count() == 2
