@@ -2,7 +2,7 @@
 
 Good texts are kept, one of each near-duplicate group stays, benchmark passages
 and personal data are cut out, and what is left is encoded.  Every stage reads
-what the one before it wrote, so a stop costs one stage at most.
+what the one before it wrote, so lost executors cost one stage at most; a new run starts anew.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop documents that the quality model rejects."""
     trusted = spark.read.parquet(table_path(sf_dir, "labels")).where("quality = 1").select("doc_id")
     model = quality.fit_quality(docs, trusted)
-    return quality.add_quality(docs, model, good_only=True).select(*docs.columns)
+    return quality.keep_good(docs, model)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
