@@ -3,7 +3,8 @@
 A text is cut by the split pattern and every distinct piece becomes rows of
 (piece, position, token), at first one row per byte.  A recursive query joins
 neighbouring tokens with the merge table and contracts each piece's pair of
-lowest rank, leftmost first, until none is left.  Decoding joins the ids with the
+lowest rank, leftmost first, until none is left.  Very long pieces are contracted in
+overlapping windows, which are joined where they agree.  Decoding joins the ids with the
 vocabulary and puts their bytes together in order.
 
 Each task has its own in-process DuckDB on one thread, works on bounded runs of
@@ -28,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 # Distinct pieces remembered by a task, and bytes of new pieces contracted by one query.
 REMEMBERED = 350_000
 QUERY_BYTES = 150_000
-LONG_PIECE = 64
+LONG_PIECE = 128
 
 # Each step contracts the leftmost pair of lowest rank of every piece that has a pair left.
 _CONTRACT = """
@@ -86,6 +87,7 @@ def _database() -> duckdb.DuckDBPyConnection:
     db.execute("SET threads = 1")
     db.execute("SET memory_limit = '300MB'")
     db.execute("SET enable_progress_bar = false")
+    db.execute("SET temp_directory = ''")  # nothing is spilled to the machine's own disk
     return db
 
 
@@ -121,6 +123,9 @@ class _Encoder:
         rows = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
                 if t[:i] in ranks and t[i:] in ranks]
         first, second, merged = np.array(rows, np.int32).reshape(-1, 3).T
+        self.length = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, rank in ranks.items():
+            self.length[rank] = len(token)
         least = np.full(max(ranks.values()) + 1, 2**31 - 1)
         np.minimum.at(least, first, merged)
         np.minimum.at(least, second, merged)
@@ -145,23 +150,59 @@ class _Encoder:
         out = self.db.execute(query).fetchnumpy()
         return np.bincount(out["piece"], minlength=len(pieces)), out["token"].astype(np.int32)
 
+    def _contract_long(self, piece: bytes, half: int = LONG_PIECE // 2) -> np.ndarray:
+        """Tokens of a long piece, from those of windows that overlap by ``half``.
+
+        Tokens are the right ones for a piece exactly if any two neighbours are right for their own bytes.
+        Two windows that share two neighbouring tokens can thus be joined between them.
+        """
+        if 2 * half >= len(piece):
+            return self._contract([piece])[1]
+        starts = range(0, len(piece) - half, half)
+        windows = [piece[a : a + 2 * half] for a in starts]
+        per = max(1, QUERY_BYTES // (2 * half))
+        found = [self._contract(windows[i : i + per]) for i in range(0, len(windows), per)]
+        sizes, tokens = (np.concatenate(x) for x in zip(*found))
+        ends, last = np.cumsum(sizes), np.cumsum(self.length[tokens])
+        joined, seen = [], 0  # tokens, and the place up to which they are settled
+        for k, start in enumerate(starts):
+            own = tokens[ends[k] - sizes[k] : ends[k]]
+            cut = last[ends[k] - sizes[k] : ends[k]] - last[ends[k] - 1] + start + len(windows[k])
+            first = int(np.searchsorted(cut, seen, "right")) if k else 0
+            upto = len(own)
+            if k + 1 < len(starts):
+                other = tokens[ends[k] : ends[k + 1]]
+                other_cut = last[ends[k] : ends[k + 1]] - last[ends[k + 1] - 1] + starts[k + 1] + len(windows[k + 1])
+                _, a, b = np.intersect1d(cut[:-1], other_cut[:-1], return_indices=True)
+                same = (own[a] == other[b]) & (own[a + 1] == other[b + 1]) & (cut[a] > seen)
+                if not same.any():
+                    return self._contract_long(piece, 16 * half)
+                upto = int(a[same.argmax()]) + 1
+                seen = int(cut[upto - 1])
+            joined.append(own[first:upto])
+        return np.concatenate(joined)
+
     def _learn(self, pieces: list[str]) -> None:
         sizes, tokens, some, held = [self.size], [self.tokens], [], 0
         whole = [self.ranks.get(p.encode()) for p in pieces]
         known = [p for p, r in zip(pieces, whole) if r is not None]
         sizes.append(np.ones(len(known), np.int64))
         tokens.append(np.array([r for r in whole if r is not None], np.int32))
-        new = sorted((p for p, r in zip(pieces, whole) if r is None), key=len)
+        new = sorted((p for p, r in zip(pieces, whole) if r is None), key=lambda p: len(p.encode()))
+        long = [p for p in new if len(p.encode()) > LONG_PIECE]
+        new = new[: len(new) - len(long)]
         for i, p in enumerate(new):
             some.append(p.encode())
             held += len(some[-1])
-            longer = i + 1 < len(new) and len(p) <= LONG_PIECE < len(new[i + 1])
-            if held >= QUERY_BYTES or longer or i == len(new) - 1:
+            if held >= QUERY_BYTES or i == len(new) - 1:
                 size, token = self._contract(some)
                 sizes.append(size)
                 tokens.append(token)
                 some, held = [], 0
-        for p in known + new:
+        for p in long:
+            tokens.append(self._contract_long(p.encode()))
+            sizes.append(np.array([len(tokens[-1])]))
+        for p in known + new + long:
             self.number[p] = len(self.number)
         self.size, self.tokens = np.concatenate(sizes), np.concatenate(tokens)
         self.start = np.cumsum(self.size) - self.size

@@ -35,3 +35,14 @@ def test_forgetting_pieces_changes_nothing(monkeypatch, vocabulary):
     encoder = bpe.Vocabulary(vocabulary.ranks).encoder
     first = [encoder([t])[1].tolist() for t in ("unforgettable thing", "another", "unforgettable thing")]
     assert first[0] == first[2]
+
+
+def test_very_long_words_as_the_library_encodes_them():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = bpe.read_vocabulary(path)
+    plain = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    rng = random.Random(7)
+    parts = ["weather", "ing", "مطر", "naïve", "the", "x", "漢"]
+    for n in (40, 129, 700, 20_000):
+        for text in ("".join(rng.choices("abcdefgh", k=n)), "".join(rng.choices(parts, k=n // 4)), "-" * n, ("ab" * 9 + "c") * (n // 19)):
+            assert vocabulary.encoder([text])[1].tolist() == plain.encode_ordinary(text)
