@@ -6,10 +6,12 @@ uniform share.  The mixture depends on how often the context was seen: contexts
 buckets by frequency, and expectation-maximisation learns each bucket's weights on
 deleted counts, that is, on each training word with its own occurrence left out.
 
-Texts are packed once into stored runs of a few megabytes.  Each pack asks for the counts
-of its distinct words and pairs, sorted by hash and cut by hash range; one task per range
-adds up what all packs sent and answers each pack in its own order.  So words are compared as
-arrays, frequent words cost one entry per pack, and no task sees more than one range.
+Texts are packed once into stored runs of a few megabytes.  Each pack lists its distinct
+words and pairs by rising hash and asks for their counts in all packs.  Lists are added up in
+levels: up to about 256 lists of one block meet, each cut into 256 hash ranges, and the sums of
+each range go on as one list to the next level, until a single block is left.  Answers return
+the same way.  So a pack sends the same number of rows whatever the size of the corpus, a task
+holds about one pack's worth of entries, and a frequent word costs one entry per pack.
 
 Words are separated by white space, with A-Z lower-cased; every text ends with one end token.
 Null and empty texts have just that token.
@@ -30,19 +32,23 @@ from fieldcast.llm.batches import map_texts, text_bytes
 from fieldcast.llm.storage import stored
 
 PACK_BYTES = 8_000_000
-RANGE_BYTES = 32_000_000  # packed text per hash range
+FAN_BITS = 8  # lists that meet at a level, and hash ranges that each is cut into, as a power of two
 BUCKETS = 24  # of context frequency, by powers of two
 END = np.uint64(0x5851F42D4C957F2D)
 START = np.uint64(0x14057B7EF767814F)
 
 
 def _planes(x: np.ndarray) -> bytes:
-    """All lowest bytes, then all second bytes, and so on: small numbers compress well this way."""
-    return np.ascontiguousarray(x).view(np.uint8).reshape(len(x), x.itemsize).T.tobytes()
+    """The bytes that each number takes, then all lowest bytes, all second bytes and so on: this compresses well."""
+    width = max((int(x.max()).bit_length() + 7) // 8, 1) if len(x) else 1
+    return bytes([width]) + x.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
 
 
-def _numbers(data: bytes, kind: type) -> np.ndarray:
-    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind)[:, 0]
+def _numbers(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, : data[0]] = planes.T
+    return out.view(np.uint64)[:, 0]
 
 
 class Mixture(NamedTuple):
@@ -116,9 +122,42 @@ def _packed(docs: DataFrame, text: str) -> DataFrame:
                      PACK_BYTES)
 
 
-def _asked(packs: DataFrame, ranges: int) -> DataFrame:
-    """One row per pack, order and hash range: distinct grams and their training counts."""
-    bounds = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+class _Level(NamedTuple):
+    """Where lists meet: the node ``part`` is a hash range, numbered after its order, times ``blocks`` plus a block."""
+
+    depth: int
+    blocks: int
+    bits: int
+
+    def sent(self, sender: int, span: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """The rows that bring the list of range ``span`` to the nodes of one block; ranges without grams send none."""
+        known = self.bits * (self.depth + 1)
+        low = (span << self.bits) % (1 << known)
+        bounds = np.array([(low + i) << (64 - known) for i in range(1, 1 << self.bits)], np.uint64)
+        cuts = [0, *np.searchsorted(grams, bounds).tolist(), len(grams)]
+        runs = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+        block = sender % self.blocks
+        return pa.RecordBatch.from_pydict(
+            {"part": pa.array([((span << self.bits) + i) * self.blocks + block for i, _, _ in runs], pa.int64()),
+             "sender": pa.array([sender] * len(runs), pa.int64()),
+             "grams": pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for _, a, b in runs], pa.binary()),
+             "counts": pa.array([_planes(counts[a:b]) for _, a, b in runs], pa.binary())})
+
+
+_ASKED = "part bigint, sender bigint, grams binary, counts binary"
+_ANSWERED = "sender bigint, part bigint, counts binary, distinct bigint, tokens bigint"
+
+
+def _levels(packs: int) -> list[_Level]:
+    levels, blocks = [], packs
+    while not levels or blocks > 1:
+        blocks = max(-(-blocks >> FAN_BITS), 1)
+        levels.append(_Level(len(levels), blocks, FAN_BITS))
+    return levels
+
+
+def _asked(packs: DataFrame, level: _Level) -> DataFrame:
+    """Distinct words and pairs of each pack with their training counts, sent to the first level."""
 
     def ask(parts):
         for part in parts:
@@ -127,28 +166,52 @@ def _asked(packs: DataFrame, ranges: int) -> DataFrame:
                 trained = np.repeat(train, pack.size)
                 for order in (0, 1):
                     grams = pack.grams[order]
-                    count = np.bincount(pack.place[order][trained], minlength=len(grams)).astype(np.uint32)
-                    cuts = [0, *np.searchsorted(grams, bounds).tolist(), len(grams)]
-                    yield pa.RecordBatch.from_pydict(
-                        {"part": pa.array([order * ranges + i for i in range(ranges)], pa.int32()),
-                         "pack": pa.array([row["pack"]] * ranges),
-                         "grams": pa.array([_planes(np.diff(grams[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]),
-                         "counts": pa.array([_planes(count[a:b]) for a, b in zip(cuts, cuts[1:])])})
-
-    return packs.mapInArrow(ask, "part int, pack bigint, grams binary, counts binary")
-
-
-def _answer(rows: pa.Table) -> pa.Table:
-    """Total training counts for every pack that asked; sums over the range stand in the first row."""
-    asked = [np.cumsum(_numbers(b, np.uint64), dtype=np.uint64) for b in rows["grams"].to_pylist()]
-    counts = np.concatenate([_numbers(b, np.uint32) for b in rows["counts"].to_pylist()])
-    _, place = np.unique(np.concatenate(asked), return_inverse=True)
-    total = np.bincount(place, weights=counts)
-    cuts = np.cumsum([0, *map(len, asked)])
-    answers = [_planes(total[place[a:b]].astype(np.uint32)) for a, b in zip(cuts, cuts[1:])]
-    rest = [0] * (len(asked) - 1)
-    return pa.table({"pack": rows["pack"], "part": rows["part"], "counts": answers,
-                     "distinct": [int((total > 0).sum()), *rest], "tokens": [int(total.sum()), *rest]})
+                    count = np.bincount(pack.place[order][trained], minlength=len(grams))
+                    yield level.sent(row["pack"], order, grams, count)
+
+    return packs.mapInArrow(ask, _ASKED)
+
+
+def _met(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct grams of a node's lists, their summed counts, each entry's place among them, and where lists begin and end."""
+    lists = [np.cumsum(_numbers(b), dtype=np.uint64) for b in rows["grams"].to_pylist()]
+    counts = np.concatenate([_numbers(b) for b in rows["counts"].to_pylist()])
+    grams, place = np.unique(np.concatenate(lists), return_inverse=True)
+    return grams, np.bincount(place, weights=counts).astype(np.uint64), place, np.cumsum([0, *map(len, lists)])
+
+
+def _answer(rows: pa.Table, total: np.ndarray, place: np.ndarray, cuts: np.ndarray, distinct: int, tokens: int) -> pa.Table:
+    """``total`` in each list's own order; the sums over the node stand in the first row."""
+    rest = [0] * (rows.num_rows - 1)
+    return pa.table({"sender": rows["sender"], "part": rows["part"],
+                     "counts": pa.array([_planes(total[place[a:b]]) for a, b in zip(cuts, cuts[1:])], pa.binary()),
+                     "distinct": [distinct, *rest], "tokens": [tokens, *rest]})
+
+
+def _answers(asked: DataFrame, levels: list[_Level]) -> DataFrame:
+    """Training counts over all packs for every list of ``asked``, which stands at the first of ``levels``."""
+    here, *above = levels
+
+    def finish(rows: pa.Table) -> pa.Table:
+        _, total, place, cuts = _met(rows)
+        return _answer(rows, total, place, cuts, int((total > 0).sum()), int(total.sum()))
+
+    if not above:
+        return asked.groupBy("part").applyInArrow(finish, _ANSWERED)
+    asked = stored(asked, "lists")
+
+    def pass_on(rows: pa.Table) -> pa.Table:
+        grams, total, _, _ = _met(rows)
+        part = rows["part"][0].as_py()
+        return pa.Table.from_batches([above[0].sent(part, part // here.blocks, grams, total)])
+
+    def hand_back(rows: pa.Table, got: pa.Table) -> pa.Table:
+        _, _, place, cuts = _met(rows)
+        total = np.concatenate([_numbers(b) for b in got.sort_by("part")["counts"].to_pylist()])
+        return _answer(rows, total, place, cuts, sum(got["distinct"].to_pylist()), sum(got["tokens"].to_pylist()))
+
+    answers = _answers(asked.groupBy("part").applyInArrow(pass_on, _ASKED), above)
+    return asked.groupBy("part").cogroup(answers.groupBy("sender")).applyInArrow(hand_back, _ANSWERED)
 
 
 def _counted(packs: DataFrame, answers: DataFrame) -> DataFrame:
@@ -157,23 +220,23 @@ def _counted(packs: DataFrame, answers: DataFrame) -> DataFrame:
     def join(own: pa.Table, got: pa.Table) -> pa.Table:
         pack, ids, train = _unpack(own.to_pylist()[0])
         got = got.sort_by("part")
-        counts = np.concatenate([_numbers(b, np.uint32) for b in got["counts"].to_pylist()])
+        counts = np.concatenate([_numbers(b) for b in got["counts"].to_pylist()])
         word = counts[: len(pack.grams[0])][pack.place[0]]
         pair = counts[len(pack.grams[0]) :][pack.place[1]]
         ends = (pack.first + pack.size).tolist()
         split = lambda x: [_planes(x[a:b]) for a, b in zip(pack.first.tolist(), ends)]
         return pa.table({"id": ids, "train": train, "of_word": split(word), "of_pair": split(pair)})
 
-    return packs.groupBy("pack").cogroup(answers.select("pack", "part", "counts").groupBy("pack")).applyInArrow(
+    return packs.groupBy("pack").cogroup(answers.select("sender", "part", "counts").groupBy("sender")).applyInArrow(
         join, "id bigint, train boolean, of_word binary, of_pair binary")
 
 
 def _token_counts(part: pa.RecordBatch, ends: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Tokens per text, and each token's counts: of the word, of the pair and of its context."""
-    own = part.column("of_word").to_pylist()
-    size = np.array([len(b) // 4 for b in own])
-    word, pair = (np.concatenate([np.zeros(0, np.uint32), *(_numbers(b, np.uint32) for b in x)])
-                  for x in (own, part.column("of_pair").to_pylist()))
+    own = [_numbers(b) for b in part.column("of_word").to_pylist()]
+    size = np.array([len(x) for x in own], np.int64)
+    word, pair = (np.concatenate([np.zeros(0, np.uint64), *x])
+                  for x in (own, map(_numbers, part.column("of_pair").to_pylist())))
     context = np.roll(word, 1)
     context[np.cumsum(size) - size] = ends  # a start stands before each text, as often as an end after it
     return size, word, pair, context
@@ -223,12 +286,10 @@ def score_texts(docs: DataFrame, train: str, doc_id: str = "doc_id", text: str =
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("id"), text, F.coalesce(train, F.lit(False)).alias("train"))
     packs = stored(_packed(rows, text), "packs")
-    size = packs.agg(F.sum(F.aggregate("sizes", F.lit(0).cast("bigint"), lambda a, x: a + x))).first()[0] or 0
-    ranges = size // RANGE_BYTES + 1
-    answers = _asked(packs, ranges).groupBy("part").applyInArrow(
-        _answer, "pack bigint, part int, counts binary, distinct bigint, tokens bigint")
-    answers = stored(answers, "counts")
-    total, distinct = answers.where(F.col("part") < ranges).agg(
+    levels = _levels(packs.count())
+    answers = stored(_answers(_asked(packs, levels[0]), levels), "counts")
+    words_only = F.col("part") < (levels[0].blocks << FAN_BITS)
+    total, distinct = answers.where(words_only).agg(
         F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("distinct"), F.lit(0))).first()
     ends = rows.where("train").count()
     counted = stored(_counted(packs, answers), "counts")

@@ -14,10 +14,12 @@ def tokens(text):
     return "".join(c.lower() if c.isascii() else c for c in text or "").split() + [None]
 
 
-@pytest.mark.parametrize("pack,ranges", [(8_000_000, 32_000_000), (500, 2000)])
-def test_scores(spark, monkeypatch, pack, ranges):
+@pytest.mark.parametrize("pack,bits,levels", [(8_000_000, 8, 1), (500, 2, 3)])
+def test_scores(spark, monkeypatch, pack, bits, levels):
     monkeypatch.setattr(ngram_model, "PACK_BYTES", pack)
-    monkeypatch.setattr(ngram_model, "RANGE_BYTES", ranges)
+    monkeypatch.setattr(ngram_model, "FAN_BITS", bits)
+    met, answers = [], ngram_model._answers
+    monkeypatch.setattr(ngram_model, "_answers", lambda asked, left: met.append(len(left)) or answers(asked, left))
     rng = random.Random(8)
     follow = {w: rng.choices("The cat sat on a mat é and then it ran".split(), k=3) for w in
               "The cat sat on a mat é and then it ran".split()}
@@ -40,9 +42,16 @@ def test_scores(spark, monkeypatch, pack, ranges):
         assert got[i].base_score == pytest.approx(base)
     held = [i for i, _, train, _ in rows[:300] if not train]
     assert sum(got[i].score for i in held) > 0.75 * sum(got[i].base_score for i in held)
+    assert max(met) == levels
     assert ngram_model.score_texts(docs.limit(0), "train").count() == 0
 
 
+def test_packed_numbers_return():
+    for x in ([], [0, 0], [1, 255, 256], [3, 5_000_000_000], [2**64 - 1]):
+        x = np.array(x, np.uint64)
+        assert np.array_equal(ngram_model._numbers(ngram_model._planes(x)), x)
+
+
 def test_weights_prefer_the_better_estimate():
     groups = np.array([[0.9, 0.1, 0.01], [0.0, 0.2, 0.01]])
     weights = ngram_model.learn_weights(groups, np.array([3, 5]), np.array([100, 100]))
