@@ -72,7 +72,7 @@ def map_texts(df: DataFrame, column: str, make: Callable[[], Callable[[pa.Record
 
 
 def add_columns(df: DataFrame, column: str, make: Callable[[], Callable[[pa.RecordBatch], dict]], ddl: str,
-                keep: Callable[[dict], np.ndarray] | None = None) -> DataFrame:
+                keep: Callable[[dict], np.ndarray] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
     """Add the columns ``ddl`` that ``make()`` computes from each slice of rows.
 
     An input column of the same name is replaced.  With ``keep`` only rows
@@ -85,7 +85,7 @@ def add_columns(df: DataFrame, column: str, make: Callable[[], Callable[[pa.Reco
     def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in parts:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 out = work(part)
                 arrays = [part.column(f.name) for f in old] + [pa.array(out[f.name], t) for f, t in zip(new, types)]
                 rows = pa.RecordBatch.from_arrays(arrays, names=[f.name for f in old] + new.names)

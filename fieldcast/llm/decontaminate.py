@@ -17,14 +17,17 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.llm.batches import add_columns, among_others, text_bytes
+from fieldcast.llm.batches import add_columns, among_others, slices, text_bytes
 
 WINDOW = 10
 # Item text held by one automaton; larger benchmarks are scanned in several blocks.
 BLOCK_BYTES = 500_000
+# Text that goes through one block before the next block's automaton takes its place.
+TURN_BYTES = 32_000_000
 
 _KEEP = bytes(range(48, 58)) + bytes(range(65, 91)) + bytes(range(97, 123)) + bytes(range(128, 256))
 _FOLD = bytes((c + 32 if 65 <= c < 91 else c) if c in _KEEP else 32 for c in range(256))
@@ -149,35 +152,42 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", item_id: s
 
     ``hit_words`` lists the hit runs as flat pairs of word positions, end
     exclusive; ``hit_items`` the ids, as strings, of the items whose windows occur.
-    Only one bounded block of item text is held and sent at a time: a larger
-    benchmark is scanned block after block in the same pass over ``docs``.
+    All item text is sent to the tasks, in blocks of bounded size.  A task holds one block's
+    automaton at a time and passes each batch of texts through one block after the other.
     """
-    spark = docs.sparkSession
     items = items.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text")).distinct()
+    blocks = _item_blocks(items)
+
+    def make():
+        held: dict[int, ItemAutomaton] = {}
+
+        def scanner(k: int):
+            if k not in held:
+                held.clear()
+                held[k] = ItemAutomaton(blocks[k].value, window)
+            return held[k].scan
+
+        def work(part: pa.RecordBatch) -> dict:
+            found: list[tuple[int, list, set]] = []
+            for k in range(len(blocks)):
+                scan = scanner(k)
+                new = [f for piece in slices(part, text) for f in scan(text_bytes(piece.column(text)))]
+                found = [(n, merged(runs + more), ids | others) for (n, runs, ids), (_, more, others) in zip(found, new)] if k else new
+            return {"n_words": [n for n, _, _ in found], "hit_words": [[x for pair in runs for x in pair] for _, runs, _ in found],
+                    "hit_items": [sorted(ids - {None}) for _, _, ids in found]}
+
+        return work
+
+    return add_columns(docs, text, make, "n_words bigint, hit_words array<int>, hit_items array<string>", limit=TURN_BYTES)
+
+
+def _item_blocks(items: DataFrame) -> list[Broadcast]:
+    """The items (``id``, ``text``) in blocks of about ``BLOCK_BYTES``, fetched and sent one by one."""
+    send = items.sparkSession.sparkContext.broadcast
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
-    for k in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == k).collect()
-        automaton = spark.sparkContext.broadcast(ItemAutomaton([(r[0], (r[1] or "").encode()) for r in rows], window))
-        earlier = k > 0
-
-        def make(automaton=automaton, earlier=earlier):
-            scan = automaton.value.scan
-
-            def work(part: pa.RecordBatch) -> dict:
-                found = scan(text_bytes(part.column(text)))
-                runs, ids = [f[1] for f in found], [{i for i in f[2] if i is not None} for f in found]
-                if earlier:
-                    runs = [merged([*r, *zip(old[::2], old[1::2])])
-                            for r, old in zip(runs, part.column("hit_words").to_pylist())]
-                    ids = [i.union(old) for i, old in zip(ids, part.column("hit_items").to_pylist())]
-                return {"n_words": [f[0] for f in found], "hit_words": [[x for pair in r for x in pair] for r in runs],
-                        "hit_items": [sorted(i) for i in ids]}
-
-            return work
-
-        docs = add_columns(docs, text, make, "n_words bigint, hit_words array<int>, hit_items array<string>")
-    return docs
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(size // BLOCK_BYTES + 1))
+    rows = items.groupBy(block.alias("block")).agg(F.collect_list(F.struct("id", "text")).alias("items")).toLocalIterator()
+    return [send([(item, (text or "").encode()) for item, text in row["items"]]) for row in rows] or [send([])]
 
 
 def hit_count(hit_words: str = "hit_words") -> F.Column:

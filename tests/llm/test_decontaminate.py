@@ -39,6 +39,8 @@ def test_hits_match_brute_force(spark, monkeypatch, block):
     rows = got.select("doc_id", "n_words", decontaminate.hit_count().alias("n"), "hit_items").collect()
     assert {r.doc_id: (r.n_words, r.n, r.hit_items) for r in rows} == {
         i: plain(t, items, 5) for i, t in enumerate(texts)}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1  # whatever the number of blocks
 
 
 def test_passages_are_cut_and_covered_texts_dropped(spark):
