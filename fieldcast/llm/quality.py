@@ -11,6 +11,7 @@ It names no words, so it holds for languages that no label covers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,7 @@ for _k, _chars in enumerate((b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQR
 # Then repeated words, distinct words, trust in the counts (less for short texts) and a constant.
 FEATURES = 256 + 4
 TRUST_BYTES = 60
+CUTS = 4000  # thresholds tried, evenly spaced over the margins of the sample
 
 
 class QualityModel(NamedTuple):
@@ -102,20 +104,33 @@ def _descend(good: np.ndarray, mixed: np.ndarray, prior: float | None, epochs: i
     return w
 
 
-def train(good: np.ndarray, mixed: np.ndarray, epochs: int = 20, seed: int = 1) -> QualityModel:
-    """Fit on the features of trusted texts and of unlabelled texts."""
+def _tallied(margins: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """How many margins have 0, 1, 2 and so on of the rising ``edges`` at or below them."""
+    return np.bincount(np.searchsorted(edges, margins, side="right"), minlength=len(edges) + 1)
+
+
+def train(good: np.ndarray, mixed: np.ndarray, tally: Callable[[QualityModel, np.ndarray], np.ndarray] | None = None,
+          epochs: int = 20, seed: int = 1) -> QualityModel:
+    """Fit on the features of trusted texts and of unlabelled texts.
+
+    ``tally`` counts the margins of all unlabelled texts between given edges; the class prior and the
+    threshold come from these counts.  Without it ``mixed`` is counted.
+    """
+    tally = tally or (lambda model, edges: _tallied(model.margin(mixed), edges))
     centre, spread = mixed.mean(axis=0), mixed.std(axis=0) + 0.02
     p, u = standard(good, centre, spread), standard(mixed, centre, spread)
     w = _descend(p, u, None, epochs, seed)
     # Nearly all good texts lie above the bound, so the unlabelled share above it is the good share.
     bound = np.quantile(p @ w, 0.02)
-    prior = float(np.clip((u @ w >= bound).mean() / 0.98, 0.05, 0.98))
+    below, above = tally(QualityModel(centre, spread, w, 0.0, 0.0), np.array([bound]))
+    prior = float(np.clip(above / (below + above) / 0.98, 0.05, 0.98))
     w = _descend(p, u, prior, epochs, seed)
-    fp, fu = np.sort(p @ w), np.sort(u @ w)
-    cuts = np.unique(np.concatenate([fp, fu]))
-    cuts = np.concatenate([[cuts[0] - 1], (cuts[1:] + cuts[:-1]) / 2])
+    fp, fu = np.sort(p @ w), u @ w
+    low, high = min(fp[0], fu.min()), max(fp[-1], fu.max())
+    cuts = np.concatenate([[low - 1], np.linspace(low, high, CUTS)])
+    counts = tally(QualityModel(centre, spread, w, 0.0, prior), cuts)
     missed = np.searchsorted(fp, cuts) / len(fp)
-    passed = 1 - np.searchsorted(fu, cuts) / len(fu)
+    passed = 1 - np.cumsum(counts)[:-1] / counts.sum()
     risk = prior * missed + np.maximum(0, passed - prior * (1 - missed))
     low = cuts[risk <= risk.min() + 0.003]  # a flat stretch is the gap between the classes
     return QualityModel(centre, spread, w, float((low[0] + low[-1]) / 2), prior)
@@ -125,7 +140,8 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", key: st
                 sample: int = SAMPLE) -> QualityModel | None:
     """Train from ``docs`` as unlabelled text and those whose ``key`` is in ``trusted`` as good text.
 
-    About ``sample`` texts of each are used.  Returns None if either is empty.
+    About ``sample`` texts of each are learned from; the class prior and the threshold come from counts over
+    all of ``docs``.  Returns None if either is empty.
     """
     ids = sample_per_label(trusted.select(key).distinct().withColumn("one", F.lit(1)), "one", key, sample).select(key)
     ids = ids.withColumn("good", F.lit(1))
@@ -147,7 +163,31 @@ def fit_quality(docs: DataFrame, trusted: DataFrame, text: str = "text", key: st
         return None
     x = np.stack([np.frombuffer(b, np.float32) for b in got["shape"].to_pylist()]).astype(float)
     x, good = x[order := np.lexsort((*x.T, good))], good[order]
-    return train(x[good], x[~good])
+    return train(x[good], x[~good], lambda model, edges: _tally_all(docs, text, model, edges))
+
+
+def _margins(model: QualityModel, texts: list[bytes]) -> np.ndarray:
+    """Margins of many texts, a few thousand at a time to keep their features small."""
+    return np.concatenate([np.zeros(0), *(model.margin(shape(texts[i : i + 2000])) for i in range(0, len(texts), 2000))])
+
+
+def _tally_all(docs: DataFrame, text: str, model: QualityModel, edges: np.ndarray) -> np.ndarray:
+    """``_tallied`` over every text of ``docs``: one small row per interval comes back."""
+    sent = docs.sparkSession.sparkContext.broadcast((model, edges))
+
+    def make():
+        model, edges = sent.value
+
+        def work(part: pa.RecordBatch) -> dict:
+            counts = _tallied(_margins(model, text_bytes(part.column(text))), edges)
+            return {"at": np.flatnonzero(counts), "n": counts[counts > 0]}
+
+        return work
+
+    rows = map_texts(docs.select(text), text, make, "at int, n bigint").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(edges) + 1, np.int64)
+    counts[rows["at"].to_numpy()] = rows["n"].to_numpy()
+    return counts
 
 
 def add_quality(docs: DataFrame, model: QualityModel | None, text: str = "text", good_only: bool = False) -> DataFrame:
@@ -163,8 +203,7 @@ def add_quality(docs: DataFrame, model: QualityModel | None, text: str = "text",
 
         def work(part: pa.RecordBatch) -> dict:
             texts = text_bytes(part.column(text))
-            parts = [model.margin(shape(texts[i : i + 2000])) for i in range(0, len(texts), 2000)] if model else []
-            return {"quality_score": _sigmoid(np.concatenate(parts)) if model else np.full(len(texts), 0.5)}
+            return {"quality_score": _sigmoid(_margins(model, texts)) if model else np.full(len(texts), 0.5)}
 
         return work
 
