@@ -49,12 +49,21 @@ def _array(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.hourly.{name}", kind)
 
 
-def _broken(v: Column, name: str, required: bool) -> Column:
-    """True when the array is null, not an array, or (if required) absent."""
-    raw = _member(v, f"$.hourly.{name}")
-    present = raw.isNotNull()
-    bad_value = present & (F.is_variant_null(raw) | _array(v, name).isNull())
-    return (~present | bad_value) if required else bad_value
+def _malformed(v: Column) -> Column:
+    """True when an array is null or not an array, or a required one is absent or shorter than ``time``."""
+    sizes = F.struct(*(F.size(_array(v, name)).alias(name) for name in REQUIRED_ARRAYS))
+
+    def whole(s: Column) -> Column:
+        test = s["time"] >= 0
+        for name in REQUIRED_ARRAYS:
+            test = test & (s[name] >= s["time"])
+        return test
+
+    # The lambda keeps each array decoded once, however often its size is compared.
+    broken = ~F.coalesce(F.transform(F.array(sizes), whole)[0], F.lit(False))
+    for name in OPTIONAL_ARRAYS:
+        broken = broken | (_member(v, f"$.hourly.{name}").isNotNull() & _array(v, name).isNull())
+    return broken
 
 
 def outcome(status: Column, body: Column, v: Column) -> Column:
@@ -66,22 +75,13 @@ def outcome(status: Column, body: Column, v: Column) -> Column:
     absent, or a required array shorter than ``time``.
     """
     hourly = _member(v, "$.hourly")
-    n = F.size(_array(v, "time"))
-    malformed = None
-    for name in REQUIRED_ARRAYS:
-        test = _broken(v, name, True)
-        if name != "time":
-            test = test | (F.size(_array(v, name)) < n)
-        malformed = test if malformed is None else malformed | test
-    for name in OPTIONAL_ARRAYS:
-        malformed = malformed | _broken(v, name, False)
     return (
         F.when(status.isNull(), F.lit("transport_error"))
         .when(status != 200, F.lit("http_error"))
         .when(body.isNull() | (F.length(body) == 0), F.lit("empty_body"))
         .when(v.isNull(), F.lit("invalid_json"))
         .when(hourly.isNull(), F.lit("no_hourly"))
-        .when(F.coalesce(malformed, F.lit(True)), F.lit("malformed"))
+        .when(_malformed(v), F.lit("malformed"))
         .otherwise(F.lit("ok"))
     )
 
