@@ -93,7 +93,8 @@ class PieceTokenizer:
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Token ids of each text, which starts with a blank."""
-        return self._pieces.encode([t[1:] for t in texts], num_threads=1)
+        blank = self._pieces.piece_to_id("▁")  # the model adds no blank to an empty text
+        return [ids or [blank] for ids in self._pieces.encode([t[1:] for t in texts], num_threads=1)]
 
 
 Tokenizers = tuple[ByteLevelTokenizer | PieceTokenizer, ByteLevelTokenizer | PieceTokenizer]

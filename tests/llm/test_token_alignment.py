@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fieldcast.llm import token_alignment
@@ -46,6 +47,16 @@ def test_same_ids_as_the_tokenizer_of_the_file(both):
     assert both[0].encode([" " + t for t in texts]) == [e.ids for e in plain.encode_batch([" " + t for t in texts], add_special_tokens=False)]
 
 
+def test_texts_that_end_with_one_blank(spark, both):
+    texts = ["late rain ", "a\n ", " ", "rain  "]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    got = {r.doc_id: r for r in token_alignment.align_tokens(docs, *both).collect()}
+    assert [got[i].second_ids for i in range(4)] == pieces.encode(texts)
+    assert [got[i].first_ids for i in range(4)] == both[0].encode([" " + t for t in texts])
+    assert all(r.n_links > 0 for r in token_alignment.link_support(docs, *both).collect())
+
+
 def test_same_as_walking_over_all_bytes(spark, both):
     rng = random.Random(3)
     words = ["field", "weather", "don't", "naïve", "漢字仮名", "12,345.6", "مطر", "https://x.example/a?b=c", "\n", "  ", "🌧", "!\x1c", "\n b", "\t", "▁", "</s>", "\x00"]
