@@ -37,16 +37,20 @@ def distance_km(latitude: Column, longitude: Column, other_latitude: Column, oth
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
 
 
+def _cube(latitude: str, longitude: str, within_km: float) -> list[Column]:
+    """``x``, ``y`` and ``z`` of the cube, ``within_km`` wide, that a place lies in."""
+    up, around = F.radians(latitude), F.radians(longitude)
+    axes = (F.cos(up) * F.cos(around), F.cos(up) * F.sin(around), F.sin(up))
+    return [F.floor(a * EARTH_KM / within_km).alias(c) for a, c in zip(axes, "xyz")]
+
+
 def neighbours(locations: DataFrame, within_km: float = NEAR_KM) -> DataFrame:
     """Every location with each other one at most ``within_km`` away: ``near_*`` columns and ``distance``.
 
     Space is cut into cubes of that width, so neighbours lie in the same cube or one beside it; poles and
     the date line need no special case.  Each location is looked up in 27 cubes, and only those pairs are measured.
     """
-    up, around = F.radians("latitude"), F.radians("longitude")
-    axes = (F.cos(up) * F.cos(around), F.cos(up) * F.sin(around), F.sin(up))
-    cell = [F.floor(a * EARTH_KM / within_km).alias(c) for a, c in zip(axes, "xyz")]
-    placed = locations.select(*LOCATION_KEY, *cell)
+    placed = locations.select(*LOCATION_KEY, *_cube("latitude", "longitude", within_km))
     steps = F.explode(F.expr("flatten(flatten(transform(sequence(-1, 1), i -> transform(sequence(-1, 1), j -> "
                              "transform(sequence(-1, 1), k -> struct(x + i as x, y + j as y, z + k as z))))))"))
     asked = placed.select(*LOCATION_KEY, steps.alias("cube")).select(*LOCATION_KEY, "cube.*")
@@ -68,15 +72,33 @@ def missing_hours(observed: DataFrame) -> DataFrame:
     return due.join(observed.select(*LOCATION_KEY, "weather_time"), [*LOCATION_KEY, "weather_time"], "left_anti")
 
 
+def cubes_with_neighbours(locations: DataFrame, within_km: float = NEAR_KM) -> DataFrame:
+    """For each location that has neighbours, ``cubes``: those they lie in, 27 at most however many neighbours there are."""
+    cube = F.struct(*_cube("near_latitude", "near_longitude", within_km))
+    return neighbours(locations, within_km).groupBy(*LOCATION_KEY).agg(F.collect_set(cube).alias("cubes"))
+
+
 def estimate_missing_hours(observed: DataFrame, within_km: float = NEAR_KM) -> DataFrame:
     """Missing hours with the mean weather of the neighbours that reported them, nearer ones weighing more.
 
-    ``observed`` holds one row per location and hour.  Only missing hours are joined with neighbours, so
-    the work grows with the gaps, not with the history.
+    ``observed`` holds one row per location and hour and is read several times, so it should be stored.  A missing
+    hour meets the readings of that hour cube by cube, where each task sums up what it finds.  Shuffles thus
+    carry a few rows for each missing hour, not one for each of its neighbours.
     """
-    missing = missing_hours(observed)
-    near = neighbours(observed.select(*LOCATION_KEY).distinct(), within_km)
-    seen = observed.select(*(F.col(c).alias(f"near_{c}") for c in LOCATION_KEY), "weather_time", *ESTIMATED)
+    around = cubes_with_neighbours(observed.select(*LOCATION_KEY).distinct(), within_km)
+    asked = missing_hours(observed).join(around, LOCATION_KEY, "left").select(
+        *LOCATION_KEY, "weather_time", F.explode_outer("cubes").alias("cube")).select(*LOCATION_KEY, "weather_time", "cube.*")
+    seen = observed.filter(F.col("city").isNotNull()).select(
+        *(F.col(c).alias(f"near_{c}") for c in LOCATION_KEY), F.col("weather_time").alias("near_time"), *ESTIMATED,
+        *(c.alias(f"near_{n}") for c, n in zip(_cube("latitude", "longitude", within_km), "xyz")))
+    distance = distance_km(*(F.col(c) for c in ("latitude", "longitude", "near_latitude", "near_longitude")))
+    other = F.lit(False)
+    for c in LOCATION_KEY:
+        other = other | (F.col(c) != F.col(f"near_{c}"))
+    met = F.col("weather_time") == F.col("near_time")
+    for c in "xyz":
+        met = met & (F.col(c) == F.col(f"near_{c}"))
+    pairs = asked.join(seen, met & other & (distance <= within_km), "left")
     weight = 1 / (1 + F.col("distance"))
 
     def mean(c: str) -> Column:
@@ -84,7 +106,5 @@ def estimate_missing_hours(observed: DataFrame, within_km: float = NEAR_KM) -> D
         value = F.sum(F.col(c) * weight) / F.sum(F.when(F.col(c).isNotNull(), weight))
         return F.when(value.isNotNull(), F.greatest(F.least(value, F.max(c)), F.min(c))).alias(c)
 
-    found = (missing.join(near, LOCATION_KEY).join(seen, [*(f"near_{c}" for c in LOCATION_KEY), "weather_time"])
-             .groupBy(*LOCATION_KEY, "weather_time").agg(F.count(F.lit(1)).alias("neighbours"), *(mean(c) for c in ESTIMATED)))
-    return missing.join(found, [*LOCATION_KEY, "weather_time"], "left").select(
-        *LOCATION_KEY, "weather_time", F.coalesce("neighbours", F.lit(0)).cast("bigint").alias("neighbours"), *ESTIMATED)
+    return pairs.withColumn("distance", distance).groupBy(*LOCATION_KEY, "weather_time").agg(
+        F.count("near_time").alias("neighbours"), *(mean(c) for c in ESTIMATED))

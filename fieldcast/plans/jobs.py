@@ -353,7 +353,8 @@ def location_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def estimated_missing_hours(spark: SparkSession, tables_dir: str, within_km: float = places.NEAR_KM) -> DataFrame:
     """Weather of the hours missing from each location's history, estimated from neighbours."""
-    return places.estimate_missing_hours(_observed(spark, tables_dir), within_km)
+    observed = _observed(spark, tables_dir).select(*LOCATION_KEY, "weather_time", *places.ESTIMATED)
+    return places.estimate_missing_hours(tables.kept(observed, "observed"), within_km)
 
 
 def rained_out_spray_windows(spark: SparkSession, tables_dir: str, drying_hours: int = rain.DRYING_HOURS) -> DataFrame:

@@ -76,6 +76,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return replace_table(df, name, count=False)[0]
 
 
+def kept(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder below the shared folder, for a job that reads it several times."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = None,
                   count: bool = True) -> tuple[DataFrame, int | None]:
     """Replace catalog table ``name`` (``layer.table``) with ``df``; return the version written and its row count.

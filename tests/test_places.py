@@ -56,6 +56,15 @@ def test_missing_hours_take_their_neighbours_weather(spark):
     assert tuple(got[_hour(3)])[4:] == (0, None, None, None)
 
 
+def test_many_neighbours_share_a_few_cubes(spark):
+    spots = [(f"c{i}", 30.0 + i / 1000, 31.0) for i in range(60)] + [("far", 40.0, 1.0)]
+    got = places.cubes_with_neighbours(spark.createDataFrame(spots, "city string, latitude double, longitude double")).collect()
+    assert len(got) == 60 and all(len(r.cubes) <= 4 for r in got)
+    rows = [_reading(c, n, float(i), at=at) for i, (c, *at) in enumerate(spots) for n in range(3) if (i, n) != (7, 1)]
+    (r,) = places.estimate_missing_hours(spark.createDataFrame(rows, READING)).collect()
+    assert (r.city, r.weather_time, r.neighbours) == ("c7", _hour(1), 59) and 0 < r.temperature < 59
+
+
 def test_spells_and_the_windows_they_spoil(spark):
     wet = [(0, 1.0), (3, 2.0), (7, 4.0), (8, float("nan")), (9, None), (10, 0.5)]
     spells = rain.rain_spells(spark.createDataFrame([_reading("A", n, rain_mm=r) for n, r in wet], READING))
