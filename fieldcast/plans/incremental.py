@@ -109,9 +109,8 @@ def merge_loads(rows: DataFrame, table_path: str, usable=staging.complete_readin
     """
     spark = rows.sparkSession
     shared_dir(spark)
-    # Exact copies cannot change the pick; folding them first keeps a hot hour small.
-    incoming = usable(rows).select(*READING_COLUMNS).distinct().withColumn(
-        MONTH_COLUMN, _month(F.col("weather_time")))
+    # Exact copies need no folding first: they cannot change the pick, and every task keeps only its top row of an hour.
+    incoming = usable(rows).select(*READING_COLUMNS).withColumn(MONTH_COLUMN, _month(F.col("weather_time")))
     touched = incoming.select(MONTH_COLUMN).distinct()
     if _exists(spark, table_path):
         stored = _read_monthly(spark, table_path, READING).join(F.broadcast(touched), MONTH_COLUMN, "left_semi")

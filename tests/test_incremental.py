@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from fieldcast.operators import staging
 from fieldcast.operators.warehouse import daily_chill
 from fieldcast.plans import incremental
 from fieldcast.sources import tables
+from fieldcast.sources.schemas import READING
 
 
 def _loads(raw):
@@ -51,3 +53,20 @@ def test_daily_chill_in_steps_equals_full(spark, tmp_path):
         incremental.refresh_daily_chill(raw.filter(F.col("inserted_at") <= cut), path)
     full = daily_chill(staging.stg_hourly_weather(raw))
     assert_same_rows(_rows(incremental.read_daily_chill(spark, path)), _rows(full))
+
+
+def test_a_merge_shuffles_new_rows_only_for_the_pick(spark, tmp_path, monkeypatch):
+    loaded = dt.datetime(2026, 12, 4)
+    rows = [("Farm", 1.0, 1.0, dt.datetime(2026, 12, 3, n), float(t), 3.0, 50.0, 1010.0, 0.0, 0.0, loaded) for n in range(3) for t in (9, 5, 5)]
+    plans, pick = [], staging.one_per_hour
+
+    def watched(candidates):
+        plans.append(candidates._jdf.queryExecution().executedPlan().toString())
+        return pick(candidates)
+
+    monkeypatch.setattr(staging, "one_per_hour", watched)
+    table = str(tmp_path / "hours")
+    for _ in range(2):
+        incremental.merge_loads(spark.createDataFrame(rows, READING), table)
+        assert [r.temperature for r in incremental.read_keyed(spark, table).collect()] == [5.0] * 3
+    assert "Exchange" not in plans[0]
