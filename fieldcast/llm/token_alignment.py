@@ -226,7 +226,11 @@ _TOLD = "doc_id bigint, n_first bigint, n_second bigint, n_groups bigint, n_link
 
 
 def _packs(docs: DataFrame, tokenizers: Tokenizers, text: str) -> DataFrame:
-    """Texts gathered in packs: their links, as numbers of the pack's distinct pairs of ids, and how often the pack has each pair."""
+    """Texts gathered in packs, as two kinds of rows.
+
+    A row for each text holds its ``links`` as places among the pack's distinct pairs of ids.  A row for each such pair
+    holds its ``place`` and how often the pack has it.  No row is larger than one text's links, however large the packs.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(tokenizers)
 
     def make():
@@ -240,22 +244,25 @@ def _packs(docs: DataFrame, tokenizers: Tokenizers, text: str) -> DataFrame:
             pair = [x[np.searchsorted(e, every)].astype(np.int64) for x, e in zip(found.ids, found.ends)]
             pairs, link, count = np.unique(pair[0] << 32 | pair[1], return_inverse=True, return_counts=True)
             edge = np.concatenate([[0], found.ends[0]])[np.cumsum(found.sizes[0])]
-            n_links = np.diff(np.searchsorted(every, edge, "right"), prepend=0)
+            until = np.searchsorted(every, edge, "right")
+            links = [x.astype(np.int32).tobytes() for x in np.split(link, until[:-1])]
             told = [hashlib.sha256(t.encode()).hexdigest() if t else "" for t in written_groups(found)]
-            return {"pack": part.column("number")[:1], "doc_id": [part.column("doc_id").to_pylist()], "n_first": [found.sizes[0]],
-                    "n_second": [found.sizes[1]], "n_groups": [found.groups], "n_links": [n_links], "groups_sha256": [told],
-                    "links": [link.astype(np.int32).tobytes()], "pairs": [pairs], "counts": [count]}
+            of_texts = {"doc_id": part.column("doc_id"), "n_first": found.sizes[0], "n_second": found.sizes[1], "n_groups": found.groups,
+                        "n_links": np.diff(until, prepend=0), "groups_sha256": told, "links": links}
+            of_pairs = {"place": np.arange(len(pairs), dtype=np.int32), "pairs": pairs, "n": count}
+            rows = pa.concat_tables([pa.table(of_texts), pa.table(of_pairs)], promote_options="default")
+            pack = np.full(len(rows), part.column("number")[0].as_py())
+            return {"pack": pack} | {c: rows[c].combine_chunks() for c in rows.column_names}
 
         return work
 
-    lists = re.sub(r"(\w+)(,|$)", r"array<\1>\2", _TOLD)
-    return map_texts(docs, text, make, f"pack bigint, {lists}, links binary, pairs array<bigint>, counts array<bigint>", PACK_BYTES)
+    return map_texts(docs, text, make, f"pack bigint, {_TOLD}, links binary, place int, pairs bigint, n bigint", PACK_BYTES)
 
 
 def _supported(own: pa.Table, totals: pa.Table) -> pa.Table:
-    link = np.frombuffer(own["links"][0].as_py(), np.int32)
-    out = {c: own[c].combine_chunks().flatten() for c in ("doc_id", "n_first", "n_second", "n_groups", "n_links", "groups_sha256")}
-    ends, totals = np.concatenate([[0], np.cumsum(out["n_links"].to_numpy())]), totals.sort_by("place")
+    link = np.frombuffer(b"".join(own["links"].to_pylist()), np.int32)
+    ends, totals = np.concatenate([[0], np.cumsum(own["n_links"].to_numpy())]), totals.sort_by("place")
+    out = {c: own[c] for c in ("doc_id", "n_first", "n_second", "n_groups", "n_links", "groups_sha256")}
     for name, column in (("n_best", "best"), ("count_sum", "n")):
         out[name] = np.diff(np.concatenate([[0], np.cumsum(totals[column].to_numpy()[link].astype(np.int64))])[ends])
     return pa.table(out)
@@ -272,14 +279,13 @@ def link_support(docs: DataFrame, first: ByteLevelTokenizer | PieceTokenizer, se
     """
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("number"))
     packs = stored(_packs(rows, (first, second), "text"), "links")
-    asked = packs.select("pack", F.posexplode(F.arrays_zip("pairs", "counts")).alias("place", "asked"))
-    asked = asked.select("pack", "place", "asked.pairs", F.col("asked.counts").alias("n"))
+    asked = packs.where("place is not null").select("pack", "place", "pairs", "n")
     second_id = F.col("pairs").bitwiseAND(F.lit((1 << 32) - 1)).alias("second_id")
     totals = stored(asked.groupBy("pairs").agg(F.sum("n").alias("n")).select("*", second_id), "links")
     # At most one row for each id of the second vocabulary.
     most = F.broadcast(totals.groupBy("second_id").agg(F.max("n").alias("most")))
     totals = totals.join(most, "second_id").select("pairs", "n", (F.col("n") == F.col("most")).cast("int").alias("best"))
     answers = asked.drop("n").join(totals, "pairs").select("pack", "place", "n", "best")
-    told = packs.drop("pairs", "counts").withColumnRenamed("pack", "own")
+    told = packs.where("place is null").drop("place", "pairs", "n").withColumnRenamed("pack", "own")
     return told.groupBy("own").cogroup(answers.groupBy("pack")).applyInArrow(
         _supported, f"{_TOLD}, n_best bigint, count_sum bigint")

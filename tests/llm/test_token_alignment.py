@@ -85,3 +85,12 @@ def test_tables_without_text(spark, both):
     for some, n in ((docs, 2), (docs.limit(0), 0)):
         assert [tuple(r)[2:] for r in token_alignment.align_tokens(some, *both).collect()] == [([], [], [], [])] * n
         assert [tuple(r)[1:] for r in token_alignment.link_support(some, *both).collect()] == [(0, 0, 0, 0, "", 0, 0)] * n
+
+
+def test_rows_of_a_pack_are_no_larger_than_a_text(spark, both):
+    texts = [f"rain {i} and wind over field {i * 7919}" for i in range(3000)]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, number long").coalesce(1)
+    rows = token_alignment._packs(docs, both, "text").toArrow()
+    assert len(set(rows["pack"].to_pylist())) == 1
+    assert max(rows.slice(i, 1).combine_chunks().nbytes for i in range(0, len(rows), 50)) < 1000
+    assert max(len(x) for x in rows["links"].drop_null().to_pylist()) <= 4 * max(map(len, texts))
