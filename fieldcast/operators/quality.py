@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fieldcast.operators.staging import REQUIRED_HISTORY
+from fieldcast.operators.staging import HOUR_KEY, REQUIRED_HISTORY, with_date
 from fieldcast.sources.schemas import LOCATION_KEY, READING_COLUMNS
 
 # Raw history rows loaded this many hours or more after the hour they describe are late.
@@ -76,12 +76,12 @@ def location_day_coverage(staged_history: DataFrame) -> DataFrame:
     """Readings, distinct hours, reloaded hours and load span per location and day.
 
     Counted per hour first, then per day: two partial aggregations, no
-    distinct-count expansion.
+    distinct-count expansion.  On ``staging.dated_history`` neither shuffles.
     """
-    per_hour = staged_history.groupBy(*LOCATION_KEY, "weather_time").agg(
+    per_hour = with_date(staged_history).groupBy(*LOCATION_KEY, "date", "weather_time").agg(
         F.count(F.lit(1)).alias("__n"), F.min("inserted_at").alias("__first"), F.max("inserted_at").alias("__last")
     )
-    return per_hour.groupBy(*LOCATION_KEY, F.to_date("weather_time").alias("date")).agg(
+    return per_hour.groupBy(*LOCATION_KEY, "date").agg(
         F.sum("__n").cast("long").alias("readings"),
         F.count(F.lit(1)).alias("hours"),
         F.sum(F.when(F.col("__n") > 1, 1).otherwise(0)).cast("long").alias("repeated_hours"),

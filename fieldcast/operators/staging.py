@@ -32,14 +32,29 @@ def complete_readings(readings: DataFrame) -> DataFrame:
     return readings.filter(cond)
 
 
+def with_date(readings: DataFrame) -> DataFrame:
+    """``readings`` with the calendar ``date`` of each hour, unless they carry it already."""
+    return readings if "date" in readings.columns else readings.withColumn("date", F.to_date("weather_time"))
+
+
+def dated_history(raw_history: DataFrame) -> DataFrame:
+    """``stg_hourly_weather`` with each row's ``date``, for reports per location and hour or day.
+
+    Rows are dealt out by location and day before copies are merged.  Scan
+    tasks thus keep no rows in memory, whatever the size of their files, and
+    grouping by location, date and hour afterwards needs no further shuffle.
+    """
+    dated = with_date(complete_readings(raw_history).select(*READING_COLUMNS))
+    return dated.repartition(*LOCATION_KEY, "date").distinct()
+
+
 def stg_hourly_weather(raw_history: DataFrame) -> DataFrame:
     """Complete raw history with fully identical rows merged.
 
     ``inserted_at`` is part of the row, so an hour reloaded by another load
-    stays twice.  The distinct aggregates map-side first, so copies of a row
-    collapse before the shuffle however many there are.
+    stays twice.
     """
-    return complete_readings(raw_history).select(*READING_COLUMNS).distinct()
+    return dated_history(raw_history).select(*READING_COLUMNS)
 
 
 def _first_per_hour(readings: DataFrame, keep_rank: bool) -> DataFrame:

@@ -9,6 +9,7 @@ from fieldcast.functions import rules
 from fieldcast.functions.calendar import calendar_parts
 from fieldcast.operators.joins import broadcast_if_small
 from fieldcast.operators.keys import dense_ids
+from fieldcast.operators.staging import with_date
 
 
 def dim_location(stg_locations: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def daily_chill(readings: DataFrame) -> DataFrame:
     large share of the rows costs one partial sum per task.
     """
     return (
-        readings.groupBy("city", "latitude", "longitude", F.to_date("weather_time").alias("date"))
+        with_date(readings).groupBy("city", "latitude", "longitude", "date")
         .agg(F.sum(rules.chill_weight()).alias("__sum"), F.count(F.lit(1)).alias("hours"))
         .select("city", "latitude", "longitude", "date",
                 rules.floor_at_zero("__sum").alias("total_chill_units"), "hours")

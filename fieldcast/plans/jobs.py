@@ -71,11 +71,11 @@ class Layers:
         self.stg_hourly_weather = staging.stg_hourly_weather(raw_history)
         self.stg_forecast = staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
         if for_chill:
-            self.history_days = warehouse.daily_chill(self.stg_hourly_weather).persist(StorageLevel.MEMORY_AND_DISK)
+            self.history_days = warehouse.daily_chill(staging.dated_history(raw_history)).persist(StorageLevel.MEMORY_AND_DISK)
             self._keys = self.history_days.select(
                 *LOCATION_KEY, F.col("date").cast("timestamp_ntz").alias("weather_time"))
         else:
-            self.history_days = warehouse.daily_chill(self.stg_hourly_weather)
+            self.history_days = warehouse.daily_chill(staging.dated_history(raw_history))
             self._keys = staging.complete_readings(raw_history).select(*LOCATION_KEY, "weather_time")
 
     @cached_property
@@ -310,7 +310,7 @@ def daily_weather_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def location_day_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings, hours and reloads per location and day of staged history."""
-    return quality.location_day_coverage(_history(spark, tables_dir))
+    return quality.location_day_coverage(staging.dated_history(tables.hourly_weather(spark, tables_dir)))
 
 
 def late_history_rows(spark: SparkSession, tables_dir: str,
