@@ -31,13 +31,13 @@ def quarantine_incomplete_history(raw_history: DataFrame) -> DataFrame:
 def raw_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per raw table and load: rows, incomplete and repeated rows, locations, hours covered.
 
-    Rows are first folded into distinct rows with a copy count (map-side, so
-    copies never pile up in one task); every figure is then a sum over the
-    folded rows.  A null load time forms its own group.
+    Rows are first dealt out by location and hour and folded into distinct
+    rows with a copy count, so scan tasks keep none in memory; every figure is
+    then a sum over the folded rows.  A null load time forms its own group.
     """
     out = None
     for name, df in tables.items():
-        folded = df.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
+        folded = df.repartition(*HOUR_KEY).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("__n"))
         per_load = folded.groupBy("inserted_at").agg(
             F.sum("__n").alias("rows"),
             F.sum(F.when(_incomplete(), F.col("__n")).otherwise(0)).alias("incomplete"),
@@ -45,7 +45,7 @@ def raw_quality_report(tables: dict[str, DataFrame]) -> DataFrame:
             F.min("weather_time").alias("first_hour"),
             F.max("weather_time").alias("last_hour"),
         )
-        locs = folded.select("inserted_at", *LOCATION_KEY).distinct().groupBy("inserted_at").agg(
+        locs = df.select("inserted_at", *LOCATION_KEY).distinct().groupBy("inserted_at").agg(
             F.count(F.lit(1)).alias("locations")
         )
         report = per_load.join(locs, per_load["inserted_at"].eqNullSafe(locs["inserted_at"])).select(

@@ -90,8 +90,10 @@ def test_reading_a_load_back_parses_no_body(spark, tmp_path):
 def test_merging_copies_keeps_no_rows_in_scan_tasks(spark):
     """Rows are dealt out before anything aggregates them, and daily reports on them shuffle no second time."""
     raw = jobs.tables.hourly_weather(spark, data_dir("sf0.001")).filter("city <> ''")  # a plan of its own, not one cached before
-    below = _plan(jobs.staging.stg_hourly_weather(raw)).split("REPARTITION_BY_COL")[1].split("FileScan")[0]
-    assert "Aggregate" not in below
+    per_load = jobs.quality.raw_quality_report({"raw": raw}).select("inserted_at", "repeated", "first_hour")
+    for df in (jobs.staging.stg_hourly_weather(raw), per_load):
+        below = _plan(df).split("REPARTITION_BY_COL")[1].split("FileScan")[0]
+        assert "Aggregate" not in below
     dated = jobs.staging.dated_history(raw)
     for df in (warehouse.daily_chill(dated), jobs.quality.location_day_coverage(dated)):
         assert len(re.findall(r"Exchange hashpartitioning", _plan(df))) == 1
