@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldcast.operators import staging
-from fieldcast.session import shared_dir
 from fieldcast.operators.warehouse import daily_chill
 from fieldcast.sources.schemas import LOCATION_KEY, READING, READING_COLUMNS, struct
+from fieldcast.sources.tables import kept
 
 BATCH_COLUMN = "staged_upto"
 DATE_COLUMN = "date"
@@ -51,6 +51,17 @@ def _overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
      .partitionBy(column).parquet(path))
 
 
+def _replace_months(df: DataFrame, path: str) -> None:
+    """Replace the months that ``df`` holds in the table at ``path``.
+
+    Tasks gather whole months first, so they write few files.  If the table
+    exists, ``df`` may read it, so the rows are stored elsewhere before they
+    replace anything; the first rows of a table are written once.
+    """
+    months = df.hint("rebalance", MONTH_COLUMN)
+    _overwrite_partitions(kept(months, "months") if _exists(df.sparkSession, path) else months, path, MONTH_COLUMN)
+
+
 # ----------------------------------------------------------- staged history
 
 
@@ -104,11 +115,9 @@ def merge_loads(rows: DataFrame, table_path: str, usable=staging.complete_readin
     greater load time, or an equal one that sorts first on the measures;
     since the pick is a maximum, merging loads in any order or split, or a
     load again, ends in the same table.  Only the dates the rows touch are
-    read and rewritten: the result of those dates is checkpointed to the
-    shared folder before it replaces their partitions.
+    read and rewritten.
     """
     spark = rows.sparkSession
-    shared_dir(spark)
     # Exact copies need no folding first: they cannot change the pick, and every task keeps only its top row of an hour.
     incoming = usable(rows).select(*READING_COLUMNS).withColumn(MONTH_COLUMN, _month(F.col("weather_time")))
     touched = incoming.select(MONTH_COLUMN).distinct()
@@ -118,7 +127,7 @@ def merge_loads(rows: DataFrame, table_path: str, usable=staging.complete_readin
     else:
         candidates = incoming
     merged = staging.one_per_hour(candidates).withColumn(MONTH_COLUMN, _month(F.col("weather_time")))
-    _overwrite_partitions(merged.hint("rebalance", MONTH_COLUMN).checkpoint(eager=True), table_path, MONTH_COLUMN)
+    _replace_months(merged, table_path)
 
 
 def _read_monthly(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -144,7 +153,6 @@ def refresh_daily_chill(raw_history: DataFrame, table_path: str) -> int:
     recomputes the same days to the same totals.
     """
     spark = raw_history.sparkSession
-    shared_dir(spark)
     state = _state_path(table_path)
     done = spark.read.parquet(state).first()[0] if _exists(spark, state) else None
     new = raw_history if done is None else raw_history.filter(F.col("inserted_at") > _ntz(done))
@@ -161,17 +169,16 @@ def refresh_daily_chill(raw_history: DataFrame, table_path: str) -> int:
         (F.col("weather_time") >= F.lit(lo).cast("timestamp_ntz"))
         & (F.col("weather_time") < F.date_add(F.lit(hi), 1).cast("timestamp_ntz"))
     )
-    staged_rows = staging.stg_hourly_weather(window).withColumn(DATE_COLUMN, F.to_date("weather_time"))
-    staged_rows = staged_rows.join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_semi")
+    staged_rows = staging.dated_history(window).join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_semi")
     fresh = daily_chill(staged_rows).select(*LOCATION_KEY, DATE_COLUMN, "total_chill_units", "hours")
     fresh = fresh.withColumn(MONTH_COLUMN, _month(F.col(DATE_COLUMN)))
     if _exists(spark, table_path):
         months = touched.select(_month(F.col(DATE_COLUMN)).alias(MONTH_COLUMN)).distinct()
-        kept = (_read_monthly(spark, table_path, CHILL_DAY)
-                .join(F.broadcast(months), MONTH_COLUMN, "left_semi")
-                .join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_anti"))
-        fresh = fresh.unionByName(kept)
-    _overwrite_partitions(fresh.hint("rebalance", MONTH_COLUMN).checkpoint(eager=True), table_path, MONTH_COLUMN)
+        others = (_read_monthly(spark, table_path, CHILL_DAY)
+                  .join(F.broadcast(months), MONTH_COLUMN, "left_semi")
+                  .join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_anti"))
+        fresh = fresh.unionByName(others)
+    _replace_months(fresh, table_path)
     spark.createDataFrame([(newest,)], "done string").write.mode("overwrite").parquet(state)
     n = bounds[2]
     touched.unpersist()

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from fieldcast.operators import staging
 from fieldcast.operators.warehouse import daily_chill
-from fieldcast.plans.incremental import CHILL_DAY, MONTH_COLUMN, _exists, _month
-from fieldcast.session import shared_dir
+from fieldcast.plans.incremental import CHILL_DAY, MONTH_COLUMN, _exists, _month, _replace_months
 from fieldcast.sources.schemas import LOCATION_KEY, READING, READING_COLUMNS
 from fieldcast.streaming.common import run_available
 
@@ -32,40 +31,40 @@ def _chill(spark: SparkSession, path: str) -> DataFrame:
 
 def _apply_batch(batch: DataFrame, batch_id: int, staged_path: str, chill_path: str) -> None:
     spark = batch.sparkSession
-    shared_dir(spark)
     rows = staging.stg_hourly_weather(batch).withColumn(MONTH_COLUMN, _month(F.col("weather_time")))
-    rows = rows.persist()
-    months = rows.select(MONTH_COLUMN).distinct()
-    if _exists(spark, staged_path):
+    first = not _exists(spark, staged_path)
+    if first:
+        new = rows
+    else:
+        rows = rows.persist()
+        months = rows.select(MONTH_COLUMN).distinct()
         earlier = (_staged(spark, staged_path).filter(F.col(BATCH) < batch_id)
                    .join(F.broadcast(months), MONTH_COLUMN, "left_semi"))
         cond = [rows[c].eqNullSafe(earlier[c]) for c in READING_COLUMNS]
         new = rows.join(earlier, cond, "left_anti")
-    else:
-        new = rows
-    # Clustered by month so that tasks write few files (a large month is split), then checkpointed
-    # so the write below does not re-read the staged table it adds to.
-    new = new.withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance", MONTH_COLUMN).checkpoint(eager=True)
+    # Clustered by month so that tasks write few files (a large month is split).  Only partitions of this
+    # batch are replaced, and only those of earlier ones are read.
+    (new.withColumn(BATCH, F.lit(batch_id).cast("long")).hint("rebalance", MONTH_COLUMN)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(MONTH_COLUMN, BATCH).parquet(staged_path))
+    rows.unpersist()
+    new = _staged(spark, staged_path).filter(F.col(BATCH) == batch_id)
     if new.isEmpty():
-        rows.unpersist()
         return
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_COLUMN, BATCH).parquet(staged_path))
     touched = new.select(*LOCATION_KEY, F.to_date("weather_time").alias("date")).distinct()
     touched_months = new.select(MONTH_COLUMN).distinct()
-    day_rows = (_staged(spark, staged_path).filter(F.col(BATCH) <= batch_id)
-                .join(F.broadcast(touched_months), MONTH_COLUMN, "left_semi")
-                .withColumn("date", F.to_date("weather_time"))
-                .join(touched, [*LOCATION_KEY, "date"], "left_semi"))
+    day_rows = new
+    if not first:
+        day_rows = (_staged(spark, staged_path).filter(F.col(BATCH) <= batch_id)
+                    .join(F.broadcast(touched_months), MONTH_COLUMN, "left_semi")
+                    .withColumn("date", F.to_date("weather_time"))
+                    .join(touched, [*LOCATION_KEY, "date"], "left_semi"))
     fresh = daily_chill(day_rows).withColumn(MONTH_COLUMN, _month(F.col("date")))
     if _exists(spark, chill_path):
-        kept = (_chill(spark, chill_path).join(F.broadcast(touched_months), MONTH_COLUMN, "left_semi")
-                .join(touched, [*LOCATION_KEY, "date"], "left_anti"))
-        fresh = fresh.unionByName(kept)
-    (fresh.hint("rebalance", MONTH_COLUMN).checkpoint(eager=True)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH_COLUMN).parquet(chill_path))
-    rows.unpersist()
+        others = (_chill(spark, chill_path).join(F.broadcast(touched_months), MONTH_COLUMN, "left_semi")
+                  .join(touched, [*LOCATION_KEY, "date"], "left_anti"))
+        fresh = fresh.unionByName(others)
+    _replace_months(fresh, chill_path)
 
 
 def stream_daily_chill(readings: DataFrame, staged_path: str, chill_path: str, checkpoint: str) -> None:

@@ -70,3 +70,16 @@ def test_a_merge_shuffles_new_rows_only_for_the_pick(spark, tmp_path, monkeypatc
         incremental.merge_loads(spark.createDataFrame(rows, READING), table)
         assert [r.temperature for r in incremental.read_keyed(spark, table).collect()] == [5.0] * 3
     assert "Exchange" not in plans[0]
+
+
+def test_first_rows_of_a_table_are_written_once(spark, tmp_path, monkeypatch):
+    """Only a merge into an existing table stores its result elsewhere first."""
+    stored = []
+    monkeypatch.setattr(incremental, "kept", lambda df, purpose: stored.append(purpose) or tables.kept(df, purpose))
+    raw = tables.hourly_weather(spark, data_dir("sf0.001"))
+    path = str(tmp_path / "keyed")
+    incremental.merge_loads(raw, path)
+    assert not stored
+    incremental.merge_loads(raw, path)
+    assert stored == ["months"]
+    assert_same_rows(_rows(incremental.read_keyed(spark, path)), _rows(staging.observed_hours(raw)))
