@@ -19,6 +19,17 @@ from fieldcast.sources.schemas import LOCATION_KEY, READING_COLUMNS
 REQUIRED_HISTORY = ["temperature", "humidity", "windspeed", "weather_time"]
 HOUR_KEY = [*LOCATION_KEY, "weather_time"]
 FORECAST_DAYS = 5
+# Rows that a task sorts or merges at once, whatever the size of the tables.
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(rows: DataFrame) -> int | None:
+    """Partitions that ``rows`` need so that each holds about ``ROWS_PER_TASK``.
+
+    None if the session's shuffle partitions are enough.  Counting rows of Parquet files reads their footers only.
+    """
+    needed = -(-rows.count() // ROWS_PER_TASK)
+    return needed if needed > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else None
 
 
 def complete_readings(readings: DataFrame) -> DataFrame:
@@ -40,12 +51,14 @@ def with_date(readings: DataFrame) -> DataFrame:
 def dated_history(raw_history: DataFrame) -> DataFrame:
     """``stg_hourly_weather`` with each row's ``date``, for reports per location and hour or day.
 
-    Rows are dealt out by location and day before copies are merged.  Scan
-    tasks thus keep no rows in memory, whatever the size of their files, and
-    grouping by location, date and hour afterwards needs no further shuffle.
+    Rows are dealt out by location and day before copies are merged, over more
+    tasks the more rows there are.  Scan tasks thus keep no rows in memory,
+    later ones a bounded number, and grouping by location, date and hour
+    afterwards needs no further shuffle.
     """
     dated = with_date(complete_readings(raw_history).select(*READING_COLUMNS))
-    return dated.repartition(*LOCATION_KEY, "date").distinct()
+    tasks, keys = tasks_for(raw_history), [*LOCATION_KEY, "date"]
+    return (dated.repartition(tasks, *keys) if tasks else dated.repartition(*keys)).distinct()
 
 
 def stg_hourly_weather(raw_history: DataFrame) -> DataFrame:

@@ -67,16 +67,24 @@ class Layers:
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, as_of: str, for_chill: bool):
-        raw_history = tables.hourly_weather(spark, tables_dir)
-        self.stg_hourly_weather = staging.stg_hourly_weather(raw_history)
+        self._raw_history = tables.hourly_weather(spark, tables_dir)
+        self._for_chill = for_chill
         self.stg_forecast = staging.stg_forecast(tables.forecast_5days(spark, tables_dir), as_of)
-        if for_chill:
-            self.history_days = warehouse.daily_chill(staging.dated_history(raw_history)).persist(StorageLevel.MEMORY_AND_DISK)
-            self._keys = self.history_days.select(
-                *LOCATION_KEY, F.col("date").cast("timestamp_ntz").alias("weather_time"))
-        else:
-            self.history_days = warehouse.daily_chill(staging.dated_history(raw_history))
-            self._keys = staging.complete_readings(raw_history).select(*LOCATION_KEY, "weather_time")
+
+    @cached_property
+    def stg_hourly_weather(self) -> DataFrame:
+        return staging.stg_hourly_weather(self._raw_history)
+
+    @cached_property
+    def history_days(self) -> DataFrame:
+        days = warehouse.daily_chill(staging.dated_history(self._raw_history))
+        return days.persist(StorageLevel.MEMORY_AND_DISK) if self._for_chill else days
+
+    @cached_property
+    def _keys(self) -> DataFrame:
+        if self._for_chill:
+            return self.history_days.select(*LOCATION_KEY, F.col("date").cast("timestamp_ntz").alias("weather_time"))
+        return staging.complete_readings(self._raw_history).select(*LOCATION_KEY, "weather_time")
 
     @cached_property
     def stg_locations(self) -> DataFrame:

@@ -97,3 +97,17 @@ def test_merging_copies_keeps_no_rows_in_scan_tasks(spark):
     dated = jobs.staging.dated_history(raw)
     for df in (warehouse.daily_chill(dated), jobs.quality.location_day_coverage(dated)):
         assert len(re.findall(r"Exchange hashpartitioning", _plan(df))) == 1
+
+
+def test_rows_per_task_stay_bounded_as_history_grows(spark, monkeypatch):
+    """More rows are dealt out over more tasks than the session's shuffle partitions, with the same result."""
+    hour = "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(0, id div 2)"  # every hour comes twice
+    raw = spark.range(2000).selectExpr(
+        "concat('Farm ', id div 200) as city", "30D + id div 200 as latitude", "31D + id div 200 as longitude",
+        f"{hour} as weather_time", "5.0D as temperature", "2.0D as windspeed", "60.0D as humidity", "1010.0D as pressure",
+        "0.0D as cloudcover", "0.0D as precipitation", "timestamp_ntz'2026-06-01 01:00:00' as inserted_at")
+    monkeypatch.setattr(jobs.staging, "ROWS_PER_TASK", 100)
+    for step in (jobs.staging.stg_hourly_weather,):
+        merged = step(raw)
+        assert merged.rdd.getNumPartitions() == 20
+        assert merged.count() == merged.select("weather_time").distinct().count() == 1000
