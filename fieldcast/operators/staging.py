@@ -82,9 +82,12 @@ def one_per_hour(staged_history: DataFrame) -> DataFrame:
 
     Ties on the load time go to the smallest measures (nulls last).  The
     ``rn = 1`` filter lets Spark keep only the top row per hour inside each
-    map task before the shuffle.
+    map task before the shuffle.  That sorts all rows of a map task, so large
+    histories are dealt out by hour over more tasks first.
     """
-    return _first_per_hour(staged_history.select(*READING_COLUMNS), keep_rank=False)
+    rows, tasks = staged_history.select(*READING_COLUMNS), tasks_for(staged_history)
+    # Spark normalises coordinates in window keys, so only the other keys spare the window a shuffle of its own.
+    return _first_per_hour(rows.repartition(tasks, "city", "weather_time") if tasks else rows, keep_rank=False)
 
 
 def observed_hours(raw_history: DataFrame) -> DataFrame:

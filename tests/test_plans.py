@@ -107,7 +107,7 @@ def test_rows_per_task_stay_bounded_as_history_grows(spark, monkeypatch):
         f"{hour} as weather_time", "5.0D as temperature", "2.0D as windspeed", "60.0D as humidity", "1010.0D as pressure",
         "0.0D as cloudcover", "0.0D as precipitation", "timestamp_ntz'2026-06-01 01:00:00' as inserted_at")
     monkeypatch.setattr(jobs.staging, "ROWS_PER_TASK", 100)
-    for step in (jobs.staging.stg_hourly_weather,):
+    for step in (jobs.staging.stg_hourly_weather, jobs.staging.observed_hours):
         merged = step(raw)
         assert merged.rdd.getNumPartitions() == 20
         assert merged.count() == merged.select("weather_time").distinct().count() == 1000
