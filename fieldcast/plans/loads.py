@@ -34,8 +34,18 @@ def append_runs(rows: DataFrame, table_path: str) -> None:
     Rows are gathered by run first, so that not every task writes a file for
     every run; a run of many rows is still split over several tasks.
     """
+    _write_runs(rows.hint("rebalance", "run_id"), table_path)
+
+
+def _append_counts(counts: DataFrame, table_path: str) -> None:
+    """``append_runs`` for a few rows a run: the time goes into files, so runs are spread over tasks by number, not size."""
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    _write_runs(counts.repartition(tasks, "run_id"), table_path)
+
+
+def _write_runs(rows: DataFrame, table_path: str) -> None:
     (
-        rows.hint("rebalance", "run_id").write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .parquet(table_path)
@@ -54,7 +64,7 @@ def load_responses(responses: DataFrame, run_kind: str, load_at: str | Column, t
     """
     spark, base = responses.sparkSession, table_path.rstrip("/")
     chosen = responses.filter(F.col("run_kind") == run_kind)
-    append_runs(ops.outcomes_by_run(chosen), base + "._outcomes")
+    _append_counts(ops.outcomes_by_run(chosen), base + "._outcomes")
     stored = spark.read.schema("city string, outcome string, requests bigint, run_id bigint").parquet(base + "._outcomes")
     outcomes = stored.join(chosen.select("run_id").distinct(), "run_id", "left_semi")
     readings, blocked = ops.loadable_readings(chosen, load_at, on_malformed, outcomes)

@@ -95,6 +95,15 @@ def test_malformed_run_writes_nothing(spark, landed, tmp_path):
     assert again.readings.count() == first
 
 
+def test_files_of_many_small_runs_are_shared_out(spark, landed, tmp_path):
+    many = landed.crossJoin(spark.range(10)).withColumn("run_id", F.col("run_id") + 100 * F.col("id")).drop("id")
+    loads.load_responses(many, "daily", "2024-01-02 01:00:00", str(tmp_path / "raw"))
+    runs = list((tmp_path / "raw._outcomes").glob("run_id=*"))
+    files = [file.name for run in runs for file in run.glob("part-*")]
+    assert len(files) == len(runs) == many.filter("run_kind = 'daily'").select("run_id").distinct().count()
+    assert len({name.split("-")[1] for name in files}) > 1  # numbers of the tasks that wrote them
+
+
 def test_run_status(landed):
     status = {r.run_id: r for r in ops.run_status(ops.screen_responses(landed)).collect()}
     assert status[1].loaded and not status[2].loaded
