@@ -49,6 +49,7 @@ _NOT_DIGIT = re.compile("[^0-9]")
 # Letters, digits and non-ASCII bytes make terms.
 _TERMS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 _SET_BITS = 1 << 24
+_LOW = (1 << 58) - (1 << 63)  # one of 64 surroundings has a hash below this
 
 
 def _luhn(digits: str) -> bool:
@@ -97,8 +98,8 @@ def _outside(texts: list[str | None]) -> tuple[words.Words, np.ndarray, list[tup
     return found, free, entities
 
 
-def _surroundings(term: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each term of the texts ``of``, a hash of its surroundings and the ``PARTS`` that copies share.
+def _surroundings(term: np.ndarray, of: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For the terms at ``which`` in the texts ``of``, a hash of their surroundings and the ``PARTS`` that copies share.
 
     The least pair of words stands for a window, so a changed word seldom changes it.
     """
@@ -109,7 +110,7 @@ def _surroundings(term: np.ndarray, of: np.ndarray) -> tuple[np.ndarray, np.ndar
     least[at[:-1][same]] = words.mixed(term[:-1] * np.uint64(3) + term[1:])[same]
     for step in (1, 2, 4):
         least = np.minimum(least[:-step], least[step:])
-    sides = []
+    at, sides = at[which], []
     for near, far in ((-NEAR_WORDS - 1 - WINDOW, -reach), (NEAR_WORDS + 1, NEAR_WORDS + 1 + WINDOW)):
         close = least[at + near]
         sides.append((close, np.where(least[at + far] == none, close, least[at + far])))
@@ -142,19 +143,16 @@ def _terms_near(texts: list[str | None]) -> dict:
     """Every part of the surroundings of each term close to an entity; term 0 is the entity itself."""
     found, free, entities = _outside(texts)
     term, of, start = found.hash[free], found.of[free], found.start[free]
-    out = {"entity": [], "term": [], "whole": [], "part": []}
-    if entities and len(term):
-        whole, parts = _surroundings(term, of)
-        text_end = np.cumsum([len((t or "").encode()) + 1 for t in texts])
-        for a, _, entity in entities:
-            text, middle = bisect_left(text_end, a + 1), bisect_left(start, a)
-            near = [i for i in range(max(0, middle - NEAR_WORDS), min(len(term), middle + NEAR_WORDS)) if of[i] == text]
-            for i, t in [*((i, int(term[i].view(np.int64))) for i in near), *((i, 0) for i in near[len(near) // 2 :][:1])]:
-                out["entity"] += [entity] * PARTS
-                out["term"] += [t] * PARTS
-                out["whole"] += [whole[i]] * PARTS
-                out["part"] += parts[i].tolist()
-    return out
+    near = []
+    text_end = np.cumsum([len((t or "").encode()) + 1 for t in texts])
+    for a, _, entity in entities:
+        text, middle = bisect_left(text_end, a + 1), bisect_left(start, a)
+        close = [i for i in range(max(0, middle - NEAR_WORDS), min(len(term), middle + NEAR_WORDS)) if of[i] == text]
+        near += [*((entity, int(term[i].view(np.int64)), i) for i in close), *((entity, 0, i) for i in close[len(close) // 2 :][:1])]
+    entity, beside, place = np.array(near, np.int64).reshape(-1, 3).T
+    whole, parts = _surroundings(term, of, place)
+    return {"entity": np.repeat(entity, PARTS), "term": np.repeat(beside, PARTS), "whole": np.repeat(whole, PARTS),
+            "part": parts.ravel()}
 
 
 def _bit_set(terms: DataFrame) -> np.ndarray:
@@ -187,29 +185,38 @@ def revealing_terms(docs: DataFrame, text: str = "text") -> DataFrame:
         def work(part: pa.RecordBatch) -> dict:
             found, free, _ = _outside(part.column(text).to_pylist())
             term = found.hash[free]
-            whole, parts = _surroundings(term, found.of[free])
             hit = np.flatnonzero(_in_set(sent.value, term))
-            hit = hit[_differing(term[hit], whole[hit], parts[hit])]
-            return result(term, hit, whole, parts)
+            whole, parts = _surroundings(term, found.of[free], hit)
+            first = _differing(term[hit], whole, parts)
+            return result(len(term), term[hit][first].view(np.int64), whole[first], parts[first])
 
         return map_texts(texts, text, lambda: work, ddl)
 
-    def count(term, hit, whole, parts) -> dict:
-        terms, n = np.unique(term[hit].view(np.int64), return_counts=True)
-        return {"term": [*terms, 0], "n": [*n, len(term)]}  # term 0 counts all
+    def each(size, term, whole, parts) -> dict:
+        return {"term": np.repeat(term, PARTS), "whole": np.repeat(whole, PARTS), "part": parts.ravel()}
 
-    def each(term, hit, whole, parts) -> dict:
-        return {"term": np.repeat(term[hit].view(np.int64), PARTS), "whole": np.repeat(whole[hit], PARTS),
-                "part": parts[hit].ravel()}
+    def count(size, term, whole, parts) -> dict:
+        terms, n = np.unique(term, return_counts=True)
+        low = whole < _LOW
+        rows = each(size, term[low], whole[low], parts[low])
+        none = np.zeros(len(terms) + 1, np.int64)
+        counts = {"term": np.append(terms, 0), "n": np.append(n, size), "whole": none, "part": none}  # term 0 counts all
+        rows["n"] = np.zeros(len(rows["term"]), np.int64)
+        return {c: np.concatenate([counts[c], rows[c]]) for c in counts}
 
     bits = _bit_set(candidates)
     if not bits.any():
         return candidates.select("term", F.lit(0.0).alias("share"))
-    # Common words show in a single run of texts that they stand mostly elsewhere; only the places of the others are compared.
-    seen = stored(places(bits, "term bigint, n bigint", count).groupBy("term")
-                  .agg(F.max("n").alias("most"), F.sum("n").alias("all")), "terms")
+    # Common words show in a single run of texts, or by the surroundings of low hash, that they stand mostly elsewhere.
+    # Whether a surrounding counts depends on those of smaller hash only, so the low ones count in the total as well.
+    # Only the places of the other terms are all compared.
+    seen = stored(places(bits, "term bigint, n bigint, whole bigint, part bigint", count).groupBy("term", "part")
+                  .agg(F.min("whole").alias("whole"), F.max("n").alias("most"), F.sum("n").alias("all"))
+                  .groupBy("term", "whole").agg(F.count("*").alias("parts"), F.max("most").alias("most"), F.sum("all").alias("all"))
+                  .groupBy("term").agg(F.greatest(F.max("most"), F.count_if(F.col("parts") == PARTS)).alias("least"),
+                                       F.sum("all").alias("all")), "terms")
     everything = seen.where("term = 0").first()["all"]
-    candidates = stored(candidates.join(seen, "term").where(F.col("n") >= SHARE * F.col("most")).select(*near.columns), "terms")
+    candidates = stored(candidates.join(seen, "term").where(F.col("n") >= SHARE * F.col("least")).select(*near.columns), "terms")
     total = _count_differing(places(_bit_set(candidates), "term bigint, whole bigint, part bigint", each), "term")
     entity = near.where("term = 0").select("entity", F.col("n").alias("of_entity"))
     share = F.least(F.col("n") / F.col("total"), F.lit(1.0))

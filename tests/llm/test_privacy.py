@@ -92,3 +92,23 @@ def test_a_name_inside_its_own_address_is_found(spark):
     spans = {r.doc_id: r.spans for r in privacy.add_spans(docs).collect()}
     assert spans[12] == ["clue:5:10"]
     assert [s.split(":")[0] for s in spans[0]] == ["clue", "clue", "email"]
+
+
+def test_places_of_common_words_are_not_compared(spark, monkeypatch):
+    """A common word in a contact line costs no more, however many texts hold it elsewhere."""
+    rng = random.Random(10)
+    say = lambda n: " ".join(rng.choices([f"word{i}" for i in range(300)], k=n))
+    rows = [f"{say(30)} farm Quill q@x.example {say(30)}" for _ in range(6)] + [f"{say(30)} farm {say(30)}" for _ in range(2400)]
+    compared, count = {}, privacy._count_differing
+
+    def counted(places, *keys):
+        compared[keys] = places.count()
+        return count(places, *keys)
+
+    monkeypatch.setattr(privacy, "_count_differing", counted)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "8")  # few of them in any run of texts
+    try:
+        found = privacy.revealing_terms(spark.createDataFrame([(t,) for t in rows], "text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(found) == 1 and compared["term",] == 6 * privacy.PARTS
