@@ -145,6 +145,15 @@ def _state_path(table_path: str) -> str:
     return table_path.rstrip("/") + "._progress"
 
 
+def chill_of_days(raw_history: DataFrame, days: DataFrame) -> DataFrame:
+    """Chill totals of the location-days listed in ``days``.
+
+    Days are totalled before they are joined, so hourly rows are dealt out only once, over
+    as many tasks as they need.
+    """
+    return daily_chill(staging.dated_history(raw_history)).join(days, [*LOCATION_KEY, DATE_COLUMN], "left_semi")
+
+
 def refresh_daily_chill(raw_history: DataFrame, table_path: str) -> int:
     """Recompute the chill totals of the location-days touched by new loads; return how many.
 
@@ -169,8 +178,7 @@ def refresh_daily_chill(raw_history: DataFrame, table_path: str) -> int:
         (F.col("weather_time") >= F.lit(lo).cast("timestamp_ntz"))
         & (F.col("weather_time") < F.date_add(F.lit(hi), 1).cast("timestamp_ntz"))
     )
-    staged_rows = staging.dated_history(window).join(touched, [*LOCATION_KEY, DATE_COLUMN], "left_semi")
-    fresh = daily_chill(staged_rows).select(*LOCATION_KEY, DATE_COLUMN, "total_chill_units", "hours")
+    fresh = chill_of_days(window, touched).select(*LOCATION_KEY, DATE_COLUMN, "total_chill_units", "hours")
     fresh = fresh.withColumn(MONTH_COLUMN, _month(F.col(DATE_COLUMN)))
     if _exists(spark, table_path):
         months = touched.select(_month(F.col(DATE_COLUMN)).alias(MONTH_COLUMN)).distinct()

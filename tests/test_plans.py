@@ -111,3 +111,18 @@ def test_rows_per_task_stay_bounded_as_history_grows(spark, monkeypatch):
         merged = step(raw)
         assert merged.rdd.getNumPartitions() == 20
         assert merged.count() == merged.select("weather_time").distinct().count() == 1000
+
+
+def test_touched_days_join_totals_instead_of_hours(spark):
+    """Hourly rows are dealt out once; only daily totals meet the list of touched days."""
+    from fieldcast.plans import incremental
+
+    raw = jobs.tables.hourly_weather(spark, data_dir("sf0.001"))
+    days = jobs.staging.with_date(raw).select(*jobs.LOCATION_KEY, "date").distinct()
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many days
+    try:
+        above, below = _plan(incremental.chill_of_days(raw, days)).split("Join", 1)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert "Aggregate" not in above and below.index("Aggregate") < below.index("REPARTITION_BY_COL")
